@@ -34,6 +34,11 @@ NOT_MEASURED = "N/A"
 
 def write_results(measured: DataFrame, path: str) -> None:
     """One results CSV folder per run; ``True``/``False`` and ``N/A`` spelled as on disk."""
+    write_results_mode(measured, path, "errorifexists")
+
+
+def write_results_mode(measured: DataFrame, path: str, mode: str) -> None:
+    """:func:`write_results` with an explicit save mode (``overwrite`` for replayable batches)."""
     cols = []
     for name, dtype in RESULT_FILE_COLUMNS:
         c = F.col(name)
@@ -43,7 +48,7 @@ def write_results(measured: DataFrame, path: str) -> None:
             c = F.when(c.isNull(), F.lit(NOT_MEASURED)).otherwise(c.cast("string"))
         cols.append(c.alias(name))
     out = measured.select(*cols, "run_name").repartition("run_name")
-    out.write.mode("errorifexists").partitionBy("run_name").options(**CSV_DIALECT).csv(path)
+    out.write.mode(mode).partitionBy("run_name").options(**CSV_DIALECT).csv(path)
 
 
 def read_results_folders(spark: SparkSession, path: str) -> DataFrame:
