@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from benchlens.functions.csv_lines import header_names, split_csv, upper_field_count
+from benchlens.functions.csv_lines import header_names, upper_field_count, with_csv_cells
 from benchlens.functions.run_names import METADATA_COLUMNS, name_matches, parsed_name_columns
 
 PEAK_MEMORY = "peak_memory_mb"
@@ -30,10 +30,8 @@ def discover_runs(listing: DataFrame) -> DataFrame:
 def parse_run_names(runs: DataFrame, allow_suffix: bool) -> DataFrame:
     """Run dimension from folder names; names outside the grammar give no row."""
     name = F.col("run_name")
-    cols = parsed_name_columns(name, allow_suffix)
-    return runs.where(name_matches(name, allow_suffix)).select(
-        "run_name", *[cols[c].alias(c) for c in ["model", "n", "t", "run_group", "prompt_id", "concurrency"]]
-    )
+    meta = runs.where(name_matches(name, allow_suffix)).select("run_name", _metadata_struct(allow_suffix).alias("_meta"))
+    return meta.select("run_name", *[F.col("_meta")[c].alias(c) for c in ["model", "n", "t", "run_group", "prompt_id", "concurrency"]])
 
 
 def audit_runs(runs: DataFrame, allow_suffix: bool) -> DataFrame:
@@ -69,11 +67,10 @@ def scan_run_results(result_files: DataFrame, runs: DataFrame, width: int | None
         width = header_width(result_files)
     accepted = runs.where(F.col("has_results")).select(F.col("run_name").alias("run_dir"))
     files = result_files.join(accepted, "run_dir", "left_semi")
-    cells = split_csv(F.col("line"), width)
-    headers = files.where(F.col("line_no") == 0).select(
-        "run_dir", header_names(F.col("line"), width).alias("source_columns")
+    headers = with_csv_cells(files.where(F.col("line_no") == 0), "line", width, "_cells").select(
+        "run_dir", header_names(F.col("_cells"), F.col("line"), width).alias("source_columns")
     )
-    lines = files.where(F.col("line_no") > 0).select("run_dir", "line_no", cells.alias("raw"))
+    lines = with_csv_cells(files.where(F.col("line_no") > 0), "line", width, "raw").select("run_dir", "line_no", "raw")
     bound = lines.join(headers, "run_dir")
     padded = F.transform(
         F.col("source_columns"), lambda _, i: F.coalesce(F.get(F.col("raw"), i), F.lit(""))
@@ -117,6 +114,23 @@ def output_columns(first_header: list, backfill_memory: bool) -> list:
     return cols
 
 
+def first_header(result_files: DataFrame, accepted: DataFrame):
+    """Header-width bound and the first accepted results header line, in one pass.
+
+    Returns ``(width, line)``; ``line`` is None when no accepted run has a
+    header. Only this metadata reaches the driver.
+    """
+    headers = result_files.where(F.col("line_no") == 0)
+    flagged = headers.join(
+        accepted.select(F.col("run_name").alias("run_dir"), F.lit(True).alias("ok")), "run_dir", "left"
+    )
+    row = flagged.agg(
+        F.max(upper_field_count(F.col("line"))).alias("w"),
+        F.min_by(F.col("line"), F.when(F.col("ok"), F.col("run_dir"))).alias("first"),
+    ).first()
+    return int(row["w"] or 1), row["first"]
+
+
 def combine_runs(listing: DataFrame, result_files: DataFrame, allow_suffix: bool, backfill_memory: bool) -> Combined:
     """UNION ALL of the accepted runs' results lines by column name, duplicates kept.
 
@@ -124,20 +138,17 @@ def combine_runs(listing: DataFrame, result_files: DataFrame, allow_suffix: bool
     """
     runs = discover_runs(listing)
     accepted = runs.where(F.col("has_results") & name_matches(F.col("run_name"), allow_suffix))
-    width = header_width(result_files)
-    scanned = scan_run_results(result_files, accepted, width)
-    first = (
-        result_files.where(F.col("line_no") == 0)
-        .join(accepted.select(F.col("run_name").alias("run_dir")), "run_dir", "left_semi")
-        .orderBy("run_dir")
-        .select(header_names(F.col("line"), width).alias("h"))
-        .first()
-    )
-    if first is None:
+    width, line = first_header(result_files, accepted)
+    if line is None:
         raise ValueError("no accepted run folder holds a results file")
+    scanned = scan_run_results(result_files, accepted, width)
+    spark = result_files.sparkSession
+    first = with_csv_cells(spark.createDataFrame([(line,)], "line string"), "line", width, "_cells").select(
+        header_names(F.col("_cells"), F.col("line"), width).alias("h")
+    ).first()
     columns = output_columns(list(first["h"]), backfill_memory)
-    meta = _metadata_struct(allow_suffix)
-    src = F.col("source_columns")
+    staged = scanned.select("run_name", "line_no", "source_columns", "cells", _metadata_struct(allow_suffix).alias("_meta"))
+    src, meta = F.col("source_columns"), F.col("_meta")
 
     def value(c):
         expr = F.when(F.array_contains(src, F.lit(c)), F.coalesce(F.col("cells")[c], F.lit("")))
@@ -148,7 +159,7 @@ def combine_runs(listing: DataFrame, result_files: DataFrame, allow_suffix: bool
         return expr.otherwise(F.lit(""))
 
     values = F.map_from_arrays(F.array(*[F.lit(c) for c in columns]), F.array(*[value(c) for c in columns]))
-    rows = scanned.select(F.col("run_name").alias("run_dir"), "line_no", values.alias("values"))
+    rows = staged.select(F.col("run_name").alias("run_dir"), "line_no", values.alias("values"))
     return Combined(rows=rows, columns=columns)
 
 

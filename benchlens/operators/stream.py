@@ -38,27 +38,40 @@ def distinct_stream_rows(stream: DataFrame) -> DataFrame:
 
 
 def decode_lines(stream: DataFrame, keep_line: bool = False) -> DataFrame:
-    """Decode each stream row into chunk fields (row-local, no shuffle)."""
+    """Decode each stream row into chunk fields (row-local, no shuffle).
+
+    The payload is parsed once per row in its own projection; the fields are
+    then read from that struct, so the JSON parser never runs per field.
+    """
     line = F.col("line")
-    kind = F.col("kind")
-    is_line = kind == "line"
+    is_line = F.col("kind") == "line"
     is_data = F.coalesce(line.startswith(DATA_PREFIX), F.lit(False))
     payload = data_payload(line)
-    is_done = is_data & (payload == DONE_PAYLOAD)
-    json_chunk = is_data & ~is_done
-    valid = json_chunk & is_json_object(payload)
-    chunk = F.when(valid, parse_chunk(payload))
+    stage = stream.select(
+        "run_name", "request_id", "seq", "ts", "kind", *(["line"] if keep_line else []),
+        is_line.alias("_is_line"), is_data.alias("_is_data"), payload.alias("_payload"),
+    ).select(
+        "*",
+        (F.col("_is_data") & (F.col("_payload") == DONE_PAYLOAD)).alias("_is_done"),
+    ).select(
+        "*",
+        (F.col("_is_data") & ~F.col("_is_done")).alias("_json_chunk"),
+    ).select(
+        "*",
+        (F.col("_json_chunk") & is_json_object(F.col("_payload"))).alias("_valid"),
+    ).select("*", F.when(F.col("_valid"), parse_chunk(F.col("_payload"))).alias("_chunk"))
+    chunk = F.col("_chunk")
     first = F.get(chunk["choices"], 0)
     timings = chunk["timings"]
 
     def on_line(col):
-        return F.when(is_line, col)
+        return F.when(F.col("_is_line"), col)
 
     cols = [
-        F.col("run_name"), F.col("request_id"), F.col("seq"), F.col("ts"), kind,
-        on_line(is_data).alias("is_data"),
-        on_line(is_done).alias("is_done"),
-        on_line(json_chunk & ~valid).alias("malformed"),
+        "run_name", "request_id", "seq", "ts", "kind",
+        on_line(F.col("_is_data")).alias("is_data"),
+        on_line(F.col("_is_done")).alias("is_done"),
+        on_line(F.col("_json_chunk") & ~F.col("_valid")).alias("malformed"),
         on_line(first["delta"]["reasoning_content"]).alias("reasoning"),
         on_line(first["delta"]["content"]).alias("content"),
         on_line(first["finish_reason"]).alias("finish_reason"),
@@ -66,8 +79,8 @@ def decode_lines(stream: DataFrame, keep_line: bool = False) -> DataFrame:
     ]
     cols += [on_line(timings[f]).alias(f) for f in TIMING_FIELDS]
     if keep_line:
-        cols.append(line)
-    return stream.select(*cols)
+        cols.append("line")
+    return stage.select(*cols)
 
 
 def decode_stream_lines(stream: DataFrame) -> DataFrame:
@@ -115,21 +128,24 @@ def _elapsed_ms(later, earlier):
     return floor_div(F.unix_micros(later) - F.unix_micros(earlier), 1000)
 
 
-_ZERO = F.lit(0).cast("long")
+def _zero():
+    return F.lit(0).cast("long")
+
+
 _COUNT_NAMES = {"predicted_n": "tokens_predicted", "prompt_n": "tokens_evaluated", "cache_n": "tokens_cached"}
 
 
 def _latency_columns():
     first = F.col("first_token_ts")
     return [
-        F.when(first.isNull(), _ZERO).otherwise(_elapsed_ms(first, F.col("start_ts"))).alias("ttft_ms"),
-        F.when(first.isNull(), _ZERO).otherwise(_elapsed_ms(F.col("end_ts"), first)).alias("client_decode_ms"),
+        F.when(first.isNull(), _zero()).otherwise(_elapsed_ms(first, F.col("start_ts"))).alias("ttft_ms"),
+        F.when(first.isNull(), _zero()).otherwise(_elapsed_ms(F.col("end_ts"), first)).alias("client_decode_ms"),
         _elapsed_ms(F.col("end_ts"), F.col("start_ts")).alias("wall_ms"),
     ]
 
 
 def _count_columns():
-    return [F.coalesce(F.col(src), _ZERO).alias(dst) for src, dst in _COUNT_NAMES.items()]
+    return [F.coalesce(F.col(src), _zero()).alias(dst) for src, dst in _COUNT_NAMES.items()]
 
 
 def _timing_columns():

@@ -27,38 +27,44 @@ def decode_node_samples(readings: DataFrame) -> DataFrame:
     Local ``/proc/stat`` lines give ``(1 - idle / total) * 100`` over all
     counters, idle being the fourth; the figure is cumulative since boot. Local
     counters fall back to 0 separately for CPU and for the rx/tx pair. A remote
-    line must hold exactly ``cpu rx tx``; any fault zeroes all three.
+    line must hold exactly ``cpu rx tx``; any fault zeroes all three. Tokens
+    are split once per row in their own projection.
     """
-    tokens = F.split(strip_ws(F.col("line")), r"\s+")
-    counters = F.slice(tokens, 2, 1 << 20)
-    parsed = F.transform(counters, lambda x: F.when(x.rlike(INTEGER), x.try_cast("bigint")))
-    all_integers = F.forall(parsed, lambda x: x.isNotNull())
-    total = F.aggregate(parsed, F.lit(0).cast("long"), lambda acc, x: acc + x)
-    idle = F.get(parsed, 3)
-    local_ok = (F.get(tokens, 0) == "cpu") & (F.size(counters) >= 4) & all_integers & (total != 0)
+    staged = readings.select(
+        "run_name", "node", "node_idx", "ts", "source",
+        F.split(strip_ws(F.col("line")), r"\s+").alias("_tok"),
+        strip_ws(F.col("rx")).alias("_rx"), strip_ws(F.col("tx")).alias("_tx"),
+    ).select(
+        "*",
+        F.transform(F.slice(F.col("_tok"), 2, 1 << 20), lambda x: F.when(x.rlike(INTEGER), x.try_cast("bigint"))).alias("_ints"),
+    ).select(
+        "*",
+        F.aggregate(F.col("_ints"), F.lit(0).cast("long"), lambda acc, x: acc + x).alias("_total"),
+        F.forall(F.col("_ints"), lambda x: x.isNotNull()).alias("_all_ints"),
+    )
+    tok, ints, total = F.col("_tok"), F.col("_ints"), F.col("_total")
+    local_ok = F.coalesce((F.get(tok, 0) == "cpu") & (F.size(ints) >= 4) & F.col("_all_ints") & (total != 0), F.lit(False))
     local_cpu = F.when(
-        F.coalesce(local_ok, F.lit(False)),
-        round_half_even((F.lit(1.0) - idle.cast("double") / total.cast("double")) * 100, 1),
+        local_ok, round_half_even((F.lit(1.0) - F.get(ints, 3).cast("double") / total.cast("double")) * 100, 1)
     ).otherwise(F.lit(0.0))
-    rx_text, tx_text = strip_ws(F.col("rx")), strip_ws(F.col("tx"))
-    counters_ok = F.coalesce(rx_text.rlike(INTEGER) & tx_text.rlike(INTEGER), F.lit(False))
-    local_rx = F.when(counters_ok, rx_text.try_cast("bigint")).otherwise(F.lit(0).cast("long"))
-    local_tx = F.when(counters_ok, tx_text.try_cast("bigint")).otherwise(F.lit(0).cast("long"))
-
+    counters_ok = F.coalesce(F.col("_rx").rlike(INTEGER) & F.col("_tx").rlike(INTEGER), F.lit(False))
+    zero = F.lit(0).cast("long")
+    local_rx = F.when(counters_ok, F.col("_rx").try_cast("bigint")).otherwise(zero)
+    local_tx = F.when(counters_ok, F.col("_tx").try_cast("bigint")).otherwise(zero)
     remote_ok = F.coalesce(
-        (F.size(tokens) == 3)
-        & F.get(tokens, 0).rlike(DECIMAL)
-        & F.get(tokens, 1).rlike(INTEGER)
-        & F.get(tokens, 2).rlike(INTEGER),
+        (F.size(tok) == 3)
+        & F.get(tok, 0).rlike(DECIMAL)
+        & F.get(tok, 1).rlike(INTEGER)
+        & F.get(tok, 2).rlike(INTEGER)
+        & F.get(tok, 1).try_cast("bigint").isNotNull()
+        & F.get(tok, 2).try_cast("bigint").isNotNull(),
         F.lit(False),
     )
-    remote_ok = remote_ok & F.get(tokens, 1).try_cast("bigint").isNotNull() & F.get(tokens, 2).try_cast("bigint").isNotNull()
     remote = F.col("source") == "remote"
-    zero = F.lit(0).cast("long")
-    cpu = F.when(remote, F.when(remote_ok, F.get(tokens, 0).try_cast("double")).otherwise(F.lit(0.0))).otherwise(local_cpu)
-    rx = F.when(remote, F.when(remote_ok, F.get(tokens, 1).try_cast("bigint")).otherwise(zero)).otherwise(local_rx)
-    tx = F.when(remote, F.when(remote_ok, F.get(tokens, 2).try_cast("bigint")).otherwise(zero)).otherwise(local_tx)
-    return readings.select(
+    cpu = F.when(remote, F.when(remote_ok, F.get(tok, 0).try_cast("double")).otherwise(F.lit(0.0))).otherwise(local_cpu)
+    rx = F.when(remote, F.when(remote_ok, F.get(tok, 1).try_cast("bigint")).otherwise(zero)).otherwise(local_rx)
+    tx = F.when(remote, F.when(remote_ok, F.get(tok, 2).try_cast("bigint")).otherwise(zero)).otherwise(local_tx)
+    return staged.select(
         "run_name", "node", "node_idx", "ts",
         cpu.alias("cpu"), F.coalesce(rx, zero).alias("rx"), F.coalesce(tx, zero).alias("tx"),
     )
@@ -160,17 +166,23 @@ def pack_request_nodes(requests: DataFrame, nodes: DataFrame, usage: DataFrame)
     ``requests`` needs ``request_id`` and ``run_name``. A run without node
     readings gets empty strings.
     """
-    per_node = requests.select("request_id", "run_name").join(nodes, "run_name").join(
+    per_node = requests.select("request_id", "run_name").join(nodes, "run_name", "left").join(
         usage.select("request_id", "node", "cpu_pct", "rx_kb", "tx_kb"), ["request_id", "node"], "left"
-    ).select(
-        "request_id", "node", "node_idx",
-        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("cpu_pct", "rx_kb", "tx_kb")],
     )
-    packed = pack_node_usage(per_node)
-    empty = F.lit("")
-    return requests.select("request_id").join(packed, "request_id", "left").select(
+    entry = F.when(
+        F.col("node").isNotNull(),
+        F.struct("node_idx", "node", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("cpu_pct", "rx_kb", "tx_kb")]),
+    )
+    grouped = per_node.groupBy("request_id").agg(F.array_sort(F.collect_list(entry)).alias("u"))
+
+    def joined(field):
+        return F.array_join(F.transform(F.col("u"), lambda x: fixed1(x[field])), ",")
+
+    return grouped.select(
         "request_id",
-        *[F.coalesce(F.col(c), empty).alias(c) for c in ("nodes_cpu_pct", "nodes_net_rx_kb", "nodes_net_tx_kb")],
+        joined("cpu_pct").alias("nodes_cpu_pct"),
+        joined("rx_kb").alias("nodes_net_rx_kb"),
+        joined("tx_kb").alias("nodes_net_tx_kb"),
     )
 
 

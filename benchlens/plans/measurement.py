@@ -89,18 +89,22 @@ def attach_peak_memory(spark: SparkSession, root: str) -> DataFrame:
 def measure(t: Tables, planned: DataFrame, keep_text: bool = False) -> DataFrame:
     """The 27-column result row of every measured request, built lazily.
 
-    One shuffle folds the stream by request; the fold feeds both the metrics
-    and the request spans that pick node readings. Workload tags, node lists
-    and run peaks join on ``request_id`` / ``run_name``.
+    One shuffle folds the stream by request; that fold feeds the metrics, the
+    request spans that pick node readings, and the per-request node lists.
+    Workload tags join on ``request_id``; run peaks (one row per run) join on
+    ``run_name``.
     """
     folded = st.fold_responses(t.token_stream)
     metrics = st.request_metrics_from_fold(folded)
     tagged = wl.tag_measurements(metrics, planned)
     usage = tm.node_usage(tm.request_spans(folded), tm.decode_node_samples(t.node_readings))
-    nodes = tm.pack_request_nodes(tagged, tm.run_nodes(t.node_readings), usage)
+    nodes = tm.pack_request_nodes(folded, tm.run_nodes(t.node_readings), usage)
     peaks = tm.peak_memory(tm.decode_memory_samples(t.memory_status))
-    memory = tm.attach_peak_memory(tagged, peaks).select("request_id", "peak_memory_mb")
-    rows = tagged.join(metrics.drop("run_name"), "request_id").join(nodes, "request_id").join(memory, "request_id")
+    rows = tagged.join(metrics.drop("run_name"), "request_id").join(peaks, "run_name", "left").join(nodes, "request_id")
+    rows = rows.withColumn(
+        "peak_memory_mb",
+        F.when(F.col("n") > 1, F.lit(None).cast("double")).otherwise(F.coalesce(F.col("peak_memory_mb"), F.lit(0.0))),
+    )
     cols = MEASURED_COLUMNS + (["text"] if keep_text else [])
     return rows.select(*cols)
 
