@@ -81,7 +81,7 @@ def sweep_grid(sweeps: DataFrame) -> DataFrame:
     has_levels = F.col("concurrency").isNotNull()
     grid = (
         sweeps.select(
-            "sweep_id", "catalog", "turbo", "submitted_at",
+            "sweep_id", "catalog", "turbo",
             F.explode("models").alias("model_file"), "nodes", "threads", "trials", "max_tokens", "lengths",
             has_levels.alias("has_levels"),
             F.when(has_levels, F.col("concurrency")).otherwise(F.array(F.lit(1))).alias("levels"),
