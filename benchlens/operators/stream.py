@@ -84,8 +84,12 @@ def decode_lines(stream: DataFrame, keep_line: bool = False) -> DataFrame:
 
 
 def decode_stream_lines(stream: DataFrame) -> DataFrame:
-    """Chunk table: one row per distinct stream row with its decoded payload fields."""
-    return decode_lines(distinct_stream_rows(stream)).select(*CHUNK_COLUMNS)
+    """Chunk table: one row per distinct stream row with its decoded payload fields.
+
+    Lines are decoded where they are scanned; only the decoded fields are
+    shuffled for de-duplication.
+    """
+    return distinct_stream_rows(decode_lines(stream)).select(*CHUNK_COLUMNS)
 
 
 def _fold(chunks: DataFrame) -> DataFrame:
@@ -118,10 +122,11 @@ def _fold(chunks: DataFrame) -> DataFrame:
 def fold_responses(stream: DataFrame) -> DataFrame:
     """Per request: marker and first-token times, ordered text, last timings, stop reason.
 
-    Takes the raw stream table; copies are removed and rows decoded before the
-    fold, which runs in the same shuffle as the de-duplication.
+    Takes the raw stream table. Rows are decoded where they are scanned, so
+    the single shuffle by ``request_id`` carries decoded fields rather than
+    raw JSON lines; copies are removed and the fold runs in that shuffle.
     """
-    return _fold(decode_lines(distinct_stream_rows(stream)))
+    return _fold(distinct_stream_rows(decode_lines(stream)))
 
 
 def _elapsed_ms(later, earlier):
@@ -195,7 +200,7 @@ def malformed_requests(stream: DataFrame) -> DataFrame:
     Comment lines (starting with ``:``) and empty lines are not faults; a
     request whose only finding is missing timings is left out.
     """
-    chunks = decode_lines(distinct_stream_rows(stream), keep_line=True)
+    chunks = distinct_stream_rows(decode_lines(stream, keep_line=True))
     line = F.col("line")
     foreign = (
         (F.col("kind") == "line")
