@@ -130,3 +130,41 @@ PEAK_MEMORY_SQL = r"""
 SELECT run_name, round_even(greatest(max(vmrss_kb), 0) / 1024, 1) AS peak_memory_mb
 FROM (""" + MEMORY_SAMPLES_SQL + r""") GROUP BY run_name
 """
+
+# Measured result rows: planned, well-formed requests with latencies, server
+# metrics, node lists over every node of the run, and the run's peak memory.
+MEASURE_RUNS_SQL = r"""
+WITH m AS (""" + REQUEST_METRICS_SQL.replace("SELECT run_name, request_id, text,", "SELECT run_name, request_id, start_ts, end_ts, text,", 1) + r"""),
+u AS (""" + NODE_USAGE_SQL + r"""),
+runs AS (SELECT sweep_id, catalog, turbo, unnest(models) AS mf, nodes, threads, trials, max_tokens, lengths, concurrency FROM sweep_specs),
+g1 AS (SELECT *, unnest(nodes) AS n_ FROM runs), g2 AS (SELECT *, unnest(threads) AS t_ FROM g1),
+g3 AS (SELECT *, unnest(trials) AS tr_ FROM g2), g4 AS (SELECT *, unnest(max_tokens) AS mt_ FROM g3),
+g5 AS (SELECT *, unnest(lengths) AS len_ FROM g4), g6 AS (SELECT *, unnest(coalesce(concurrency, [NULL::INT])) AS c_ FROM g5),
+g AS (SELECT CASE WHEN ends_with(mf, '.gguf') THEN mf[1:length(mf) - 5] ELSE mf END AS model, n_ AS n, t_, tr_, mt_,
+        CASE WHEN turbo THEN 'TRUE' ELSE 'FALSE' END AS tq, len_ AS prompt_length, coalesce(c_, 1) AS c, catalog, concurrency IS NOT NULL AS lv FROM g6),
+rn AS (SELECT *, model || '__n' || n || '__t' || t_ || '__tr' || tr_ || '__mt' || mt_ || '__tq' || tq || '__' || prompt_length
+        || CASE WHEN lv THEN '__c' || c ELSE '' END AS run_name FROM g),
+np AS (SELECT catalog, category, row_number() OVER (PARTITION BY catalog, category ORDER BY position) AS prompt_id FROM prompt_sets),
+w AS (SELECT DISTINCT rn.run_name, CAST(trial AS INT) AS trial, CAST(np.prompt_id AS INT) AS prompt_id, CAST(rn.c AS INT) AS concurrency,
+        CAST(rn.n AS INT) AS n, rn.model, CASE WHEN rn.tq = 'TRUE' THEN 'turboquant' ELSE 'vanilla' END AS engine, rn.prompt_length,
+        rn.run_name || '/' || trial || '/' || np.prompt_id || '/' || replica AS request_id
+      FROM rn JOIN np ON np.catalog = rn.catalog AND np.category = rn.prompt_length,
+        unnest(range(1, rn.tr_ + 1)) AS t1(trial), unnest(range(1, rn.c + 1)) AS t2(replica)),
+nodes AS (SELECT DISTINCT run_name, node, node_idx FROM node_readings),
+pk AS (
+  SELECT m.request_id,
+    coalesce(string_agg(printf('%.1f', coalesce(u.cpu_pct, 0.0) + 0.0), ',' ORDER BY nodes.node_idx) FILTER (WHERE nodes.node IS NOT NULL), '') AS nodes_cpu_pct,
+    coalesce(string_agg(printf('%.1f', coalesce(u.rx_kb, 0.0) + 0.0), ',' ORDER BY nodes.node_idx) FILTER (WHERE nodes.node IS NOT NULL), '') AS nodes_net_rx_kb,
+    coalesce(string_agg(printf('%.1f', coalesce(u.tx_kb, 0.0) + 0.0), ',' ORDER BY nodes.node_idx) FILTER (WHERE nodes.node IS NOT NULL), '') AS nodes_net_tx_kb
+  FROM m LEFT JOIN nodes ON nodes.run_name = m.run_name LEFT JOIN u ON u.request_id = m.request_id AND u.node = nodes.node
+  GROUP BY m.request_id
+),
+peak AS (""" + PEAK_MEMORY_SQL + r""")
+SELECT w.run_name, w.request_id, w.trial, w.prompt_id, w.concurrency, w.n, w.model, w.engine, w.prompt_length,
+  m.ttft_ms, m.client_decode_ms, m.tokens_predicted, m.tokens_evaluated, m.tokens_cached, m.stop_type, m.truncated,
+  m.prompt_ms, m.prompt_per_token_ms, m.prompt_per_second, m.predicted_ms, m.predicted_per_token_ms, m.predicted_per_second,
+  m.wall_ms, pk.nodes_cpu_pct, pk.nodes_net_rx_kb, pk.nodes_net_tx_kb,
+  CASE WHEN w.n > 1 THEN NULL ELSE coalesce(peak.peak_memory_mb, 0.0) END AS peak_memory_mb
+FROM m JOIN w USING (request_id) JOIN pk USING (request_id) LEFT JOIN peak ON peak.run_name = w.run_name
+WHERE m.malformed_chunks = 0
+"""

@@ -5,10 +5,12 @@ import math
 import duckdb
 import pytest
 
-from benchlens.plans import measurement
+from benchlens.plans import combining, measurement, workload
+from benchlens.plans import combining_sql as csql
 from benchlens.plans import measurement_sql as sql
+from benchlens.plans import workload_sql as wsql
 
-TABLES = ["token_stream", "node_readings", "memory_status"]
+TABLES = ["prompt_sets", "sweep_specs", "token_stream", "node_readings", "memory_status", "run_listing", "result_files"]
 
 CASES = [
     (measurement.request_metrics, sql.REQUEST_METRICS_SQL, ["request_id"]),
@@ -16,6 +18,16 @@ CASES = [
     (measurement.node_usage, sql.NODE_USAGE_SQL, ["request_id", "node"]),
     (measurement.decode_memory_samples, sql.MEMORY_SAMPLES_SQL, ["run_name", "timestamp_ms", "vmrss_kb"]),
     (measurement.peak_memory, sql.PEAK_MEMORY_SQL, ["run_name"]),
+    (measurement.measured_rows, sql.MEASURE_RUNS_SQL, ["request_id"]),
+    (workload.sweep_grid, wsql.SWEEP_GRID_SQL, ["sweep_id", "run_name"]),
+    (workload.number_prompts, wsql.NUMBER_PROMPTS_SQL, ["catalog", "prompt_length", "prompt_id"]),
+    (workload.load_prompts, wsql.LOAD_PROMPTS_SQL, ["catalog", "category", "position"]),
+    (workload.missing_requests, wsql.MISSING_REQUESTS_SQL, ["request_id"]),
+    (workload.run_completeness, wsql.RUN_COMPLETENESS_SQL, ["run_name"]),
+    (workload.warmup_requests, wsql.WARMUP_REQUESTS_SQL, ["run_name"]),
+    (combining.discover_runs, csql.DISCOVER_RUNS_SQL, ["run_name"]),
+    (combining.parse_run_names, csql.PARSE_RUN_NAMES_SQL, ["run_name"]),
+    (combining.audit_runs, csql.AUDIT_RUNS_SQL, ["run_name"]),
 ]
 
 
