@@ -10,7 +10,7 @@ from benchlens.operators import stream as st
 from benchlens.operators import telemetry as tm
 from benchlens.operators import workload as wl
 from benchlens.plans.workload import planned_requests
-from benchlens.session import fresh_dir
+from benchlens.session import fresh_dir, reliable_checkpoint
 from benchlens.sinks import writers as wr
 from benchlens.sources.tables import Tables
 
@@ -89,12 +89,13 @@ def attach_peak_memory(spark: SparkSession, root: str) -> DataFrame:
 def measure(t: Tables, planned: DataFrame, keep_text: bool = False) -> DataFrame:
     """The 27-column result row of every measured request, built lazily.
 
-    One shuffle folds the stream by request; that fold feeds the metrics, the
-    request spans that pick node readings, and the per-request node lists.
+    One shuffle folds the stream by request; the fold is checkpointed once
+    and feeds the metrics, the request spans that pick node readings, and the
+    per-request node lists, so the stream table is scanned once.
     Workload tags join on ``request_id``; run peaks (one row per run) join on
     ``run_name``.
     """
-    folded = st.fold_responses(t.token_stream)
+    folded = reliable_checkpoint(st.fold_responses(t.token_stream))
     metrics = st.request_metrics_from_fold(folded)
     tagged = wl.tag_measurements(metrics, planned)
     usage = tm.node_usage(tm.request_spans(folded), tm.decode_node_samples(t.node_readings))

@@ -25,6 +25,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def reliable_checkpoint(df):
+    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate feeds several branches of a job, so the
+    branches read it once instead of recomputing it from the source scan.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one job's output."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
