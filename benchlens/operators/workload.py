@@ -158,13 +158,114 @@ def expand_requests(runs: DataFrame, numbered: DataFrame, partitions: int) -> Da
     )
 
 
-def tag_measurements(metrics: DataFrame, requests: DataFrame) -> DataFrame:
-    """Workload tags of measured requests; warm-ups and malformed requests fall out."""
-    planned = requests.select(
+# A planned request id: run name, then trial, prompt id and replica as plain
+# decimals counted from 1, separated by '/'.
+REQUEST_ID_PATTERN = r"^(.+)/([1-9][0-9]{0,9})/([1-9][0-9]{0,9})/([1-9][0-9]{0,9})$"
+
+
+def run_plans(runs: DataFrame, numbered: DataFrame) -> DataFrame:
+    """One row per planned run name: its tags and the number of prompts it asks.
+
+    A run plans ``trials * prompts * concurrency`` requests whose ids are
+    ``run_name/trial/prompt_id/replica`` with every part in ``1..limit``.
+    Prompt ids are numbered from 1 without gaps, so the prompt count is the
+    largest id; a run name planned under several catalogues asks the union of
+    their ids, that is the largest count. Runs without trials, replicas or
+    prompts plan nothing and are absent. The table has one row per run, not
+    per request, so it stays small however long the runs are.
+    """
+    keyed = runs.where((F.col("trials") >= 1) & (F.col("concurrency") >= 1)).withColumn(
+        "prompt_key", F.when(F.col("prompt_length") == ALL_CATEGORIES, F.lit(UNKNOWN_LENGTH)).otherwise(F.col("prompt_length"))
+    )
+    counts = numbered.groupBy("catalog", F.col("prompt_length").alias("prompt_key")).agg(F.max("prompt_id").alias("prompts"))
+    return keyed.join(counts, ["catalog", "prompt_key"]).groupBy(*RUN_COLUMNS).agg(F.max("prompts").cast("int").alias("prompts"))
+
+
+def planned_count(plans: DataFrame):
+    """Requests planned for a run of :func:`run_plans`."""
+    return F.col("trials").cast("long") * F.col("prompts") * F.col("concurrency")
+
+
+def planned_ids(ids: DataFrame, plans: DataFrame) -> DataFrame:
+    """Rows of ``ids`` whose ``request_id`` is a planned request, with its run's tags.
+
+    Equal to an inner join with :func:`expand_requests` on ``request_id``
+    (one row per input row; a ``run_name`` of the input is replaced by the
+    planned run's), but the id is parsed and checked against its
+    run's limits instead of generating the workload: the cost follows the
+    recorded requests, not the planned ones.
+    """
+    rid = F.col("request_id")
+    parts = [F.regexp_extract(rid, REQUEST_ID_PATTERN, i) for i in range(1, 5)]
+    parsed = ids.where(rid.rlike(REQUEST_ID_PATTERN)).select(
+        "*", parts[0].alias("_run"), parts[1].cast("long").alias("_trial"),
+        parts[2].cast("long").alias("_prompt"), parts[3].cast("long").alias("_replica"),
+    )
+    ok = (
+        (F.col("_trial") <= F.col("trials")) & (F.col("_prompt") <= F.col("prompts"))
+        & (F.col("_replica") <= F.col("concurrency"))
+    )
+    runs = plans.withColumnRenamed("run_name", "_run")
+    return parsed.join(runs, "_run").where(ok).select(
+        *[F.col(c) for c in ids.columns if c != "run_name"], F.col("_run").alias("run_name"),
+        *[c for c in plans.columns if c not in ("run_name", "prompts")],
+        F.col("_trial").cast("int").alias("trial"), F.col("_prompt").cast("int").alias("prompt_id"),
+        F.col("_replica").cast("int").alias("replica"),
+    )
+
+
+def expand_ids(plans: DataFrame, partitions: int) -> DataFrame:
+    """Ids of every planned request, one row each, without prompt text or bodies.
+
+    Generated from :func:`run_plans` (one row per run), so no request appears
+    twice and nothing needs de-duplicating. Trials are spread in blocks over
+    ``partitions`` tasks as in :func:`expand_requests`.
+    """
+    blocks = plans.select(
+        "run_name", "trials", "prompts", "concurrency",
+        F.explode(F.sequence(F.lit(0), ((F.col("trials") - 1) / TRIAL_BLOCK).cast("int"))).alias("block"),
+    ).repartition(partitions, "run_name", "block")
+    first = F.col("block") * TRIAL_BLOCK + 1
+    last = F.least(F.col("trials"), (F.col("block") + 1) * TRIAL_BLOCK)
+    expanded = (
+        blocks.select("*", F.explode(F.sequence(first, last)).alias("trial"))
+        .select("*", F.explode(F.sequence(F.lit(1), F.col("prompts"))).alias("prompt_id"))
+        .select("*", F.explode(F.sequence(F.lit(1), F.col("concurrency"))).alias("replica"))
+    )
+    request_id = F.concat_ws(
+        "/", F.col("run_name"), F.col("trial").cast("string"), F.col("prompt_id").cast("string"), F.col("replica").cast("string")
+    )
+    return expanded.select(
+        "run_name", request_id.alias("request_id"), F.col("trial").cast("int").alias("trial"),
+        F.col("prompt_id").cast("int").alias("prompt_id"), F.col("replica").cast("int").alias("replica"),
+    )
+
+
+def run_prompts(runs: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The prompt text of each (run, prompt id): one row per pair.
+
+    A run name planned under several catalogues takes the prompt of the
+    first catalogue by name. Sized by runs times prompts, not by trials or
+    replicas.
+    """
+    keyed = runs.select(
+        "run_name", "catalog",
+        F.when(F.col("prompt_length") == ALL_CATEGORIES, F.lit(UNKNOWN_LENGTH)).otherwise(F.col("prompt_length")).alias("prompt_key"),
+    ).distinct()
+    pairs = keyed.join(numbered.select("catalog", F.col("prompt_length").alias("prompt_key"), "prompt_id", "prompt"),
+                       ["catalog", "prompt_key"])
+    first = Window.partitionBy("run_name", "prompt_id").orderBy("catalog", "prompt")
+    return pairs.withColumn("_rank", F.row_number().over(first)).where("_rank = 1").select("run_name", "prompt_id", "prompt")
+
+
+def tag_measurements(metrics: DataFrame, plans: DataFrame) -> DataFrame:
+    """Workload tags of measured requests; warm-ups, unplanned and malformed requests fall out.
+
+    ``plans`` is :func:`run_plans`; a measured request is kept when its id is
+    a planned request id (see :func:`planned_ids`).
+    """
+    clean = metrics.where(F.col("malformed_chunks") == 0).select("request_id")
+    return planned_ids(clean, plans).select(
         "request_id", "run_name", "trial", "prompt_id", "concurrency", "n", "model",
         engine_from_flag(F.col("turbo")).alias("engine"), "prompt_length",
-    ).dropDuplicates(["request_id"])
-    clean = metrics.where(F.col("malformed_chunks") == 0).select("request_id")
-    return clean.join(planned, "request_id").select(
-        "request_id", "run_name", "trial", "prompt_id", "concurrency", "n", "model", "engine", "prompt_length"
     )

@@ -9,7 +9,7 @@ from benchlens.operators import reports as rp
 from benchlens.operators import stream as st
 from benchlens.operators import telemetry as tm
 from benchlens.operators import workload as wl
-from benchlens.plans.workload import planned_requests
+from benchlens.plans.workload import workload_plans, workload_prompts
 from benchlens.session import fresh_dir, reliable_checkpoint
 from benchlens.sinks import writers as wr
 from benchlens.sources.tables import Tables
@@ -77,27 +77,27 @@ def peak_memory(spark: SparkSession, root: str) -> DataFrame:
 
 def tag_measurements(spark: SparkSession, root: str) -> DataFrame:
     metrics = st.request_metrics(Tables(spark, root).token_stream)
-    return wl.tag_measurements(metrics, planned_requests(spark, root, check=False))
+    return wl.tag_measurements(metrics, workload_plans(spark, root))
 
 
 def attach_peak_memory(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    tagged = wl.tag_measurements(st.request_metrics(t.token_stream), planned_requests(spark, root, check=False))
+    tagged = wl.tag_measurements(st.request_metrics(t.token_stream), workload_plans(spark, root))
     return tm.attach_peak_memory(tagged, tm.peak_memory(tm.decode_memory_samples(t.memory_status)))
 
 
-def measure(t: Tables, planned: DataFrame, keep_text: bool = False) -> DataFrame:
+def measure(t: Tables, plans: DataFrame, keep_text: bool = False) -> DataFrame:
     """The 27-column result row of every measured request, built lazily.
 
     One shuffle folds the stream by request; the fold is checkpointed once
     and feeds the metrics, the request spans that pick node readings, and the
     per-request node lists, so the stream table is scanned once.
-    Workload tags join on ``request_id``; run peaks (one row per run) join on
-    ``run_name``.
+    Workload tags come from the run plans (one row per run) by parsing each
+    request id; run peaks (one row per run) join on ``run_name``.
     """
     folded = reliable_checkpoint(st.fold_responses(t.token_stream))
     metrics = st.request_metrics_from_fold(folded)
-    tagged = wl.tag_measurements(metrics, planned)
+    tagged = wl.tag_measurements(metrics, plans)
     usage = tm.node_usage(tm.request_spans(folded), tm.decode_node_samples(t.node_readings))
     nodes = tm.pack_request_nodes(folded, tm.run_nodes(t.node_readings), usage)
     peaks = tm.peak_memory(tm.decode_memory_samples(t.memory_status))
@@ -111,7 +111,7 @@ def measure(t: Tables, planned: DataFrame, keep_text: bool = False) -> DataFrame
 
 
 def measured_rows(spark: SparkSession, root: str) -> DataFrame:
-    return measure(Tables(spark, root), planned_requests(spark, root, check=False))
+    return measure(Tables(spark, root), workload_plans(spark, root))
 
 
 def run_measure_job(spark: SparkSession, root: str, out_dir: str | None = None) -> dict:
@@ -124,13 +124,11 @@ def run_measure_job(spark: SparkSession, root: str, out_dir: str | None = None)
     """
     t = Tables(spark, root)
     out = out_dir or fresh_dir(spark, "measure")
-    planned = planned_requests(spark, root, check=False)
-    measure(t, planned, keep_text=True).write.parquet(f"{out}/measured")
+    measure(t, workload_plans(spark, root), keep_text=True).write.parquet(f"{out}/measured")
     staged = spark.read.parquet(f"{out}/measured")
     wr.write_results(staged, f"{out}/results")
     wr.write_summary(rp.summarize(staged), f"{out}/summary")
-    prompts = planned.select("request_id", "prompt").dropDuplicates(["request_id"])
-    responses = staged.join(prompts, "request_id").select(
+    responses = staged.join(workload_prompts(spark, root), ["run_name", "prompt_id"]).select(
         "run_name", "request_id", "trial", "prompt_id", "concurrency", "prompt", F.col("text").alias("response")
     )
     wr.write_responses(responses, f"{out}/responses")
@@ -172,11 +170,11 @@ def write_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def write_responses(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    planned = planned_requests(spark, root, check=False)
     metrics = st.request_metrics(t.token_stream)
-    tagged = wl.tag_measurements(metrics, planned)
-    prompts = planned.select("request_id", "prompt").dropDuplicates(["request_id"])
-    rows = tagged.join(metrics.select("request_id", F.col("text").alias("response")), "request_id").join(prompts, "request_id")
+    tagged = wl.tag_measurements(metrics, workload_plans(spark, root))
+    rows = tagged.join(metrics.select("request_id", F.col("text").alias("response")), "request_id").join(
+        workload_prompts(spark, root), ["run_name", "prompt_id"]
+    )
     out = fresh_dir(spark, "responses")
     wr.write_responses(rows, out)
     return wr.read_response_folders(spark, out)

@@ -43,6 +43,18 @@ def planned_requests(spark: SparkSession, root: str, check: bool = True) -> Data
     return wl.expand_requests(runs, numbered, shuffle_partitions(spark))
 
 
+def workload_plans(spark: SparkSession, root: str) -> DataFrame:
+    """One row per planned run with its tags and prompt count (see ``run_plans``)."""
+    t = Tables(spark, root)
+    return wl.run_plans(wl.sweep_grid(t.sweep_specs), numbered_prompts(t.prompt_sets))
+
+
+def workload_prompts(spark: SparkSession, root: str) -> DataFrame:
+    """Prompt text per (run, prompt id)."""
+    t = Tables(spark, root)
+    return wl.run_prompts(wl.sweep_grid(t.sweep_specs), numbered_prompts(t.prompt_sets))
+
+
 def expand_requests(spark: SparkSession, root: str) -> DataFrame:
     """Request rows with JSON bodies for every run of every sweep."""
     return planned_requests(spark, root, check=False)
@@ -62,13 +74,14 @@ def plan_workload(spark: SparkSession, root: str, out_dir: str | None = None) ->
 
 def missing_requests(spark: SparkSession, root: str) -> DataFrame:
     """Planned requests that never reached the stream log."""
-    return comp.missing_requests(planned_requests(spark, root, check=False), Tables(spark, root).token_stream)
+    ids = wl.expand_ids(workload_plans(spark, root), shuffle_partitions(spark))
+    return comp.missing_requests(ids, Tables(spark, root).token_stream)
 
 
 def run_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Planned, recorded and finished request counts per planned run."""
     stream = Tables(spark, root).token_stream
-    return comp.run_completeness(planned_requests(spark, root, check=False), comp.recorded_requests(stream))
+    return comp.run_completeness(workload_plans(spark, root), comp.recorded_requests(stream))
 
 
 def runs_to_resubmit(spark: SparkSession, root: str) -> DataFrame:

@@ -14,11 +14,11 @@ from benchlens.sinks import writers as wr
 from benchlens.streaming.requests import closed_request_rows, read_stream, run_until_caught_up
 
 
-def stream_measure_runs(spark: SparkSession, stream_source: str, planned: DataFrame, readings: DataFrame,
+def stream_measure_runs(spark: SparkSession, stream_source: str, plans: DataFrame, readings: DataFrame,
                         status: DataFrame, out: str, checkpoint: str, max_files: int | None = None) -> None:
     """Closed requests become 25-column result rows appended per micro-batch and run.
 
-    ``planned`` is the workload (static); ``readings`` and ``status`` are the
+    ``plans`` is the run plans table (static, one row per run); ``readings`` and ``status`` are the
     node and memory logs, read afresh at every micro-batch. Malformed requests
     are quarantined with their raw rows instead of measured. Each batch writes
     under ``batch_id=<id>`` so a replayed batch overwrites its own output.
@@ -29,7 +29,7 @@ def stream_measure_runs(spark: SparkSession, stream_source: str, planned: DataFr
         rows = rows.persist()
         folded = st._fold(st.decode_lines(rows))
         metrics = st.request_metrics_from_fold(folded)
-        tagged = wl.tag_measurements(metrics, planned)
+        tagged = wl.tag_measurements(metrics, plans)
         usage = tm.node_usage(tm.request_spans(folded), tm.decode_node_samples(readings))
         nodes = tm.pack_request_nodes(tagged, tm.run_nodes(readings), usage)
         peaks = tm.peak_memory(tm.decode_memory_samples(status))
@@ -44,7 +44,7 @@ def stream_measure_runs(spark: SparkSession, stream_source: str, planned: DataFr
     run_until_caught_up(closed, write_batch, checkpoint)
 
 
-def stream_run_completeness(spark: SparkSession, stream_source: str, planned: DataFrame, out: str, checkpoint: str,
+def stream_run_completeness(spark: SparkSession, stream_source: str, plans: DataFrame, out: str, checkpoint: str,
                             max_files: int | None = None) -> None:
     """Per-request arrival state as token rows arrive, plus current per-run counts.
 
@@ -62,7 +62,7 @@ def stream_run_completeness(spark: SparkSession, stream_source: str, planned: Da
         seen = spark.read.parquet(f"{out}/requests")
         current = recorded_from_log(seen)
         touched_runs = changed.select(F.substring_index("request_id", "/", 1).alias("run_name")).distinct()
-        counts = comp.run_completeness(planned.join(touched_runs, "run_name", "left_semi"), current)
+        counts = comp.run_completeness(plans.join(touched_runs, "run_name", "left_semi"), current)
         counts.write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
 
     query = (

@@ -19,7 +19,7 @@ def rows(df):
 
 
 def test_results_round_trip(spark, sf001):
-    measured = measurement.measure(Tables(spark, sf001), measurement.planned_requests(spark, sf001, check=False))
+    measured = measurement.measure(Tables(spark, sf001), measurement.workload_plans(spark, sf001))
     measured = measured.drop("request_id")
     path = fresh("results")
     wr.write_results(measured, path)

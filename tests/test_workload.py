@@ -62,3 +62,45 @@ def test_unknown_category_is_reported(spark):
     sweeps = spark.createDataFrame([(1, "cat", ["m"], [1], [1], [1], [1], ["huge"], None, False)], SWEEPS)
     bad = wl.runs_missing_category(wl.sweep_grid(sweeps), wl.number_prompts(prompts(spark))).collect()
     assert [r["run_name"] for r in bad] == ["m__n1__t1__tr1__mt1__tqFALSE__huge"]
+
+
+def test_planned_id_lookup_equals_expanded_workload(spark):
+    # Made-up sweeps: a repeated list value, a run name planned under two
+    # catalogues of different sizes, a whole-catalogue run and a run with no trials.
+    rows = [("cat", c, p, f"{c} {p}") for c in ("short", "long") for p in range(3)]
+    rows += [("big", "short", p, f"big short {p}") for p in range(5)]
+    prompt_sets = spark.createDataFrame(rows, "catalog string, category string, position int, prompt string")
+    sweeps = spark.createDataFrame(
+        [(1, "cat", ["m.gguf", "m"], [1], [4], [2, 2], [8], ["short", "__all__"], [1, 3], False),
+         (2, "big", ["m"], [1], [4], [2], [8], ["short"], [1], False),
+         (3, "cat", ["z"], [1], [4], [0], [8], ["long"], None, True)],
+        SWEEPS,
+    )
+    runs = wl.sweep_grid(sweeps)
+    numbered = wl.number_prompts(prompt_sets).unionByName(wl.number_prompts(prompt_sets, length=wl.ALL_CATEGORIES))
+    plans = wl.run_plans(runs, numbered)
+    workload = wl.expand_requests(runs, numbered, 4)
+    planned = {r["request_id"] for r in workload.select("request_id").collect()}
+
+    assert {r["request_id"] for r in wl.expand_ids(plans, 4).collect()} == planned
+    assert wl.expand_ids(plans, 4).count() == len(planned)
+
+    short = "m__n1__t4__tr2__mt8__tqFALSE__short__c1"
+    odd = [f"{short}/01/1/1", f"{short}/3/1/1", f"{short}/1/6/1", f"{short}/1/1/2", f"{short}/0/1/1",
+           f"{short}/warmup-1/0/1", f"{short}/1/1", f"{short}/1/1/1/1", "nope/1/1/1", f"{short}/1/5/1", ""]
+    recorded = sorted(planned)[::3] + odd
+    ids = spark.createDataFrame([(i, i.endswith("/1")) for i in recorded], "request_id string, has_end boolean")
+    found = {r["request_id"]: (r["run_name"], r["trial"], r["prompt_id"], r["replica"], r["concurrency"])
+             for r in wl.planned_ids(ids, plans).collect()}
+    expected = {r["request_id"]: (r["run_name"], r["trial"], r["prompt_id"], r["replica"], r["concurrency"])
+                for r in workload.join(ids, "request_id").collect()}
+    assert found == expected and f"{short}/1/5/1" in found
+
+    from benchlens.operators import completeness as comp
+    got = {r["run_name"]: (r["planned"], r["recorded"], r["finished"]) for r in comp.run_completeness(plans, ids).collect()}
+    brute = {}
+    for r in workload.select("run_name", "request_id").distinct().collect():
+        p, rec, fin = brute.get(r["run_name"], (0, 0, 0))
+        hit = r["request_id"] in recorded
+        brute[r["run_name"]] = (p + 1, rec + hit, fin + (hit and r["request_id"].endswith("/1")))
+    assert got == brute
