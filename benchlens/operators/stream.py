@@ -86,10 +86,10 @@ def decode_lines(stream: DataFrame, keep_line: bool = False) -> DataFrame:
 def decode_stream_lines(stream: DataFrame) -> DataFrame:
     """Chunk table: one row per distinct stream row with its decoded payload fields.
 
-    Lines are decoded where they are scanned; only the decoded fields are
-    shuffled for de-duplication.
+    Copies are removed in the shuffle by ``request_id`` and lines are decoded
+    after it, in as many tasks as there are shuffle partitions.
     """
-    return distinct_stream_rows(decode_lines(stream)).select(*CHUNK_COLUMNS)
+    return decode_lines(distinct_stream_rows(stream)).select(*CHUNK_COLUMNS)
 
 
 def _fold(chunks: DataFrame) -> DataFrame:
@@ -122,11 +122,14 @@ def _fold(chunks: DataFrame) -> DataFrame:
 def fold_responses(stream: DataFrame) -> DataFrame:
     """Per request: marker and first-token times, ordered text, last timings, stop reason.
 
-    Takes the raw stream table. Rows are decoded where they are scanned, so
-    the single shuffle by ``request_id`` carries decoded fields rather than
-    raw JSON lines; copies are removed and the fold runs in that shuffle.
+    Takes the raw stream table. One shuffle by ``request_id`` carries the raw
+    rows (six narrow columns, the JSON line compressing well); copies are
+    removed, lines decoded and the fold run after it. Decoding after the
+    shuffle spreads the JSON parsing over the shuffle partitions, which are
+    sized to the data, instead of over however many row groups the scan has;
+    a decoded row (nineteen mostly-null fields) is about as wide as a raw one.
     """
-    return _fold(distinct_stream_rows(decode_lines(stream)))
+    return _fold(decode_lines(distinct_stream_rows(stream)))
 
 
 def _elapsed_ms(later, earlier):
@@ -200,7 +203,7 @@ def malformed_requests(stream: DataFrame) -> DataFrame:
     Comment lines (starting with ``:``) and empty lines are not faults; a
     request whose only finding is missing timings is left out.
     """
-    chunks = distinct_stream_rows(decode_lines(stream, keep_line=True))
+    chunks = decode_lines(distinct_stream_rows(stream), keep_line=True)
     line = F.col("line")
     foreign = (
         (F.col("kind") == "line")

@@ -1,7 +1,11 @@
 """Per-run CSV and JSON folders, and the single combined CSV file.
 
 Per-run outputs are partitioned writes: one ``run_name=<name>`` folder per
-run, written in parallel. Readers of these layouts are included so every
+run, written in parallel. Request-level outputs are rebalanced on
+``run_name`` rather than hash-repartitioned: with adaptive execution a run
+holding a large share of all rows is split over several tasks (several files
+in its folder) and small runs are packed together, instead of one task
+writing the whole of a hot run. Readers of these layouts are included so every
 write can be checked by reading it back.
 """
 
@@ -47,7 +51,7 @@ def write_results_mode(measured: DataFrame, path: str, mode: str) -> None:
         elif name == "peak_memory_mb":
             c = F.when(c.isNull(), F.lit(NOT_MEASURED)).otherwise(c.cast("string"))
         cols.append(c.alias(name))
-    out = measured.select(*cols, "run_name").repartition("run_name")
+    out = measured.select(*cols, "run_name").hint("rebalance", "run_name")
     out.write.mode(mode).partitionBy("run_name").options(**CSV_DIALECT).csv(path)
 
 
@@ -73,7 +77,11 @@ SUMMARY_COLUMNS = SUMMARY_META + [f"{m}_mean" for m in SUMMARY_METRICS] + [f"{m}
 
 
 def write_summary(summary: DataFrame, path: str) -> None:
-    """One summary CSV folder per run, rows in numeric (prompt_id, concurrency) order."""
+    """One summary CSV folder per run, rows in numeric (prompt_id, concurrency) order.
+
+    Summaries have one row per (run, prompt, concurrency), so a run's rows fit
+    one task and are written as one sorted file.
+    """
     out = summary.select("run_name", *SUMMARY_COLUMNS).repartition("run_name").sortWithinPartitions(
         "run_name", "prompt_id", "concurrency"
     )
@@ -92,7 +100,7 @@ RESPONSE_COLUMNS = ["request_id", "trial", "prompt_id", "concurrency", "prompt",
 
 def write_responses(responses: DataFrame, path: str) -> None:
     """One JSON Lines folder per run of ``(trial, prompt_id, concurrency, prompt, response)``."""
-    out = responses.select("run_name", *RESPONSE_COLUMNS).repartition("run_name")
+    out = responses.select("run_name", *RESPONSE_COLUMNS).hint("rebalance", "run_name")
     out.write.mode("errorifexists").partitionBy("run_name").option("encoding", "UTF-8").json(path)
 
 
@@ -108,7 +116,7 @@ def read_response_folders(spark: SparkSession, path: str) -> DataFrame:
 
 def write_memory_samples(series: DataFrame, path: str) -> None:
     """One ``timestamp_ms,vmrss_kb`` CSV folder per run."""
-    out = series.select("run_name", "timestamp_ms", "vmrss_kb").repartition("run_name")
+    out = series.select("run_name", "timestamp_ms", "vmrss_kb").hint("rebalance", "run_name")
     out.write.mode("errorifexists").partitionBy("run_name").options(**CSV_DIALECT).csv(path)
 
 
