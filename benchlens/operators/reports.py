@@ -21,6 +21,8 @@ from benchlens.functions.labels import (
     prompt_label,
 )
 from benchlens.functions.numeric import nan_to_null, round_half_even
+from benchlens.operators.quantiles import exact_median
+from benchlens.session import shuffle_partitions
 
 INTEGER_COLUMNS = [
     "t", "trial", "prompt_id", "concurrency", "n", "ttft_ms", "client_decode_ms",
@@ -105,9 +107,10 @@ def drop_unmeasured_memory(combined_rows: DataFrame) -> DataFrame:
 def baseline_throughput(labelled: DataFrame) -> DataFrame:
     """Exact median decode throughput at concurrency 1 per family and engine.
 
-    Spark's exact percentile keeps a value-count map per group, built
-    partially on each task and merged, so a large group costs its distinct
-    values rather than its rows.
+    A few families hold most rows, so the median is taken by
+    :func:`~benchlens.operators.quantiles.exact_median`, which ranks the
+    distinct values over range partitions instead of merging a family's
+    values in one task.
     """
     base = labelled.where(
         (F.col("concurrency") == 1)
@@ -115,7 +118,8 @@ def baseline_throughput(labelled: DataFrame) -> DataFrame:
         & F.col("engine").isNotNull()
         & F.col("predicted_per_second").isNotNull()
     )
-    return base.groupBy("model_clean", "engine").agg(F.median("predicted_per_second").alias("baseline_tps"))
+    partitions = shuffle_partitions(labelled.sparkSession)
+    return exact_median(base, ["model_clean", "engine"], "predicted_per_second", "baseline_tps", partitions)
 
 
 def approx_baseline_throughput(labelled: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -86,16 +86,18 @@ def attach_peak_memory(spark: SparkSession, root: str) -> DataFrame:
     return tm.attach_peak_memory(tagged, tm.peak_memory(tm.decode_memory_samples(t.memory_status)))
 
 
-def measure(t: Tables, plans: DataFrame, keep_text: bool = False) -> DataFrame:
+def measure(t: Tables, plans: DataFrame, keep_text: bool = False, folded: DataFrame | None = None) -> DataFrame:
     """The 27-column result row of every measured request, built lazily.
 
     One shuffle folds the stream by request; the fold is checkpointed once
     and feeds the metrics, the request spans that pick node readings, and the
-    per-request node lists, so the stream table is scanned once.
+    per-request node lists, so the stream table is scanned once. A caller
+    that needs the fold for other outputs passes it as ``folded``.
     Workload tags come from the run plans (one row per run) by parsing each
     request id; run peaks (one row per run) join on ``run_name``.
     """
-    folded = reliable_checkpoint(st.fold_responses(t.token_stream))
+    if folded is None:
+        folded = reliable_checkpoint(st.fold_responses(t.token_stream))
     metrics = st.request_metrics_from_fold(folded)
     tagged = wl.tag_measurements(metrics, plans)
     usage = tm.node_usage(tm.request_spans(folded), tm.decode_node_samples(t.node_readings))
@@ -124,7 +126,8 @@ def run_measure_job(spark: SparkSession, root: str, out_dir: str | None = None)
     """
     t = Tables(spark, root)
     out = out_dir or fresh_dir(spark, "measure")
-    measure(t, workload_plans(spark, root), keep_text=True).write.parquet(f"{out}/measured")
+    folded = reliable_checkpoint(st.fold_responses(t.token_stream))
+    measure(t, workload_plans(spark, root), keep_text=True, folded=folded).write.parquet(f"{out}/measured")
     staged = spark.read.parquet(f"{out}/measured")
     wr.write_results(staged, f"{out}/results")
     wr.write_summary(rp.summarize(staged), f"{out}/summary")
@@ -133,7 +136,7 @@ def run_measure_job(spark: SparkSession, root: str, out_dir: str | None = None)
     )
     wr.write_responses(responses, f"{out}/responses")
     wr.write_memory_samples(tm.decode_memory_samples(t.memory_status), f"{out}/memory")
-    excluded = st.request_metrics(t.token_stream).where(F.col("malformed_chunks") > 0)
+    excluded = folded.where(F.col("malformed_chunks") > 0)
     excluded.select("run_name", "request_id", "malformed_chunks").write.parquet(f"{out}/excluded")
     return {name: f"{out}/{name}" for name in ("measured", "results", "summary", "responses", "memory", "excluded")}
 
