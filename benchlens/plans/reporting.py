@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from benchlens.functions.labels import ENGINES, LENGTHS
 from benchlens.operators import reports as rp
 from benchlens.plans.combining import results_concurrency, results_standard
+from benchlens.session import reliable_checkpoint
 
 
 def label_models(spark: SparkSession, root: str) -> DataFrame:
@@ -32,7 +33,8 @@ def _labelled_concurrency(spark, root):
 
 
 def baseline_throughput(spark: SparkSession, root: str) -> DataFrame:
-    return rp.baseline_throughput(_labelled_concurrency(spark, root))
+    """Family baselines; the labelled rows are checkpointed because the median reads them twice."""
+    return rp.baseline_throughput(reliable_checkpoint(_labelled_concurrency(spark, root)))
 
 
 def approx_baseline_throughput(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +42,13 @@ def approx_baseline_throughput(spark: SparkSession, root: str) -> DataFrame:
 
 
 def request_slowdown(spark: SparkSession, root: str) -> DataFrame:
-    labelled = _labelled_concurrency(spark, root)
+    """Slowdown of every loaded request against its family's baseline.
+
+    The labelled results feed both the baseline median (which also samples
+    them for its range partitioning) and the loaded rows, so they are
+    checkpointed once instead of recombined from the results files three times.
+    """
+    labelled = reliable_checkpoint(_labelled_concurrency(spark, root))
     return rp.request_slowdown(labelled, rp.baseline_throughput(labelled))
 
 
