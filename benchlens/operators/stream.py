@@ -184,11 +184,14 @@ REQUEST_METRIC_COLUMNS = [
 ] + TIMING_VALUES + ["malformed_chunks"]
 
 
-def request_metrics_from_fold(folded: DataFrame) -> DataFrame:
-    """Latencies and server metrics side by side, computed row-locally from the fold."""
+def request_metrics_from_fold(folded: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Latencies and server metrics side by side, computed row-locally from the fold.
+
+    Columns named in ``keep`` are carried through after the metrics.
+    """
     return folded.select(
         "run_name", "request_id", "text", *_latency_columns(), *_count_columns(),
-        *_stop_columns(), *_timing_columns(), "malformed_chunks",
+        *_stop_columns(), *_timing_columns(), "malformed_chunks", *keep,
     )
 
 
