@@ -168,3 +168,23 @@ SELECT w.run_name, w.request_id, w.trial, w.prompt_id, w.concurrency, w.n, w.mod
 FROM m JOIN w USING (request_id) JOIN pk USING (request_id) LEFT JOIN peak ON peak.run_name = w.run_name
 WHERE m.malformed_chunks = 0
 """
+
+# Workload tags of measured requests: the tag columns of the measured rows.
+TAG_MEASUREMENTS_SQL = r"""
+SELECT request_id, run_name, trial, prompt_id, concurrency, n, model, engine, prompt_length
+FROM (""" + MEASURE_RUNS_SQL + r""")
+"""
+
+# Run peak memory on each measured request row.
+ATTACH_PEAK_MEMORY_SQL = r"""
+SELECT request_id, run_name, n, peak_memory_mb FROM (""" + MEASURE_RUNS_SQL + r""")
+"""
+
+# Per-run results files read back: the measured rows without the request id.
+WRITE_RESULTS_SQL = r"""
+SELECT run_name, trial, prompt_id, concurrency, n, model, engine, prompt_length, ttft_ms, client_decode_ms,
+  tokens_predicted, tokens_evaluated, tokens_cached, stop_type, truncated, prompt_ms, prompt_per_token_ms,
+  prompt_per_second, predicted_ms, predicted_per_token_ms, predicted_per_second, wall_ms, nodes_cpu_pct,
+  nodes_net_rx_kb, nodes_net_tx_kb, peak_memory_mb
+FROM (""" + MEASURE_RUNS_SQL + r""")
+"""

@@ -19,6 +19,8 @@ CASES = [
     (measurement.decode_memory_samples, sql.MEMORY_SAMPLES_SQL, ["run_name", "timestamp_ms", "vmrss_kb"]),
     (measurement.peak_memory, sql.PEAK_MEMORY_SQL, ["run_name"]),
     (measurement.measured_rows, sql.MEASURE_RUNS_SQL, ["request_id"]),
+    (measurement.tag_measurements, sql.TAG_MEASUREMENTS_SQL, ["request_id"]),
+    (measurement.attach_peak_memory, sql.ATTACH_PEAK_MEMORY_SQL, ["request_id"]),
     (workload.sweep_grid, wsql.SWEEP_GRID_SQL, ["sweep_id", "run_name"]),
     (workload.number_prompts, wsql.NUMBER_PROMPTS_SQL, ["catalog", "prompt_length", "prompt_id"]),
     (workload.load_prompts, wsql.LOAD_PROMPTS_SQL, ["catalog", "category", "position"]),
