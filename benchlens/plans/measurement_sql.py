@@ -188,3 +188,15 @@ SELECT run_name, trial, prompt_id, concurrency, n, model, engine, prompt_length,
   nodes_net_rx_kb, nodes_net_tx_kb, peak_memory_mb
 FROM (""" + MEASURE_RUNS_SQL + r""")
 """
+
+# Client-side latencies of every recorded request.
+REQUEST_LATENCY_SQL = r"""
+SELECT request_id, ttft_ms, client_decode_ms, wall_ms FROM (""" + REQUEST_METRICS_SQL + r""")
+"""
+
+# Server token counts and timings of every recorded request.
+SERVER_METRICS_SQL = r"""
+SELECT request_id, tokens_predicted, tokens_evaluated, tokens_cached, stop_type, truncated, prompt_ms,
+  prompt_per_token_ms, prompt_per_second, predicted_ms, predicted_per_token_ms, predicted_per_second
+FROM (""" + REQUEST_METRICS_SQL + r""")
+"""

@@ -14,6 +14,9 @@ TABLES = ["prompt_sets", "sweep_specs", "token_stream", "node_readings", "memory
 
 CASES = [
     (measurement.request_metrics, sql.REQUEST_METRICS_SQL, ["request_id"]),
+    (measurement.decode_stream_lines, sql.CHUNKS_SQL, ["request_id", "seq"]),
+    (measurement.request_latency, sql.REQUEST_LATENCY_SQL, ["request_id"]),
+    (measurement.server_metrics, sql.SERVER_METRICS_SQL, ["request_id"]),
     (measurement.decode_node_samples, sql.NODE_SAMPLES_SQL, ["run_name", "node", "ts", "cpu", "rx", "tx"]),
     (measurement.node_usage, sql.NODE_USAGE_SQL, ["request_id", "node"]),
     (measurement.decode_memory_samples, sql.MEMORY_SAMPLES_SQL, ["run_name", "timestamp_ms", "vmrss_kb"]),
