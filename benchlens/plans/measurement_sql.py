@@ -200,3 +200,24 @@ SELECT request_id, tokens_predicted, tokens_evaluated, tokens_cached, stop_type,
   prompt_per_token_ms, prompt_per_second, predicted_ms, predicted_per_token_ms, predicted_per_second
 FROM (""" + REQUEST_METRICS_SQL + r""")
 """
+
+# Requests with unparsable data lines, foreign lines or no end marker, with
+# counts per kind of fault; comment and empty lines are not faults.
+MALFORMED_REQUESTS_SQL = r"""
+WITH c AS (""" + CHUNKS_SQL + r"""),
+l AS (SELECT DISTINCT request_id, seq, kind, line FROM token_stream),
+fl AS (
+  SELECT request_id,
+    count(*) FILTER (WHERE kind = 'line' AND NOT coalesce(starts_with(line, 'data:'), false)
+      AND coalesce(NOT starts_with(line, ':') AND line <> '', false)) AS foreign_lines
+  FROM l GROUP BY request_id
+),
+f AS (
+  SELECT request_id, min(run_name) AS run_name, count(*) FILTER (WHERE malformed) AS malformed_chunks,
+    count(*) FILTER (WHERE kind = 'end') = 0 AS no_end, count(*) FILTER (WHERE has_timings) = 0 AS no_timings
+  FROM c GROUP BY request_id
+)
+SELECT f.run_name, f.request_id, f.malformed_chunks, fl.foreign_lines, f.no_end, f.no_timings
+FROM f JOIN fl USING (request_id)
+WHERE f.malformed_chunks > 0 OR fl.foreign_lines > 0 OR f.no_end
+"""
