@@ -221,3 +221,14 @@ SELECT f.run_name, f.request_id, f.malformed_chunks, fl.foreign_lines, f.no_end,
 FROM f JOIN fl USING (request_id)
 WHERE f.malformed_chunks > 0 OR fl.foreign_lines > 0 OR f.no_end
 """
+
+# Per-request fold: marker and first-token times, ordered text, stop reason,
+# malformed count and the last chunk timings (NULL when no chunk has them).
+FOLD_RESPONSES_SQL = REQUEST_METRICS_SQL.split("\nSELECT run_name, request_id, text,", 1)[0] + r"""
+SELECT run_name, request_id, start_ts, first_token_ts, end_ts, text, stop_type, malformed_chunks,
+  tm.predicted_n AS predicted_n, tm.prompt_n AS prompt_n, tm.cache_n AS cache_n, tm.prompt_ms AS prompt_ms,
+  tm.prompt_per_token_ms AS prompt_per_token_ms, tm.prompt_per_second AS prompt_per_second,
+  tm.predicted_ms AS predicted_ms, tm.predicted_per_token_ms AS predicted_per_token_ms,
+  tm.predicted_per_second AS predicted_per_second
+FROM f
+"""

@@ -18,6 +18,7 @@ CASES = [
     (measurement.request_latency, sql.REQUEST_LATENCY_SQL, ["request_id"]),
     (measurement.server_metrics, sql.SERVER_METRICS_SQL, ["request_id"]),
     (measurement.malformed_requests, sql.MALFORMED_REQUESTS_SQL, ["request_id"]),
+    (measurement.fold_responses, sql.FOLD_RESPONSES_SQL, ["request_id"]),
     (measurement.decode_node_samples, sql.NODE_SAMPLES_SQL, ["run_name", "node", "ts", "cpu", "rx", "tx"]),
     (measurement.node_usage, sql.NODE_USAGE_SQL, ["request_id", "node"]),
     (measurement.decode_memory_samples, sql.MEMORY_SAMPLES_SQL, ["run_name", "timestamp_ms", "vmrss_kb"]),
