@@ -232,3 +232,12 @@ SELECT run_name, request_id, start_ts, first_token_ts, end_ts, text, stop_type,
   tm.predicted_per_second AS predicted_per_second
 FROM f
 """
+
+# Per request with node usage: comma-joined figures in node order, one decimal each.
+PACK_NODE_USAGE_SQL = r"""
+SELECT request_id,
+  string_agg(printf('%.1f', cpu_pct + 0.0), ',' ORDER BY node_idx, node) AS nodes_cpu_pct,
+  string_agg(printf('%.1f', rx_kb + 0.0), ',' ORDER BY node_idx, node) AS nodes_net_rx_kb,
+  string_agg(printf('%.1f', tx_kb + 0.0), ',' ORDER BY node_idx, node) AS nodes_net_tx_kb
+FROM (""" + NODE_USAGE_SQL + r""") GROUP BY request_id
+"""
