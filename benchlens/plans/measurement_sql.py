@@ -241,3 +241,18 @@ SELECT request_id,
   string_agg(printf('%.1f', tx_kb + 0.0), ',' ORDER BY node_idx, node) AS nodes_net_tx_kb
 FROM (""" + NODE_USAGE_SQL + r""") GROUP BY request_id
 """
+
+# Each node reading inside a request's span, marked start, loop or end per node.
+SAMPLES_IN_REQUEST_SQL = r"""
+WITH s AS (""" + NODE_SAMPLES_SQL + r"""),
+r AS (""" + REQUEST_METRICS_SQL.replace("SELECT run_name, request_id, text,", "SELECT run_name, request_id, start_ts, end_ts, text,", 1) + r"""),
+j AS (
+  SELECT r.request_id, s.node, s.node_idx, s.ts, s.cpu, s.rx, s.tx,
+    row_number() OVER (PARTITION BY r.request_id, s.node ORDER BY s.ts, s.cpu, s.rx, s.tx) AS i,
+    count(*) OVER (PARTITION BY r.request_id, s.node) AS n
+  FROM r JOIN s ON s.run_name = r.run_name AND s.ts BETWEEN r.start_ts AND r.end_ts
+)
+SELECT request_id, node, node_idx, ts, CASE WHEN i = 1 THEN 'start' WHEN i = n THEN 'end' ELSE 'loop' END AS phase,
+  cpu, rx, tx
+FROM j
+"""

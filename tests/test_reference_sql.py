@@ -22,6 +22,7 @@ CASES = [
     (measurement.decode_node_samples, sql.NODE_SAMPLES_SQL, ["run_name", "node", "ts", "cpu", "rx", "tx"]),
     (measurement.node_usage, sql.NODE_USAGE_SQL, ["request_id", "node"]),
     (measurement.pack_node_usage, sql.PACK_NODE_USAGE_SQL, ["request_id"]),
+    (measurement.samples_in_request, sql.SAMPLES_IN_REQUEST_SQL, ["request_id", "node", "ts", "phase", "cpu"]),
     (measurement.decode_memory_samples, sql.MEMORY_SAMPLES_SQL, ["run_name", "timestamp_ms", "vmrss_kb"]),
     (measurement.peak_memory, sql.PEAK_MEMORY_SQL, ["run_name"]),
     (measurement.measured_rows, sql.MEASURE_RUNS_SQL, ["request_id"]),
