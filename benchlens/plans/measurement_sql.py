@@ -256,3 +256,8 @@ SELECT request_id, node, node_idx, ts, CASE WHEN i = 1 THEN 'start' WHEN i = n T
   cpu, rx, tx
 FROM j
 """
+
+# Memory series kept when both figures are finite numbers, resident memory as double.
+READ_MEMORY_SAMPLES_SQL = r"""
+SELECT run_name, timestamp_ms, CAST(vmrss_kb AS DOUBLE) AS vmrss_kb FROM (""" + MEMORY_SAMPLES_SQL + r""")
+"""

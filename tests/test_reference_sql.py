@@ -25,6 +25,7 @@ CASES = [
     (measurement.samples_in_request, sql.SAMPLES_IN_REQUEST_SQL, ["request_id", "node", "ts", "phase", "cpu"]),
     (measurement.decode_memory_samples, sql.MEMORY_SAMPLES_SQL, ["run_name", "timestamp_ms", "vmrss_kb"]),
     (measurement.peak_memory, sql.PEAK_MEMORY_SQL, ["run_name"]),
+    (measurement.read_memory_samples, sql.READ_MEMORY_SAMPLES_SQL, ["run_name", "timestamp_ms", "vmrss_kb"]),
     (measurement.measured_rows, sql.MEASURE_RUNS_SQL, ["request_id"]),
     (measurement.tag_measurements, sql.TAG_MEASUREMENTS_SQL, ["request_id"]),
     (measurement.attach_peak_memory, sql.ATTACH_PEAK_MEMORY_SQL, ["request_id"]),
