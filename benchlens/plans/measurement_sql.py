@@ -261,3 +261,23 @@ FROM j
 READ_MEMORY_SAMPLES_SQL = r"""
 SELECT run_name, timestamp_ms, CAST(vmrss_kb AS DOUBLE) AS vmrss_kb FROM (""" + MEMORY_SAMPLES_SQL + r""")
 """
+
+# The twelve summarised request metrics, in output order.
+_SUMMARY_METRICS = (
+    "ttft_ms", "client_decode_ms", "tokens_predicted", "tokens_evaluated", "tokens_cached", "prompt_ms",
+    "prompt_per_token_ms", "prompt_per_second", "predicted_ms", "predicted_per_token_ms", "predicted_per_second",
+    "wall_ms",
+)
+
+# Per run, prompt and concurrency: half-even 2-decimal mean and sample deviation
+# (0.0 for one value) of each metric, with the run's metadata.
+SUMMARIZE_SQL = (
+    "SELECT run_name, min(model) AS model, min(engine) AS engine, min(prompt_length) AS prompt_length, concurrency,\n"
+    "  min(peak_memory_mb) AS peak_memory_mb, prompt_id,\n  "
+    + ",\n  ".join(f"round_even(avg({m}), 2) AS {m}_mean" for m in _SUMMARY_METRICS)
+    + ",\n  "
+    + ",\n  ".join(
+        f"round_even(CASE WHEN count({m}) = 1 THEN 0.0 ELSE stddev_samp({m}) END, 2) AS {m}_std" for m in _SUMMARY_METRICS
+    )
+    + "\nFROM (" + MEASURE_RUNS_SQL + ")\nGROUP BY run_name, prompt_id, concurrency\n"
+)

@@ -28,6 +28,7 @@ CASES = [
     (measurement.read_memory_samples, sql.READ_MEMORY_SAMPLES_SQL, ["run_name", "timestamp_ms", "vmrss_kb"]),
     (measurement.measured_rows, sql.MEASURE_RUNS_SQL, ["request_id"]),
     (measurement.tag_measurements, sql.TAG_MEASUREMENTS_SQL, ["request_id"]),
+    (measurement.summarize, sql.SUMMARIZE_SQL, ["run_name", "prompt_id", "concurrency"]),
     (measurement.attach_peak_memory, sql.ATTACH_PEAK_MEMORY_SQL, ["request_id"]),
     (workload.sweep_grid, wsql.SWEEP_GRID_SQL, ["sweep_id", "run_name"]),
     (workload.number_prompts, wsql.NUMBER_PROMPTS_SQL, ["catalog", "prompt_length", "prompt_id"]),
