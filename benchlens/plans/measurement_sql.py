@@ -281,3 +281,18 @@ SUMMARIZE_SQL = (
     )
     + "\nFROM (" + MEASURE_RUNS_SQL + ")\nGROUP BY run_name, prompt_id, concurrency\n"
 )
+
+# Requests closed by completeness (every seq from 0 to the end marker's seq,
+# nothing beyond it) with their metrics and whether both markers arrived.
+STREAM_REQUEST_METRICS_SQL = r"""
+WITH m AS (""" + REQUEST_METRICS_SQL.replace("SELECT run_name, request_id, text,", "SELECT run_name, request_id, start_ts, end_ts, text,", 1) + r"""),
+d AS (SELECT DISTINCT request_id, seq, kind FROM token_stream),
+closed AS (
+  SELECT request_id FROM d GROUP BY request_id
+  HAVING min(seq) = 0 AND count(*) = max(seq) + 1 AND max(seq) FILTER (WHERE kind = 'end') = max(seq)
+)
+SELECT run_name, request_id, text, ttft_ms, client_decode_ms, wall_ms, tokens_predicted, tokens_evaluated, tokens_cached,
+  stop_type, truncated, prompt_ms, prompt_per_token_ms, prompt_per_second, predicted_ms, predicted_per_token_ms,
+  predicted_per_second, malformed_chunks, start_ts IS NOT NULL AND end_ts IS NOT NULL AS complete
+FROM m JOIN closed USING (request_id)
+"""
