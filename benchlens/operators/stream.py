@@ -224,3 +224,24 @@ def malformed_requests(stream: DataFrame) -> DataFrame:
     return per_request.where(
         (F.col("malformed_chunks") > 0) | (F.col("foreign_lines") > 0) | F.col("no_end")
     ).select("run_name", "request_id", "malformed_chunks", "foreign_lines", "no_end", "no_timings")
+
+
+def throughput_timeline(folded: DataFrame) -> DataFrame:
+    """Per run and minute of completion: requests finished and tokens generated.
+
+    Shows throughput drift over long soak runs. Takes the fold; requests
+    without an end marker have not finished, and warm-up calls
+    (``run/warmup-K/...``) are left out because their output is discarded.
+    Tokens are the server's final ``predicted_n`` (0 when absent). One row per
+    (run, minute) with at least one finished request; partial aggregation
+    keeps the shuffle to one row per task, run and minute.
+    """
+    second_part = F.get(F.split(F.col("request_id"), "/", -1), 1)
+    finished = folded.where(
+        F.col("end_ts").isNotNull() & ~F.coalesce(second_part.startswith("warmup-"), F.lit(False))
+    )
+    per_minute = finished.groupBy("run_name", F.date_trunc("minute", F.col("end_ts")).alias("minute")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum(F.coalesce(F.col("predicted_n"), F.lit(0).cast("long"))).alias("tokens"),
+    )
+    return per_minute.select("run_name", "minute", "requests", "tokens", (F.col("tokens") / 60.0).alias("tokens_per_second"))

@@ -37,6 +37,11 @@ def request_metrics(spark: SparkSession, root: str) -> DataFrame:
     return st.request_metrics(Tables(spark, root).token_stream)
 
 
+def request_throughput_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Requests finished and tokens generated per run and minute."""
+    return st.throughput_timeline(st.fold_responses(Tables(spark, root).token_stream))
+
+
 def malformed_requests(spark: SparkSession, root: str) -> DataFrame:
     return st.malformed_requests(Tables(spark, root).token_stream)
 

@@ -296,3 +296,12 @@ SELECT run_name, request_id, text, ttft_ms, client_decode_ms, wall_ms, tokens_pr
   predicted_per_second, malformed_chunks, start_ts IS NOT NULL AND end_ts IS NOT NULL AS complete
 FROM m JOIN closed USING (request_id)
 """
+
+# Finished, non-warm-up requests and their generated tokens per run and minute of completion.
+REQUEST_THROUGHPUT_TIMELINE_SQL = r"""
+SELECT run_name, date_trunc('minute', end_ts) AS minute, count(*) AS requests,
+  sum(coalesce(predicted_n, 0)) AS tokens, sum(coalesce(predicted_n, 0)) / 60.0 AS tokens_per_second
+FROM (""" + FOLD_RESPONSES_SQL + r""")
+WHERE end_ts IS NOT NULL AND NOT coalesce(starts_with(split_part(request_id, '/', 2), 'warmup-'), false)
+GROUP BY run_name, date_trunc('minute', end_ts)
+"""

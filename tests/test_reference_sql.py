@@ -19,6 +19,7 @@ CASES = [
     (measurement.server_metrics, sql.SERVER_METRICS_SQL, ["request_id"]),
     (measurement.malformed_requests, sql.MALFORMED_REQUESTS_SQL, ["request_id"]),
     (measurement.fold_responses, sql.FOLD_RESPONSES_SQL, ["request_id"]),
+    (measurement.request_throughput_timeline, sql.REQUEST_THROUGHPUT_TIMELINE_SQL, ["run_name", "minute"]),
     (measurement.decode_node_samples, sql.NODE_SAMPLES_SQL, ["run_name", "node", "ts", "cpu", "rx", "tx"]),
     (measurement.node_usage, sql.NODE_USAGE_SQL, ["request_id", "node"]),
     (measurement.pack_node_usage, sql.PACK_NODE_USAGE_SQL, ["request_id"]),

@@ -78,3 +78,23 @@ def test_latency_law_on_recorded_streams(spark, sf001):
 def test_decode_one_row_per_distinct_row(spark, sf001):
     stream = spark.read.parquet(f"{sf001}/token_stream.parquet")
     assert st.decode_stream_lines(stream).count() == stream.distinct().count()
+
+
+def test_throughput_timeline_against_plain_python(spark):
+    # Made-up requests: two finishing in the same minute, one a minute later,
+    # a warm-up, one without an end marker and a redelivered copy.
+    rows = []
+    for rid, end_ms in (("r/1/1/1", 400.2), ("r/1/2/1", 30_000), ("r/1/3/1", 75_000), ("r/warmup-1/0/1", 500)):
+        rows += [(r[0], rid, r[2], r[3] if r[4] != "end" else at(end_ms), r[4], r[5]) for r in request_rows(rid)]
+    rows += [r for r in request_rows("r/2/1/1") if r[4] != "end"]
+    rows.append(rows[3])
+    got = {
+        (r["minute"].replace(tzinfo=None), r["requests"], r["tokens"])
+        for r in st.throughput_timeline(st.fold_responses(spark.createDataFrame(rows, SCHEMA))).collect()
+    }
+    expected = {}
+    for rid, end_ms in (("r/1/1/1", 400.2), ("r/1/2/1", 30_000), ("r/1/3/1", 75_000)):
+        minute = at(end_ms).replace(second=0, microsecond=0, tzinfo=None)
+        n, tokens = expected.get(minute, (0, 0))
+        expected[minute] = (n + 1, tokens + 3)
+    assert got == {(m, n, t) for m, (n, t) in expected.items()}
