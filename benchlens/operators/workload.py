@@ -181,7 +181,7 @@ def run_plans(runs: DataFrame, numbered: DataFrame) -> DataFrame:
     return keyed.join(counts, ["catalog", "prompt_key"]).groupBy(*RUN_COLUMNS).agg(F.max("prompts").cast("int").alias("prompts"))
 
 
-def planned_count(plans: DataFrame):
+def planned_count():
     """Requests planned for a run of :func:`run_plans`."""
     return F.col("trials").cast("long") * F.col("prompts") * F.col("concurrency")
 
