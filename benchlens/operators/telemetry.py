@@ -9,7 +9,7 @@ many requests never pairs every request with every reading.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from benchlens.functions.numeric import fixed1, floor_div, round_half_even, strip_ws
@@ -229,3 +229,64 @@ def attach_peak_memory(tagged: DataFrame, peaks: DataFrame) -> DataFrame:
         .otherwise(F.coalesce(F.col("peak_memory_mb"), F.lit(0.0)))
         .alias("peak_memory_mb"),
     )
+
+
+# Readings are chained to their predecessor within hour buckets; one summary
+# row per (run, node, hour) carries the chain across buckets.
+CHAIN_BUCKET_SECONDS = 3600
+
+
+def node_usage_by_phase(spans: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per run, node and phase: readings, mean CPU and kilobytes received and sent.
+
+    A reading is ``in_flight`` when its time lies inside a closed request span
+    of its run (the ``(run_name, minute bucket)`` equi-join plus a range
+    filter used by :func:`grouped_request_samples`), else ``idle``. Traffic is
+    the increase of the cumulative counters since the node's previous reading,
+    credited to the phase of the later reading; a node's first reading adds
+    none. Predecessors are found within hour buckets, and across buckets from
+    one summary row per (run, node, hour), so no task holds a whole run.
+    Kilobytes and CPU are rounded half-even to one decimal.
+    """
+    spans_b = spans.select(
+        "run_name", "start_ts", "end_ts",
+        F.explode(F.sequence(_bucket(F.col("start_ts")), _bucket(F.col("end_ts")))).alias("bucket"),
+    )
+    samples_b = samples.withColumn("bucket", _bucket(F.col("ts")))
+    s, p = samples_b.alias("s"), spans_b.alias("p")
+    busy = s.join(
+        p,
+        (F.col("s.run_name") == F.col("p.run_name")) & (F.col("s.bucket") == F.col("p.bucket"))
+        & F.col("s.ts").between(F.col("p.start_ts"), F.col("p.end_ts")),
+        "left_semi",
+    ).select("run_name", "node", "ts").distinct().withColumn("busy", F.lit(True))
+    hour = floor_div(F.unix_micros(F.col("ts")), CHAIN_BUCKET_SECONDS * 1_000_000)
+    flagged = samples.join(busy, ["run_name", "node", "ts"], "left").select(
+        "run_name", "node", "node_idx", "ts", "cpu", "rx", "tx", hour.alias("hour"),
+        F.when(F.col("busy"), F.lit("in_flight")).otherwise(F.lit("idle")).alias("phase"),
+    )
+    within = Window.partitionBy("run_name", "node", "hour").orderBy("ts", "rx", "tx")
+    last = flagged.groupBy("run_name", "node", "hour").agg(
+        F.max_by(F.struct("rx", "tx"), F.struct("ts", "rx", "tx")).alias("last")
+    )
+    across = Window.partitionBy("run_name", "node").orderBy("hour")
+    carried = last.select("run_name", "node", "hour", F.lag("last").over(across).alias("carry"))
+    chained = flagged.select(
+        "*", F.lag("rx").over(within).alias("prev_rx"), F.lag("tx").over(within).alias("prev_tx")
+    ).join(carried, ["run_name", "node", "hour"], "left")
+    prev_rx = F.coalesce(F.col("prev_rx"), F.col("carry.rx"))
+    prev_tx = F.coalesce(F.col("prev_tx"), F.col("carry.tx"))
+    per_phase = chained.groupBy("run_name", "node", "phase").agg(
+        F.min("node_idx").alias("node_idx"),
+        F.count(F.lit(1)).alias("readings"),
+        F.avg("cpu").alias("cpu"),
+        F.sum(F.col("rx") - prev_rx).alias("rx"),
+        F.sum(F.col("tx") - prev_tx).alias("tx"),
+    )
+    zero = F.lit(0.0)
+    return per_phase.select(
+        "run_name", "node", "node_idx", "phase", "readings",
+        round_half_even(F.col("cpu"), 1).alias("cpu_pct"),
+        F.coalesce(round_half_even(F.col("rx").cast("double") / 1024, 1), zero).alias("rx_kb"),
+        F.coalesce(round_half_even(F.col("tx").cast("double") / 1024, 1), zero).alias("tx_kb"),
+    )

@@ -64,6 +64,11 @@ def node_usage(spark: SparkSession, root: str) -> DataFrame:
     return tm.node_usage(*_spans_and_samples(spark, root))
 
 
+def node_usage_by_phase(spark: SparkSession, root: str) -> DataFrame:
+    """Node CPU and traffic while requests are in flight versus idle, per run and node."""
+    return tm.node_usage_by_phase(*_spans_and_samples(spark, root))
+
+
 def pack_node_usage(spark: SparkSession, root: str) -> DataFrame:
     return tm.pack_node_usage(tm.node_usage(*_spans_and_samples(spark, root)))
 
