@@ -27,9 +27,14 @@ WIDTH, EPOCHS, RATE = 8, 12, 0.5
 
 
 def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and table row of every word and subword; subwords may hold the blank before or after a word."""
+    """Text number and table row of every word and subword; subwords may hold the blank before or after a word.
+
+    A pair of equal words is a word n-gram whose row is the same for all words, so that mere repetition is learned.
+    """
     words = find_words(data, offsets)
-    texts, rows = [np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))], [words.hashes]
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
+    again = text[1:][(words.hashes[1:] == words.hashes[:-1]) & (text[1:] == text[:-1])]
+    texts, rows = [text, again], [words.hashes, np.zeros(len(again), dtype=np.uint64)]
     n = len(data)
     if n:
         owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
