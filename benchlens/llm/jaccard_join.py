@@ -5,20 +5,24 @@ reaches the threshold differ in at most ``k`` elements, so among the first
 ``k + q`` ranges that a set fills, at least ``q`` hold the same elements in
 both. Each set therefore emits one signature for every choice of ``q`` of these
 ranges, and sufficiently similar sets of one size band share a signature.
-Sets that share one are then compared exactly, in blocks.
+
+Sets that share a signature are compared by small parity sketches first: the
+sketches of two sets never differ in more bits than the sets do in elements. What
+stays connected that way forms families, and only within a family are the texts
+themselves compared, exactly and in blocks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from benchlens.llm.arrow_text import find_words, mix, text_slices
@@ -26,8 +30,9 @@ from benchlens.llm.components import connected_components
 from benchlens.session import reliable_checkpoint
 from benchlens.sources.tables import read_table
 
-#: Sets compared with each other in one go.
-BLOCK_SETS = 256
+#: Sets compared with each other in one go, by sketch and exactly.
+BLOCK_SKETCHES, BLOCK_SETS = 2048, 256
+SKETCH_BITS = 1024
 #: Chance that a set fills too few ranges, so that a link of it could be lost.
 TOO_FEW = math.log(1e-15)
 WEIGHTS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
@@ -142,27 +147,42 @@ def set_key(items: np.ndarray) -> int:
     return int((mix(items ^ np.uint64(0x5BF03635)).sum(dtype=np.uint64) + np.uint64(len(items))).astype(np.int64))
 
 
-def profile(docs: DataFrame, similarity: Similarity, with_signatures: bool) -> DataFrame:
-    """Per document: set size and set name (null without words), or one row per distinct signature and set."""
+def sketch(items: np.ndarray) -> bytes:
+    """For each of ``SKETCH_BITS`` bins, whether it holds an odd number of elements."""
+    odd = np.bincount((items & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
+def profile(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per document: size, name and sketch of its set; name and sketch are null without words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_slices(batch.column(1)):
                 sets = shingle_sets(data, offsets, similarity.words)
-                keys = [set_key(s) if len(s) else None for s in sets]
-                if with_signatures:
-                    distinct = {k: s for k, s in zip(keys, sets) if k is not None}
-                    own = [signatures(s, similarity) for s in distinct.values()]
-                    names = np.repeat(np.array([*distinct], dtype=np.int64), [len(x) for x in own])
-                    marks = np.concatenate([*own, np.zeros(0, dtype=np.uint64)]).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(marks), pa.array(names)], ["signature", "set_key"])
-                else:
-                    ids = batch.column(0).slice(row, len(sets))
-                    sizes = pa.array([len(s) for s in sets], pa.int64())
-                    yield pa.RecordBatch.from_arrays([ids, sizes, pa.array(keys, pa.int64())], ["doc_id", "n_shingles", "set_key"])
-
-    schema = "signature long, set_key long" if with_signatures else "doc_id long, n_shingles long, set_key long"
-    return docs.mapInArrow(run, schema)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(row, len(sets)),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
+                    pa.array([sketch(s) if len(s) else None for s in sets], pa.binary()),
+                ], ["doc_id", "n_shingles", "set_key", "sketch"])
+
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_key long, sketch binary")
+
+
+def signature_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(signature, set_key)`` of every document's set; equal sets of one batch appear once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_slices(batch.column(1)):
+                distinct = {set_key(s): s for s in shingle_sets(data, offsets, similarity.words) if len(s)}
+                own = [signatures(s, similarity) for s in distinct.values()]
+                names = np.repeat(np.array([*distinct], dtype=np.int64), [len(x) for x in own])
+                marks = np.concatenate([*own, np.zeros(0, dtype=np.uint64)]).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(marks), pa.array(names)], ["signature", "set_key"])
+
+    return docs.mapInArrow(run, "signature long, set_key long")
 
 
 def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -202,19 +222,47 @@ def link_block(keys: list[int], sets: list[np.ndarray], similarity: Similarity)
     return edges
 
 
-def linked_sets(cells: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges between set names, from rows ``(cell, set_key, text)`` whose texts share a signature."""
+def link_sketches(keys: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, similarity: Similarity) -> list[tuple[int, int]]:
+    """Edges that connect all sets of a block whose sizes and sketches do not rule out a link."""
+    group = np.arange(len(keys))
+    edges = []
+    for i in range(len(keys) - 1):
+        if (group == group[i]).all():
+            break
+        bits = np.bitwise_count(sketches ^ sketches[i]).sum(axis=1, dtype=np.int64)
+        near = bits * (similarity.of + similarity.least) <= (similarity.of - similarity.least) * (sizes + sizes[i])
+        near &= similarity.of * np.minimum(sizes, sizes[i]) >= similarity.least * np.maximum(sizes, sizes[i])
+        for other in set(group[near].tolist()) - {int(group[i])}:
+            edges.append((int(keys[i]), int(keys[np.flatnonzero(near & (group == other))[0]])))
+            group[group == other] = group[i]
+    return edges
+
+
+def edges_by_cell(cells: DataFrame, link: Callable[[pa.Table], list[tuple[int, int]]]) -> DataFrame:
+    """Edges ``(a, b)`` that ``link`` finds among the rows of each ``cell``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[tuple[int, int]] = []
         for table in runs(batches, "cell"):
-            sets = []
-            for _, data, offsets in text_slices(table.column("text").combine_chunks()):
-                sets += shingle_sets(data, offsets, similarity.words)
-            edges = link_block(table.column("set_key").to_pylist(), sets, similarity)
-            if edges:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*edges)], ["a", "b"])
+            found += link(table)
+            if len(found) > 10_000:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
+                found = []
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
 
-    return cells.select("cell", "set_key", "text").repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long")
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long")
+
+
+def blocks_that_meet(groups: DataFrame, members: Column, most: int) -> DataFrame:
+    """``(cell, set_key)`` from ``(group, set_key)``: groups of over ``most`` sets are cut into blocks that meet in pairs."""
+    blocks = F.ceil(members / most).cast("int")
+    own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
+    return (
+        groups.withColumn("blocks", blocks).withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "set_key")
+    )
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -226,31 +274,38 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), doc_
     to be distinct and not null; other columns are ignored.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    members = reliable_checkpoint(profile(docs, similarity, with_signatures=False))
-    classes = members.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+    members = reliable_checkpoint(profile(docs, similarity))
+    classes = members.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size"), F.min("sketch").alias("sketch"))
 
     same = Window.partitionBy("signature")
-    rows = profile(docs, similarity, with_signatures=True)
     shared = (
-        rows.withColumns({"low": F.min("set_key").over(same), "high": F.max("set_key").over(same)})
+        signature_rows(docs, similarity).withColumns({"low": F.min("set_key").over(same), "high": F.max("set_key").over(same)})
         .where("low < high").select("signature", "set_key").dropDuplicates()
     )
     # Signatures shared by the same sets lead to the same comparisons: one is enough.
-    groups = shared.select(
-        F.xxhash64(F.bit_xor(F.xxhash64("set_key")).over(same), F.count(F.lit(1)).over(same)).alias("group"),
-        F.ceil(F.count(F.lit(1)).over(same) / BLOCK_SETS).cast("int").alias("blocks"),
-        "set_key",
-    ).dropDuplicates()
-    # Blocks of a large group meet each other in cells of two blocks.
-    own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
-    cells = reliable_checkpoint(
-        groups.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "set_key")
-    )
-    wanted = cells.select("set_key").distinct().join(classes, "set_key")
-    texts = docs.join(wanted, "doc_id").select("set_key", "text")
-    components = connected_components(linked_sets(cells.join(texts, "set_key"), similarity), "a", "b")
-
+    count = F.count(F.lit(1)).over(same)
+    groups = shared.select(F.xxhash64(F.bit_xor(F.xxhash64("set_key")).over(same), count).alias("group"), count.alias("members"), "set_key").dropDuplicates()
+    cells = reliable_checkpoint(blocks_that_meet(groups, F.col("members"), BLOCK_SKETCHES))
+
+    def by_sketch(table: pa.Table) -> list[tuple[int, int]]:
+        bits = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint64).reshape(len(table), -1)
+        return link_sketches(table.column("set_key").to_numpy(), table.column("size").to_numpy(), bits, similarity)
+
+    def by_text(table: pa.Table) -> list[tuple[int, int]]:
+        sets = []
+        for _, data, offsets in text_slices(table.column("text").combine_chunks()):
+            sets += shingle_sets(data, offsets, similarity.words)
+        return link_block(table.column("set_key").to_pylist(), sets, similarity)
+
+    sketched = cells.join(classes.select("set_key", "size", "sketch"), "set_key")
+    families = connected_components(edges_by_cell(sketched, by_sketch), "a", "b").select(F.col("component").alias("group"), F.col("node").alias("set_key"))
+    sizes = families.groupBy("group").agg(F.count(F.lit(1)).alias("members"))
+    wanted = families.join(sizes, "group").join(classes.select("set_key", "doc_id"), "set_key")
+    texts = docs.join(wanted.select("doc_id", "set_key"), "doc_id").select("set_key", "text")
+    met = blocks_that_meet(wanted.select("group", "set_key", "members"), F.col("members"), BLOCK_SETS)
+    components = connected_components(edges_by_cell(met.join(texts, "set_key"), by_text), "a", "b")
+
+    classes = classes.select("set_key", "doc_id")
     firsts = components.withColumnRenamed("node", "set_key").join(classes, "set_key")
     lowest = firsts.groupBy("component").agg(F.min("doc_id").alias("lowest"))
     joined = firsts.join(lowest, "component").select("set_key", "lowest")
