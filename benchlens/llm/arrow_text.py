@@ -12,7 +12,6 @@ probability of about 2^-62.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes handled at once; one longer text is still handled whole.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 SEPARATOR = np.zeros(256, dtype=bool)
 SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 LOWER_A_Z = np.arange(256, dtype=np.uint8)
@@ -113,7 +112,7 @@ class WordCoder:
     independently: ids of a text are those of its words in order.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], remembered: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], remembered: int = 250_000):
         self.encode, self.remembered, self.known = encode, remembered, {}
 
     def ids(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,13 +139,3 @@ class WordCoder:
 def list_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """An Arrow list column from flat values and offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))
-
-
-def append_lists(batch: pa.RecordBatch, name: str, parts: list[pa.Array], kind: pa.DataType) -> pa.RecordBatch:
-    """``batch`` with one more list column made of ``parts`` in row order."""
-    column = pa.concat_arrays(parts) if parts else pa.array([], type=kind)
-    return pa.RecordBatch.from_arrays([*batch.columns, column.cast(kind)], [*batch.schema.names, name])
-
-
-def flatten(lists: list[list[int]]) -> list[int]:
-    return list(chain.from_iterable(lists))

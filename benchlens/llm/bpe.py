@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from benchlens.llm.arrow_text import WordCoder, append_lists, list_column, text_slices
+from benchlens.llm.arrow_text import WordCoder, list_column, text_slices
 from benchlens.sources.tables import read_table
 
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -88,7 +88,7 @@ class BytePairModel:
                 for y, b_until in self.edge(b, 0)
                 if (rank := self.merges.get((x, y))) is not None
             )
-            if len(self.fits) > 1_000_000:
+            if len(self.fits) > 300_000:
                 self.fits.clear()
             self.fits[a, b] = known
         return known
@@ -101,7 +101,8 @@ class BytePairModel:
             if end == size:
                 word += self.suffix
             until = end if end < size else len(word)
-            for start in range(end - reach if end - done > reach else done, end):
+            # Only one token fits here; most are short.
+            for start in range(end - 1, (end - reach if end - done > reach else done) - 1, -1):
                 token = ids.get(word[start:until])
                 if token is None:
                     continue
@@ -151,7 +152,7 @@ class BytePairModel:
                 tokens = self.words.get(word)
                 if tokens is None:
                     tokens = [*self.word_tokens(word.encode("utf-8").decode("latin-1").translate(self.symbols))]
-                    if len(self.words) > 300_000:
+                    if len(self.words) > 200_000:
                         self.words.clear()
                     if len(word) <= self.lookahead:
                         self.words[word] = tokens
@@ -199,14 +200,6 @@ class TextDecoder:
         return rest
 
 
-def free_name(df: DataFrame, name: str) -> str:
-    """``name``, or ``name`` with underscores if ``df`` has such a column already."""
-    taken = {c.lower() for c in df.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
-
-
 def encode_texts(df: DataFrame, spec: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``df`` with one more column: the token ids of each whole text.
 
@@ -220,8 +213,9 @@ def encode_texts(df: DataFrame, spec: str, text: str = "text", ids: str = "token
         model = BytePairModel(shared.value)
         coder = WordCoder(lambda words: [model.encode(w) for w in words])
         for batch in batches:
-            parts = [list_column(*coder.ids(data, offsets)) for _, data, offsets in text_slices(batch.column(place))]
-            yield append_lists(batch, ids, parts, pa.list_(pa.int32()))
+            for row, data, offsets in text_slices(batch.column(place)):
+                rows = batch.slice(row, len(offsets) - 1)
+                yield pa.RecordBatch.from_arrays([*rows.columns, list_column(*coder.ids(data, offsets))], [*rows.schema.names, ids])
 
     return df.mapInArrow(run, T.StructType([*df.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
 
@@ -234,7 +228,7 @@ def decode_ids(df: DataFrame, spec: str, ids: str = "token_ids", text: str = "de
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = BytePairModel(shared.value)
         decoder = TextDecoder(model.pieces, model.suffix, spaced)
-        for batch in batches:
+        for batch in (whole.slice(row, 1000) for whole in batches for row in range(0, whole.num_rows, 1000)):
             lists, texts = batch.column(place), []
             values = lists.values.to_numpy(zero_copy_only=False)
             starts = np.asarray(lists.offsets)
