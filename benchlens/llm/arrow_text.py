@@ -22,6 +22,11 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2 << 20
 SEPARATOR = np.zeros(256, dtype=bool)
 SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
+LETTER = np.zeros(256, dtype=bool)
+LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
+#: ASCII characters that never belong to one token with a letter beside them (an apostrophe and a bar may).
+LONER = np.zeros(256, dtype=bool)
+LONER[[b for b in range(0x21, 0x7F) if not LETTER[b] and chr(b) not in "'|"]] = True
 LOWER_A_Z = np.arange(256, dtype=np.uint8)
 LOWER_A_Z[ord("A"): ord("Z") + 1] += 32
 BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -78,8 +83,12 @@ def powers(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> Words:
-    """Boundaries and hashes of all words; ``fold_case`` hashes A-Z as a-z."""
+def find_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False, part_letters: bool = False) -> Words:
+    """Boundaries and hashes of all words.
+
+    ``fold_case`` hashes A-Z as a-z. ``part_letters`` also cuts words where a
+    letter meets punctuation or a digit, so that fewer distinct ones remain.
+    """
     n = len(data)
     if not n:
         none = np.zeros(0, dtype=np.int64)
@@ -87,6 +96,9 @@ def find_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -
     inside = ~SEPARATOR[data]
     cut = np.zeros(n + 1, dtype=bool)
     cut[offsets] = True
+    if part_letters:
+        letter, loner = LETTER[data], LONER[data]
+        cut[1:-1] |= (letter[:-1] & loner[1:]) | (loner[:-1] & letter[1:])
     begins, finishes = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1] | cut[1:-1]
     finishes[:-1] &= ~inside[1:] | cut[1:-1]
@@ -108,8 +120,10 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 class WordCoder:
     """Turns texts into token ids by coding each distinct word once and remembering it.
 
-    ``encode`` maps a list of words to a list of id lists. It must treat words
-    independently: ids of a text are those of its words in order.
+    ``encode`` maps a list of words to a list of id lists. It must lower-case
+    words and part letters from punctuation, as word-level tokenizers do: then
+    the ids of a text are those of its words in order. Special tokens are
+    spelled ``<|...|>``; only there does case matter.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], remembered: int = 250_000):
@@ -117,11 +131,14 @@ class WordCoder:
 
     def ids(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids as one array, and where each text's ids start (with the end)."""
-        words = find_words(data, offsets)
+        raw = data.tobytes()
+        if b"<|" not in raw:
+            data = LOWER_A_Z[data]
+            raw = data.tobytes()
+        words = find_words(data, offsets, part_letters=True)
         if not len(words.starts):
             return np.zeros(0, dtype=np.int32), np.zeros(len(offsets), dtype=np.int64)
         _, sample, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        raw = data.tobytes()
         distinct = [raw[a:b] for a, b in zip(words.starts[sample].tolist(), words.ends[sample].tolist())]
         if len(self.known) > self.remembered:
             self.known = {}

@@ -1,7 +1,7 @@
 """Token ids in plain binary files, with an index that finds any document in constant time.
 
 Shards hold nothing but ids, as little-endian unsigned integers in document
-order. The index is a minimal perfect hash: keys fall into buckets, and each
+order (of 16 bits where the vocabulary allows, else 32). The index is a minimal perfect hash: keys fall into buckets, and each
 bucket stores one displacement for every few keys such that its ``n`` keys fill
 exactly ``n`` slots. A slot holds the key's fingerprint, shard and position, so
 a lookup computes one slot, and a key that was never stored is recognised.
@@ -9,6 +9,7 @@ a lookup computes one slot, and a key that was never stored is recognised.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -40,13 +41,20 @@ def library_coder(spec: str) -> WordCoder:
     return WordCoder(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
 
 
+def id_type(spec: str) -> str:
+    """The numpy type of stored ids."""
+    parsed = json.loads(spec)
+    highest = max(max(parsed["model"]["vocab"].values()), *(t["id"] for t in parsed["added_tokens"]), 0)
+    return "<u2" if highest < 1 << 16 else "<u4"
+
+
 def write_shards(docs: DataFrame, spec: str, end_id: int, folder: str) -> DataFrame:
     """Write the ids of every text, each followed by ``end_id``, in ascending ``doc_id`` order.
 
     Returns ``(doc_id, file, start, size)``, counted in ids. A task that is run
     again writes a new file; files that no row names are leftovers.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(spec)
+    shared, kind = docs.sparkSession.sparkContext.broadcast(spec), id_type(spec)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = iter(batches)
@@ -61,7 +69,7 @@ def write_shards(docs: DataFrame, spec: str, end_id: int, folder: str) -> DataFr
             for batch in chain([first], batches):
                 for row, data, offsets in text_slices(batch.column("text")):
                     ids, cuts = coder.ids(data, offsets)
-                    ids = np.insert(ids, cuts[1:], end_id).astype("<u4")
+                    ids = np.insert(ids, cuts[1:], end_id).astype(kind)
                     cuts = cuts + np.arange(len(cuts))
                     file.write(ids.tobytes())
                     own = batch.column("doc_id").slice(row, len(cuts) - 1)
@@ -146,19 +154,19 @@ def look_up(keys: DataFrame, index: DataFrame, buckets: int) -> DataFrame:
     return asked.groupBy("bucket").cogroup(index.groupBy("bucket")).applyInArrow(meet, "doc_id long, shard long, start long, size long")
 
 
-def read_payloads(places: DataFrame, folder: str) -> DataFrame:
-    """``places`` (with ``file``, ``start``, ``size``) plus ``ids``, the raw little-endian 32-bit ids."""
-    names = places.columns
+def read_payloads(places: DataFrame, folder: str, kind: str) -> DataFrame:
+    """``places`` (with ``file``, ``start``, ``size``) plus ``ids``: the ids as little-endian 32-bit integers."""
+    names, width = places.columns, np.dtype(kind).itemsize
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = fs.FileSystem.from_uri(folder)
         name, file = None, None
-        for batch in batches:
+        for batch in (whole.slice(row, 1000) for whole in batches for row in range(0, whole.num_rows, 1000)):
             found = []
             for own, start, size in zip(*(batch.column(c).to_pylist() for c in ("file", "start", "size"))):
                 if own != name:
                     name, file = own, system.open_input_file(f"{path}/{own}")
-                found.append(file.read_at(size * 4, start * 4))
+                found.append(np.frombuffer(file.read_at(size * width, start * width), dtype=kind).astype("<u4").tobytes())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], [*names, "ids"])
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in places.schema.fields)
@@ -188,8 +196,9 @@ def stored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Store the ids of every document, find each again by its id, and return position, size and checksum."""
     docs = read_table(spark, folder, "documents")
     target = fresh_dir(spark, "token-files")
-    shards, index, buckets = store_tokens(docs, tokenizer_spec(), 1, target)
+    spec = tokenizer_spec()
+    shards, index, buckets = store_tokens(docs, spec, 1, target)
     places = reliable_checkpoint(look_up(docs, index, buckets).join(F.broadcast(shards), "shard"))
-    return read_payloads(places, target).select(
+    return read_payloads(places, target, id_type(spec)).select(
         "doc_id", (F.col("before") + F.col("start")).alias("start"), (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
