@@ -15,8 +15,6 @@ _BODY = r"(?s)^(.+?)__n([0-9]+)__t([0-9]+)__tr([0-9]+)__mt([0-9]+)__tq(TRUE|FALS
 STRICT_PATTERN = _BODY + r"\z"
 SUFFIX_PATTERN = _BODY + r"(?:__c([0-9]+))?\z"
 
-# Length code of a run name to the prompt id it stands for in combined results.
-LENGTH_PROMPT_IDS = {"short": "1", "medium": "2", "long": "3"}
 # Build flag to the engine group name.
 FLAG_GROUPS = {"TRUE": "turboquant", "FALSE": "vanilla"}
 

@@ -16,6 +16,8 @@ before the manifest is written leaves the previous table as it was.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,14 +69,15 @@ def refresh_combined(spark: SparkSession, listing: DataFrame, result_files: Data
     """
     combined = combine_runs(listing, result_files, allow_suffix, backfill_memory)
     columns = ",".join(combined.columns)
+    # A number of its own for every attempt: rows of one that died before its manifest stay unused.
+    version = uuid.uuid4().int >> 97
     prints = run_fingerprints(listing, result_files, allow_suffix).withColumn("columns", F.lit(columns))
     old = current_manifest(spark, table)
     if old is None:
-        version, changed = 1, prints
+        changed = prints
         keep = None
     else:
-        last = old.agg(F.max("v").alias("v"), F.max("version").alias("version")).first()
-        version = int(last["version"] or 0) + 1
+        last = old.agg(F.max("v").alias("v")).first()
         same = prints.join(old.select("run_dir", "fingerprint", "columns", F.col("version").alias("old_version")),
                            ["run_dir", "fingerprint", "columns"], "left")
         same = same.persist()

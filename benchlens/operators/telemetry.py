@@ -237,7 +237,7 @@ CHAIN_BUCKET_SECONDS = 3600
 
 
 def node_usage_by_phase(spans: DataFrame, samples: DataFrame) -> DataFrame:
-    """Per run, node and phase: readings, mean CPU and kilobytes received and sent.
+    """Per run, node and phase: readings and kilobytes received and sent.
 
     A reading is ``in_flight`` when its time lies inside a closed request span
     of its run (the ``(run_name, minute bucket)`` equi-join plus a range
@@ -246,8 +246,10 @@ def node_usage_by_phase(spans: DataFrame, samples: DataFrame) -> DataFrame:
     credited to the phase of the later reading; a node's first reading adds
     none. Predecessors are found within hour buckets, and across buckets from
     one summary row per (run, node, hour), so no task holds a whole run.
-    Kilobytes and CPU are rounded half-even to one decimal.
+    Failed readings, which have no counters, are left out. Kilobytes are rounded
+    half-even to one decimal.
     """
+    samples = samples.where("rx > 0 or tx > 0")
     spans_b = spans.select(
         "run_name", "start_ts", "end_ts",
         F.explode(F.sequence(_bucket(F.col("start_ts")), _bucket(F.col("end_ts")))).alias("bucket"),
@@ -262,7 +264,7 @@ def node_usage_by_phase(spans: DataFrame, samples: DataFrame) -> DataFrame:
     ).select("run_name", "node", "ts").distinct().withColumn("busy", F.lit(True))
     hour = floor_div(F.unix_micros(F.col("ts")), CHAIN_BUCKET_SECONDS * 1_000_000)
     flagged = samples.join(busy, ["run_name", "node", "ts"], "left").select(
-        "run_name", "node", "node_idx", "ts", "cpu", "rx", "tx", hour.alias("hour"),
+        "run_name", "node", "node_idx", "ts", "rx", "tx", hour.alias("hour"),
         F.when(F.col("busy"), F.lit("in_flight")).otherwise(F.lit("idle")).alias("phase"),
     )
     within = Window.partitionBy("run_name", "node", "hour").orderBy("ts", "rx", "tx")
@@ -279,14 +281,12 @@ def node_usage_by_phase(spans: DataFrame, samples: DataFrame) -> DataFrame:
     per_phase = chained.groupBy("run_name", "node", "phase").agg(
         F.min("node_idx").alias("node_idx"),
         F.count(F.lit(1)).alias("readings"),
-        F.avg("cpu").alias("cpu"),
         F.sum(F.col("rx") - prev_rx).alias("rx"),
         F.sum(F.col("tx") - prev_tx).alias("tx"),
     )
     zero = F.lit(0.0)
     return per_phase.select(
         "run_name", "node", "node_idx", "phase", "readings",
-        round_half_even(F.col("cpu"), 1).alias("cpu_pct"),
         F.coalesce(round_half_even(F.col("rx").cast("double") / 1024, 1), zero).alias("rx_kb"),
         F.coalesce(round_half_even(F.col("tx").cast("double") / 1024, 1), zero).alias("tx_kb"),
     )

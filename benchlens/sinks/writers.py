@@ -19,7 +19,8 @@ from benchlens.operators.combine import Combined, combined_table
 from benchlens.operators.reports import SUMMARY_METRICS, SUMMARY_META
 
 # CSV dialect of every file written: comma, double-quote quoting, doubled quotes.
-CSV_DIALECT = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+CSV_DIALECT = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # The 25 per-request result columns, in file order.
 RESULT_FILE_COLUMNS = [
@@ -128,13 +129,14 @@ def read_memory_folders(spark: SparkSession, path: str) -> DataFrame:
 def write_combined(combined: Combined, path: str) -> int:
     """Write the combined table as one CSV file in run-name byte order; return its row count.
 
-    Raises ``ValueError`` and writes nothing when there are no rows. The sort
-    is a parallel range sort; only the final file is written by one task.
+    Raises ``ValueError`` and writes nothing when there are no rows. One
+    task sorts and writes the file, so its order does not depend on how
+    partitions are fetched.
     """
     table = combined_table(combined)
     if table.isEmpty():
         raise ValueError("no combined rows to write")
     seen = Observation("combined")
-    ordered = table.orderBy("run_dir", "line_no").observe(seen, F.count(F.lit(1)).alias("rows"))
-    ordered.drop("run_dir", "line_no").coalesce(1).write.mode("errorifexists").options(**CSV_DIALECT).csv(path)
+    ordered = table.coalesce(1).sortWithinPartitions("run_dir", "line_no").observe(seen, F.count(F.lit(1)).alias("rows"))
+    ordered.drop("run_dir", "line_no").write.mode("errorifexists").options(**CSV_DIALECT).csv(path)
     return int(seen.get["rows"])

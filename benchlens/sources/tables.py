@@ -4,11 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-PROJECT_TABLES = [
-    "prompt_sets", "sweep_specs", "token_stream", "node_readings", "memory_status", "run_listing", "result_files",
-]
-
-
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 

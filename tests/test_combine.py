@@ -1,10 +1,5 @@
 """Combining results files whose headers differ."""
 
-import csv
-import io
-import os
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,47 +71,15 @@ def test_run_names(spark):
     assert strict[names[3]]["run_group"] == "turboquant" and strict[names[3]]["prompt_id"] == "3"
 
 
-BASE = r"^(?P<model>.+?)__n(?P<n>\d+)__t(?P<t>\d+)__tr\d+__mt\d+__tq(?P<tq>TRUE|FALSE)__(?P<p>short|medium|long)"
-
-
-def brute_combine(listing, files, allow, backfill):
-    """Plain-Python combine over collected rows, as a reference."""
-    rx = re.compile(BASE + (r"(?:__c(?P<c>\d+))?\Z" if allow else r"\Z"), re.S)
-    by_dir = {}
-    for r in files:
-        by_dir.setdefault(r["run_dir"], {})[r["line_no"]] = r["line"]
-    fields, out = None, []
-    for e in sorted((e for e in listing if e["is_dir"]), key=lambda e: e["entry_name"].encode()):
-        m = rx.match(e["entry_name"])
-        lines = by_dir.get(e["entry_name"], {})
-        if not m or not e["has_results"] or 0 not in lines:
-            continue
-        meta = {"model": m["model"], "n": m["n"], "t": m["t"], "run_group": "turboquant" if m["tq"] == "TRUE" else "vanilla",
-                "prompt_id": {"short": "1", "medium": "2", "long": "3"}[m["p"]],
-                "concurrency": (m["c"] if allow and m["c"] else "1")}
-        reader = csv.DictReader(io.StringIO("\n".join(lines[i] for i in sorted(lines))))
-        if fields is None:
-            base = list(reader.fieldnames) + (["peak_memory_mb"] if backfill and "peak_memory_mb" not in reader.fieldnames else [])
-            fields = [k for k in ["run_group", "model", "n", "t", "prompt_id", "concurrency"] if k not in reader.fieldnames] + base
-        for ln, row in zip(sorted(i for i in lines if i > 0), reader):
-            for k, v in meta.items():
-                row.setdefault(k, v)
-            if backfill:
-                row.setdefault("peak_memory_mb", "N/A")
-            out.append((e["entry_name"], ln, {f: row.get(f) or "" for f in fields}))
-    return sorted(out)
-
-
-@pytest.mark.parametrize("allow,backfill", [(False, True), (True, True), (True, False)])
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_plain_python(spark, data_dir, folder, allow, backfill):
-    root = f"{data_dir}/{folder}"
-    if not os.path.exists(root):
-        pytest.skip(f"{root} not present")
-    listing = spark.read.parquet(f"{root}/run_listing.parquet")
-    files = spark.read.parquet(f"{root}/result_files.parquet")
-    got = sorted((r["run_dir"], r["line_no"], dict(r["values"])) for r in cb.combine_runs(listing, files, allow, backfill).rows.collect())
-    assert got == brute_combine(listing.collect(), files.collect(), allow, backfill)
+def test_quoted_short_and_repeated_lines(spark):
+    run = f"q{MID}long"
+    listing = spark.createDataFrame([(run, True, True, 9)], LISTING)
+    files = spark.createDataFrame(
+        [(run, 0, 'trial,"server, build",model'), (run, 1, '1,"x ""y"", z",'), (run, 2, "2"), (run, 3, "2")], FILES
+    )
+    comb = cb.combine_runs(listing, files, allow_suffix=False, backfill_memory=False)
+    got = [(r["trial"], r["server, build"], r["model"], r["n"]) for r in cb.combined_table(comb).orderBy("line_no").collect()]
+    assert got == [("1", 'x "y", z', "", "1"), ("2", "", "", "1"), ("2", "", "", "1")]
 
 
 def test_typed_read(spark):

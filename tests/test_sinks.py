@@ -46,6 +46,16 @@ def test_combined_file_is_ordered_and_counted(spark, sf001):
     assert back.columns == comb.columns
 
 
+def test_combined_file_keeps_cells_and_order(spark):
+    rows = spark.createDataFrame(
+        [("m__n2", 1, {"a": " padded ", "b": "2"}), ("m__n10", 2, {"a": "y", "b": "1"}), ("m__n10", 1, {"a": "x", "b": ""})],
+        "run_dir string, line_no int, values map<string,string>",
+    ).repartition(3)
+    path = fresh("cells")
+    assert wr.write_combined(cb.Combined(rows=rows, columns=["a", "b"]), path) == 3
+    assert [r["value"] for r in spark.read.text(path).collect()] == ["a,b", 'x,""', "y,1", " padded ,2"]
+
+
 def test_combined_empty_fails_without_writing(spark):
     empty = spark.createDataFrame([], "run_dir string, line_no int, values map<string,string>")
     path = fresh("empty")

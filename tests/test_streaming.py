@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from benchlens.operators import stream as st
+from benchlens.plans import measurement, streams, workload
 from benchlens.streaming import requests as sr
 
 
@@ -41,3 +42,19 @@ def test_request_metrics_stream_with_restart(spark, sf001):
     assert got.count() == expected.count() == got.select("request_id").distinct().count()
     assert sorted(map(repr, got.drop("complete").collect())) == sorted(map(repr, expected.collect()))
     assert got.where("NOT complete").count() == 0
+
+
+def test_tables_of_several_files_stream_whole(spark, sf001):
+    """Every streaming job equals its batch twin when each log is a folder of part files."""
+    root = tempfile.mkdtemp(prefix="stream-tables-")
+    for name in ("token_stream", "node_readings", "memory_status", "sweep_specs", "prompt_sets"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    twins = [
+        (streams.stream_request_metrics, measurement.request_metrics), (streams.stream_node_usage, measurement.node_usage),
+        (streams.stream_peak_memory, measurement.peak_memory), (streams.stream_memory_series, measurement.decode_memory_samples),
+        (streams.stream_run_completeness, workload.run_completeness), (streams.stream_measure_runs, measurement.measure_runs),
+    ]
+    for streamed, batch in twins:
+        expected = batch(spark, root)
+        got = streamed(spark, root).select(*expected.columns)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect())), streamed.__name__
