@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -31,14 +32,23 @@ BUCKET_KEYS, GROUP_KEYS = 4096, 4
 SLOT = np.dtype([("fingerprint", "<u4"), ("shard", "<u4"), ("start", "<u8"), ("size", "<u4")])
 
 
+@lru_cache(maxsize=1)
 def library_coder(spec: str) -> WordCoder:
-    """Codes words with the tokenizers library; it cuts texts at white space, so words can be coded on their own."""
+    """Codes words with the tokenizers library; it cuts texts at white space, so words can be coded on their own.
+
+    Tasks that share a Python process share the coder and the words it knows.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(spec)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return WordCoder(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+
+    def encode(words: list[str]) -> Iterator[list[int]]:
+        for start in range(0, len(words), 2000):
+            yield from (e.ids for e in tokenizer.encode_batch_fast(words[start: start + 2000], add_special_tokens=False))
+
+    return WordCoder(encode, remembered=600_000)
 
 
 def id_type(spec: str) -> str:
