@@ -11,7 +11,7 @@ probability of about 2^-62.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -126,7 +126,7 @@ class WordCoder:
     spelled ``<|...|>``; only there does case matter.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], remembered: int = 250_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], remembered: int = 250_000):
         self.encode, self.remembered, self.known = encode, remembered, {}
 
     def ids(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

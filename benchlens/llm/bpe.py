@@ -16,6 +16,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -200,18 +201,25 @@ class TextDecoder:
         return rest
 
 
+@lru_cache(maxsize=1)
+def word_coder(spec: str) -> WordCoder:
+    """The coder of a tokenizer file; tasks that share a Python process share it and the words it knows."""
+    model = BytePairModel(spec)
+    return WordCoder(lambda words: map(model.encode, words))
+
+
 def encode_texts(df: DataFrame, spec: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``df`` with one more column: the token ids of each whole text.
 
     Null and empty texts give an empty list. All other columns and repeated
-    rows stay. ``ids`` must not be a column of ``df`` yet.
+    rows stay; a column of the new name is replaced.
     """
+    df = df.drop(ids)
     shared = df.sparkSession.sparkContext.broadcast(spec)
     place = df.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = BytePairModel(shared.value)
-        coder = WordCoder(lambda words: [model.encode(w) for w in words])
+        coder = word_coder(shared.value)
         for batch in batches:
             for row, data, offsets in text_slices(batch.column(place)):
                 rows = batch.slice(row, len(offsets) - 1)

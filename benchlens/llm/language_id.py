@@ -143,8 +143,9 @@ def identify(docs: DataFrame, model: ContextModel) -> DataFrame:
 
     ``score`` is the probability of the predicted language if all are equally
     likely beforehand. Texts that are null or have no letter get ``und`` and 0.
-    ``docs`` needs a ``text`` column and none of the two new names.
+    Columns of ``docs`` that have the new names are replaced.
     """
+    docs = docs.drop("lang_pred", "score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     place = docs.columns.index("text")
 

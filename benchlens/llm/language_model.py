@@ -126,8 +126,9 @@ def score_texts(texts: DataFrame, model: Automaton, counts: DataFrame) -> DataFr
     ``base_score`` adds up smoothed frequencies of single tokens; ``score`` is
     the automaton's log10 probability, in which all unseen words are one event.
     Null, empty and blank texts consist of their end alone. Repeated rows are
-    scored one by one. ``texts`` must not have the new columns yet.
+    scored one by one. Columns of ``texts`` that have the new names are replaced.
     """
+    texts = texts.drop("n_tokens", "n_known", "base_score", "score", "n_frequent", "base", "steps", "rare", "row")
     shared = texts.sparkSession.sparkContext.broadcast(model)
     tokens, distinct = model.tokens, model.distinct
     others = [c for c in texts.columns if c != "text"]

@@ -101,8 +101,9 @@ def train(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> tuple[np.ndarr
 def score_texts(docs: DataFrame, weights: np.ndarray, constant: float) -> DataFrame:
     """``docs`` with ``score``, the probability of label 1. Null, empty and blank texts get the constant's probability.
 
-    ``docs`` needs a ``text`` column and must not have ``score`` yet.
+    A column ``score`` of ``docs`` is replaced.
     """
+    docs = docs.drop("score")
     shared = docs.sparkSession.sparkContext.broadcast(weights)
     place = docs.columns.index("text")
 
