@@ -32,6 +32,7 @@ from benchlens.sources.tables import read_table
 
 #: Sets compared with each other in one go, by sketch and exactly.
 BLOCK_SKETCHES, BLOCK_SETS = 2048, 256
+#: Fewest bins of a sketch.
 SKETCH_BITS = 1024
 #: Chance that a set fills too few ranges, so that a link of it could be lost.
 TOO_FEW = math.log(1e-15)
@@ -148,8 +149,12 @@ def set_key(items: np.ndarray) -> int:
 
 
 def sketch(items: np.ndarray) -> bytes:
-    """For each of ``SKETCH_BITS`` bins, whether it holds an odd number of elements."""
-    odd = np.bincount((items & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    """For each of a number of bins, whether it holds an odd number of elements.
+
+    There are at least as many bins as elements, else sets of long texts would all look alike.
+    """
+    bins = max(SKETCH_BITS, 1 << (len(items) - 1).bit_length())
+    odd = np.bincount((items & np.uint64(bins - 1)).astype(np.int64), minlength=bins) & 1
     return np.packbits(odd.astype(bool)).tobytes()
 
 
@@ -222,18 +227,39 @@ def link_block(keys: list[int], sets: list[np.ndarray], similarity: Similarity)
     return edges
 
 
-def link_sketches(keys: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, similarity: Similarity) -> list[tuple[int, int]]:
-    """Edges that connect all sets of a block whose sizes and sketches do not rule out a link."""
+def fold_sketches(sketches: list[bytes], width: int) -> np.ndarray:
+    """Sketches of ``width`` bytes and more, all brought to that width: bins that fall together add up."""
+    sizes = np.array([len(s) for s in sketches])
+    folded = np.zeros((len(sketches), width // 8), dtype=np.uint64)
+    for size in set(sizes.tolist()):
+        own = np.flatnonzero(sizes == size)
+        bits = np.frombuffer(b"".join(sketches[i] for i in own.tolist()), dtype=np.uint64)
+        folded[own] = np.bitwise_xor.reduce(bits.reshape(len(own), size // width, -1), axis=1)
+    return folded
+
+
+def link_sketches(keys: np.ndarray, sizes: np.ndarray, sketches: list[bytes], similarity: Similarity) -> list[tuple[int, int]]:
+    """Edges that connect all sets of a block whose sizes and sketches do not rule out a link.
+
+    Sets are taken from small to large, so each meets only partners whose sketch is as wide as its own or wider.
+    """
+    order = np.argsort(sizes, kind="stable")
+    keys, sizes, sketches = keys[order], sizes[order], [sketches[i] for i in order.tolist()]
+    ends = np.searchsorted(sizes, sizes * similarity.of // similarity.least, side="right")
     group = np.arange(len(keys))
-    edges = []
-    for i in range(len(keys) - 1):
-        if (group == group[i]).all():
-            break
-        bits = np.bitwise_count(sketches ^ sketches[i]).sum(axis=1, dtype=np.int64)
-        near = bits * (similarity.of + similarity.least) <= (similarity.of - similarity.least) * (sizes + sizes[i])
-        near &= similarity.of * np.minimum(sizes, sizes[i]) >= similarity.least * np.maximum(sizes, sizes[i])
-        for other in set(group[near].tolist()) - {int(group[i])}:
-            edges.append((int(keys[i]), int(keys[np.flatnonzero(near & (group == other))[0]])))
+    edges, width, start = [], 0, 0
+    for i, end in enumerate(ends.tolist()):
+        if len(sketches[i]) != width:
+            width, start = len(sketches[i]), i
+            last = max(j for j in range(i, len(keys)) if len(sketches[j]) == width)
+            folded = fold_sketches(sketches[i: ends[last]], width)
+        others = group[i + 1: end]
+        if (others == group[i]).all():
+            continue
+        bits = np.bitwise_count(folded[i + 1 - start: end - start] ^ folded[i - start]).sum(axis=1, dtype=np.int64)
+        near = bits * (similarity.of + similarity.least) <= (similarity.of - similarity.least) * (sizes[i + 1: end] + sizes[i])
+        for other in set(others[near].tolist()) - {int(group[i])}:
+            edges.append((int(keys[i]), int(keys[i + 1 + np.flatnonzero(near & (others == other))[0]])))
             group[group == other] = group[i]
     return edges
 
@@ -288,8 +314,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), doc_
     cells = reliable_checkpoint(blocks_that_meet(groups, F.col("members"), BLOCK_SKETCHES))
 
     def by_sketch(table: pa.Table) -> list[tuple[int, int]]:
-        bits = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint64).reshape(len(table), -1)
-        return link_sketches(table.column("set_key").to_numpy(), table.column("size").to_numpy(), bits, similarity)
+        return link_sketches(table.column("set_key").to_numpy(), table.column("size").to_numpy(), table.column("sketch").to_pylist(), similarity)
 
     def by_text(table: pa.Table) -> list[tuple[int, int]]:
         sets = []
