@@ -51,7 +51,7 @@ def _dedup_keep_last(names, values):
     """Zip header names with cells; a repeated name keeps its last cell, as a dict would."""
     zipped = F.arrays_zip(names.alias("k"), values.alias("v"))
     indexed = F.filter(
-        zipped, lambda e, i: ~F.array_contains(F.slice(names, i + 2, 1 << 20), e["k"])
+        zipped, lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["k"])
     )
     return F.map_from_entries(F.transform(indexed, lambda e: F.struct(e["k"], e["v"])))
 

@@ -36,7 +36,7 @@ def decode_node_samples(readings: DataFrame) -> DataFrame:
         strip_ws(F.col("rx")).alias("_rx"), strip_ws(F.col("tx")).alias("_tx"),
     ).select(
         "*",
-        F.transform(F.slice(F.col("_tok"), 2, 1 << 20), lambda x: F.when(x.rlike(INTEGER), x.try_cast("bigint"))).alias("_ints"),
+        F.transform(F.slice(F.col("_tok"), 2, F.size("_tok")), lambda x: F.when(x.rlike(INTEGER), x.try_cast("bigint"))).alias("_ints"),
     ).select(
         "*",
         F.aggregate(F.col("_ints"), F.lit(0).cast("long"), lambda acc, x: acc + x).alias("_total"),

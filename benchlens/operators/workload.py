@@ -258,14 +258,15 @@ def run_prompts(runs: DataFrame, numbered: DataFrame) -> DataFrame:
     return pairs.withColumn("_rank", F.row_number().over(first)).where("_rank = 1").select("run_name", "prompt_id", "prompt")
 
 
-def tag_measurements(metrics: DataFrame, plans: DataFrame) -> DataFrame:
+def tag_measurements(metrics: DataFrame, plans: DataFrame, keep: tuple = ()) -> DataFrame:
     """Workload tags of measured requests; warm-ups, unplanned and malformed requests fall out.
 
     ``plans`` is :func:`run_plans`; a measured request is kept when its id is
-    a planned request id (see :func:`planned_ids`).
+    a planned request id (see :func:`planned_ids`). Columns of ``metrics``
+    named in ``keep`` are carried through after the tags.
     """
-    clean = metrics.where(F.col("malformed_chunks") == 0).select("request_id")
+    clean = metrics.where(F.col("malformed_chunks") == 0).select("request_id", *keep)
     return planned_ids(clean, plans).select(
         "request_id", "run_name", "trial", "prompt_id", "concurrency", "n", "model",
-        engine_from_flag(F.col("turbo")).alias("engine"), "prompt_length",
+        engine_from_flag(F.col("turbo")).alias("engine"), "prompt_length", *keep,
     )

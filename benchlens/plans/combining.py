@@ -9,6 +9,7 @@ from benchlens.operators import combine as cb
 from benchlens.operators import reports as rp
 from benchlens.session import fresh_dir
 from benchlens.sinks import writers as wr
+from benchlens.sources import files
 from benchlens.sources.tables import Tables
 
 # Name grammar used by the single-table views of the run dimension.
@@ -45,17 +46,32 @@ def combined(spark: SparkSession, root: str, allow_suffix: bool, backfill_memory
 
 def combine_runs_standard(spark: SparkSession, root: str) -> DataFrame:
     """Strict run names, peak memory backfilled with ``N/A``."""
-    return combined(spark, root, allow_suffix=False, backfill_memory=True).rows
+    return combine_and_write(spark, root, allow_suffix=False, backfill_memory=True)
 
 
 def combine_runs_suffixed(spark: SparkSession, root: str) -> DataFrame:
     """Run names may carry ``__c<int>``; peak memory backfilled."""
-    return combined(spark, root, allow_suffix=True, backfill_memory=True).rows
+    return combine_and_write(spark, root, allow_suffix=True, backfill_memory=True)
 
 
 def combine_runs_concurrency(spark: SparkSession, root: str) -> DataFrame:
     """Run names may carry ``__c<int>``; no peak memory backfill."""
-    return combined(spark, root, allow_suffix=True, backfill_memory=False).rows
+    return combine_and_write(spark, root, allow_suffix=True, backfill_memory=False)
+
+
+def combine_and_write(spark: SparkSession, root: str, allow_suffix: bool, backfill_memory: bool) -> DataFrame:
+    """Run the combine job into a new folder and return the combined rows."""
+    comb = combined(spark, root, allow_suffix, backfill_memory)
+    write_outputs(spark, root, comb, fresh_dir(spark, "combine"), allow_suffix)
+    return comb.rows
+
+
+def write_outputs(spark: SparkSession, root: str, comb: cb.Combined, out_path: str, allow_suffix: bool) -> dict:
+    """Write the combined CSV, its row count and the audit of skipped folders; return where they are."""
+    rows = wr.write_combined(comb, f"{out_path}/combined")
+    spark.range(1).select(F.lit(rows).cast("long").alias("rows_written")).write.parquet(f"{out_path}/count")
+    audit_runs(spark, root, allow_suffix).write.parquet(f"{out_path}/skipped")
+    return {"rows_written": rows, "combined": f"{out_path}/combined", "skipped": f"{out_path}/skipped"}
 
 
 def run_combine_job(spark: SparkSession, root: str, out_path: str, allow_suffix: bool = False,
@@ -64,11 +80,12 @@ def run_combine_job(spark: SparkSession, root: str, out_path: str, allow_suffix:
 
     Fails without writing when no accepted run has rows.
     """
-    t = Tables(spark, root)
-    comb = cb.combine_runs(t.run_listing, t.result_files, allow_suffix, backfill_memory)
-    rows = wr.write_combined(comb, f"{out_path}/combined")
-    cb.audit_runs(cb.discover_runs(t.run_listing), allow_suffix).write.parquet(f"{out_path}/skipped")
-    return {"rows_written": rows, "combined": f"{out_path}/combined", "skipped": f"{out_path}/skipped"}
+    return write_outputs(spark, root, combined(spark, root, allow_suffix, backfill_memory), out_path, allow_suffix)
+
+
+def combine_folder(spark: SparkSession, path: str, allow_suffix: bool = True, backfill_memory: bool = True) -> cb.Combined:
+    """Combine the results files of a folder of runs, read straight from disk."""
+    return cb.combine_runs(files.run_listing(spark, path), files.result_files(spark, path), allow_suffix, backfill_memory)
 
 
 def write_combined(spark: SparkSession, root: str) -> DataFrame:
@@ -78,15 +95,15 @@ def write_combined(spark: SparkSession, root: str) -> DataFrame:
 
 
 def results_standard(spark: SparkSession, root: str) -> DataFrame:
-    return rp.read_results(combine_runs_standard(spark, root))
+    return rp.read_results(combined(spark, root, False, True).rows)
 
 
 def results_suffixed(spark: SparkSession, root: str) -> DataFrame:
-    return rp.read_results(combine_runs_suffixed(spark, root))
+    return rp.read_results(combined(spark, root, True, True).rows)
 
 
 def results_concurrency(spark: SparkSession, root: str) -> DataFrame:
-    return rp.read_results(combine_runs_concurrency(spark, root))
+    return rp.read_results(combined(spark, root, True, False).rows)
 
 
 def read_results(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +111,7 @@ def read_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_unmeasured_memory(spark: SparkSession, root: str) -> DataFrame:
-    return rp.drop_unmeasured_memory(combine_runs_standard(spark, root))
+    return rp.drop_unmeasured_memory(combined(spark, root, False, True).rows)
 
 
 def summarize_combined(spark: SparkSession, root: str) -> DataFrame:

@@ -42,8 +42,15 @@ def request_throughput_timeline(spark: SparkSession, root: str) -> DataFrame:
     return st.throughput_timeline(st.fold_responses(Tables(spark, root).token_stream))
 
 
-def malformed_requests(spark: SparkSession, root: str) -> DataFrame:
-    return st.malformed_requests(Tables(spark, root).token_stream)
+def malformed_requests(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantine of faulty requests: writes them as ``requests`` and their raw stream rows as ``rows``."""
+    stream = Tables(spark, root).token_stream
+    out = out_dir or fresh_dir(spark, "quarantine")
+    st.malformed_requests(stream).write.parquet(f"{out}/requests")
+    found = spark.read.parquet(f"{out}/requests")
+    faulty = found.select(F.col("request_id").alias("faulty_id"))
+    stream.join(faulty, F.col("request_id").eqNullSafe(F.col("faulty_id")), "left_semi").write.parquet(f"{out}/rows")
+    return found
 
 
 def decode_node_samples(spark: SparkSession, root: str) -> DataFrame:
@@ -107,13 +114,16 @@ def measure(t: Tables, plans: DataFrame, keep_text: bool = False, folded: DataFr
     request id; run peaks (one row per run) join on ``run_name``.
     """
     if folded is None:
-        folded = reliable_checkpoint(st.fold_responses(t.token_stream))
+        folded = st.fold_responses(t.token_stream)
+        if not keep_text:
+            folded = folded.withColumn("text", F.lit(None).cast("string"))
+        folded = reliable_checkpoint(folded)
     metrics = st.request_metrics_from_fold(folded)
-    tagged = wl.tag_measurements(metrics, plans)
+    tagged = wl.tag_measurements(metrics, plans, keep=tuple(c for c in metrics.columns if c not in ("run_name", "request_id")))
     usage = tm.node_usage(tm.request_spans(folded), tm.decode_node_samples(t.node_readings))
     nodes = tm.pack_request_nodes(folded, tm.run_nodes(t.node_readings), usage)
     peaks = tm.peak_memory(tm.decode_memory_samples(t.memory_status))
-    rows = tagged.join(metrics.drop("run_name"), "request_id").join(peaks, "run_name", "left").join(nodes, "request_id")
+    rows = tagged.join(peaks, "run_name", "left").join(nodes, "request_id")
     rows = rows.withColumn(
         "peak_memory_mb",
         F.when(F.col("n") > 1, F.lit(None).cast("double")).otherwise(F.coalesce(F.col("peak_memory_mb"), F.lit(0.0))),
@@ -184,10 +194,8 @@ def write_summary(spark: SparkSession, root: str) -> DataFrame:
 def write_responses(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     metrics = st.request_metrics(t.token_stream)
-    tagged = wl.tag_measurements(metrics, workload_plans(spark, root))
-    rows = tagged.join(metrics.select("request_id", F.col("text").alias("response")), "request_id").join(
-        workload_prompts(spark, root), ["run_name", "prompt_id"]
-    )
+    tagged = wl.tag_measurements(metrics, workload_plans(spark, root), keep=("text",))
+    rows = tagged.withColumnRenamed("text", "response").join(workload_prompts(spark, root), ["run_name", "prompt_id"])
     out = fresh_dir(spark, "responses")
     wr.write_responses(rows, out)
     return wr.read_response_folders(spark, out)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from benchlens.functions.labels import ENGINES, LENGTHS
 from benchlens.operators import reports as rp
 from benchlens.plans.combining import results_concurrency, results_standard
-from benchlens.session import reliable_checkpoint
+from benchlens.session import fresh_dir, reliable_checkpoint
 
 
 def label_models(spark: SparkSession, root: str) -> DataFrame:
@@ -57,20 +57,16 @@ def concurrency_slowdown(spark: SparkSession, root: str) -> DataFrame:
     return rp.concurrency_slowdown(request_slowdown(spark, root))
 
 
-def concurrency_report(spark: SparkSession, root: str) -> DataFrame:
-    means = concurrency_slowdown(spark, root)
-    return means.select("model_clean", F.col("concurrency").cast("int").alias("concurrency"), "engine", "avg_slowdown")
-
-
-def concurrency_report_outputs(spark: SparkSession, root: str) -> dict:
-    """The slowdown report with its side outputs: one matrix per engine and the chart bound."""
-    means = concurrency_slowdown(spark, root)
-    out = {"slowdown": means}
+def concurrency_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Mean slowdowns, written as ``slowdown`` with a ``matrix_<engine>`` each and the chart's bound, ``max_slowdown``."""
+    out = out_dir or fresh_dir(spark, "concurrency-report")
+    concurrency_slowdown(spark, root).write.parquet(f"{out}/slowdown")
+    means = spark.read.parquet(f"{out}/slowdown")
     for engine in ENGINES:
-        out[f"matrix_{engine}"] = rp.slowdown_matrix(means, engine)
-    s = F.col("avg_slowdown")
-    out["max_slowdown"] = means.agg(F.max(F.when(~F.isnan(s), s)).alias("max_slowdown"))
-    return out
+        rp.slowdown_matrix(means, engine).write.parquet(f"{out}/matrix_{engine}")
+    slowdown = F.col("avg_slowdown")
+    means.agg(F.max(F.when(~F.isnan(slowdown), slowdown)).alias("max_slowdown")).write.parquet(f"{out}/max_slowdown")
+    return means.select("model_clean", F.col("concurrency").cast("int").alias("concurrency"), "engine", "avg_slowdown")
 
 
 def slowdown_matrix(spark: SparkSession, root: str) -> DataFrame:

@@ -78,15 +78,19 @@ def missing_requests(spark: SparkSession, root: str) -> DataFrame:
     return comp.missing_requests(ids, Tables(spark, root).token_stream)
 
 
-def run_completeness(spark: SparkSession, root: str) -> DataFrame:
+def request_counts(spark: SparkSession, root: str) -> DataFrame:
     """Planned, recorded and finished request counts per planned run."""
     stream = Tables(spark, root).token_stream
     return comp.run_completeness(workload_plans(spark, root), comp.recorded_requests(stream))
 
 
-def runs_to_resubmit(spark: SparkSession, root: str) -> DataFrame:
-    """Planned runs that did not finish every planned request."""
-    return run_completeness(spark, root).where("NOT complete")
+def run_completeness(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Request counts per planned run, written as ``runs``; those to submit again are listed in ``resubmit``."""
+    out = out_dir or fresh_dir(spark, "completeness")
+    request_counts(spark, root).write.parquet(f"{out}/runs")
+    runs = spark.read.parquet(f"{out}/runs")
+    runs.where("NOT complete").select("run_name").write.parquet(f"{out}/resubmit")
+    return runs
 
 
 def warmup_requests(spark: SparkSession, root: str) -> DataFrame:

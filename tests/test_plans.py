@@ -7,7 +7,7 @@ from benchlens.plans import combining, measurement, reporting, workload
 JOBS = [
     measurement.request_metrics, measurement.node_usage, measurement.measured_rows, measurement.summarize,
     reporting.concurrency_slowdown, reporting.latency_report, reporting.node_scaling_report, reporting.memory_report,
-    combining.combine_runs_standard, workload.expand_requests, workload.run_completeness,
+    combining.combine_runs_standard, workload.expand_requests, workload.request_counts,
 ]
 
 
