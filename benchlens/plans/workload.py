@@ -36,10 +36,11 @@ def planned_requests(spark: SparkSession, root: str, check: bool = True) -> Data
     runs = wl.sweep_grid(t.sweep_specs)
     numbered = numbered_prompts(t.prompt_sets)
     if check:
-        bad = wl.runs_missing_category(runs, numbered).limit(5).collect()
-        if bad:
-            names = ", ".join(r["run_name"] for r in bad)
-            raise ValueError(f"runs name a prompt category absent from their catalogue: {names}")
+        faulty = wl.runs_missing_category(runs, numbered)
+        examples = faulty.limit(5).collect()
+        if examples:
+            names = ", ".join(r["run_name"] for r in examples)
+            raise ValueError(f"{faulty.count()} runs name a prompt category absent from their catalogue, such as {names}")
     return wl.expand_requests(runs, numbered, shuffle_partitions(spark))
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from benchlens.operators import workload as wl
+from benchlens.plans.workload import planned_requests
 
 SWEEPS = "sweep_id long, catalog string, models array<string>, nodes array<int>, threads array<int>, trials array<int>, max_tokens array<int>, lengths array<string>, concurrency array<int>, turbo boolean"
 
@@ -64,6 +65,14 @@ def test_unknown_category_is_reported(spark):
     assert [r["run_name"] for r in bad] == ["m__n1__t1__tr1__mt1__tqFALSE__huge"]
 
 
+def test_planning_counts_all_runs_of_unknown_categories(spark, tmp_path):
+    sweeps = spark.createDataFrame([(1, "cat", ["m"], [1, 2, 3, 4, 5, 6, 7], [1], [1], [1], ["huge"], None, False)], SWEEPS)
+    sweeps.write.parquet(f"{tmp_path}/sweep_specs.parquet")
+    prompts(spark).write.parquet(f"{tmp_path}/prompt_sets.parquet")
+    with pytest.raises(ValueError, match="^7 runs"):
+        planned_requests(spark, str(tmp_path))
+
+
 def test_planned_id_lookup_equals_expanded_workload(spark):
     # Made-up sweeps: a repeated list value, a run name planned under two
     # catalogues of different sizes, a whole-catalogue run and a run with no trials.
