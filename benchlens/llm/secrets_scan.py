@@ -118,13 +118,14 @@ def listed(findings: Column) -> Column:
     return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", F.get(kinds, f["rank"]), f["start"], f["end"])), ",")
 
 
-def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
+def mask_secrets(docs: DataFrame, mask: str = "[secret]", doc_id: str = "doc_id") -> DataFrame:
     """``docs`` with every finding in ``text`` replaced by ``mask``; overlapping findings are replaced once.
 
     ``n_chars`` follows the new text where the column exists. Rows without
-    findings stay as they are.
+    findings stay as they are. The column ``doc_id`` tells rows apart; its
+    values are distinct and not null.
     """
-    found = scan_secrets(docs).where(F.size("findings") > 0)
+    found = scan_secrets(docs, doc_id, repository=doc_id).where(F.size("findings") > 0).withColumnRenamed("doc_id", doc_id)
     spans = F.aggregate(
         "findings", F.struct(F.lit("").alias("done"), F.lit(0).alias("at")),
         lambda so_far, f: F.struct(
@@ -134,7 +135,7 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
         ),
         lambda so_far: F.concat(so_far["done"], F.substring("text", so_far["at"] + 1, F.length("text"))),
     )
-    masked = docs.join(found, "doc_id", "left").withColumn("text", F.when(F.col("findings").isNull(), F.col("text")).otherwise(spans))
+    masked = docs.join(found, doc_id, "left").withColumn("text", F.when(F.col("findings").isNull(), F.col("text")).otherwise(spans))
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.when(F.col("findings").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
     return masked.select(*docs.columns)
