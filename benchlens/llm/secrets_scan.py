@@ -2,8 +2,9 @@
 
 Three strict patterns always count as findings. Long opaque strings are
 candidates only: the whole corpus is asked how many repositories and owners
-hold each of them. A string that many owners share is a published example; one
-that few hold looks like a live credential and becomes a finding, too.
+hold each of them. A string that many owners share, or that is spread over many
+repositories, is a published example; one that few hold looks like a live
+credential and becomes a finding, too.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ OPAQUE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 SHORTEST_VALUE = 12
 #: Bits per character above which a string of mixed letters and digits looks random.
 RANDOM_BITS = 3.5
-#: Strings held by at most this many owners look live.
-FEW_OWNERS = 2
+#: Strings held by at most this many owners, in at most this many repositories, look live.
+FEW_OWNERS, FEW_REPOSITORIES = 2, 10
 
 FINDING = "struct<start: int, rank: int, end: int, digest: string>"
 FINDINGS = T.ArrayType(T.StructType([
@@ -65,18 +66,18 @@ def find_candidates(text: str) -> list[tuple[int, int, int, str]]:
     return [(a, kind, b, hashlib.sha256(value.encode("utf-8", "replace")).hexdigest()) for a, kind, b, value in sorted(found)]
 
 
-def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", repository: str = "doc_id", owner: str = "source", few_owners: int = FEW_OWNERS) -> DataFrame:
+def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", repository: str = "doc_id", owner: str = "source", few_owners: int = FEW_OWNERS, few_repositories: int = FEW_REPOSITORIES) -> DataFrame:
     """One row per document: ``doc_id`` and ``findings``, sorted by start and kind.
 
     A finding has ``start`` and ``end`` (code points, end exclusive), ``rank``
     (its place in ``KINDS``) and ``digest`` of its value. Null and empty texts
-    have none. A null repository or owner counts as one of its own. Ids are
-    expected to be distinct and not null; other columns are ignored.
+    have none. A row without repository counts as a repository of its own, and
+    a repository without owner as an owner of its own. Repeated and null ids give
+    one result row each; other columns are ignored.
     """
     rows = docs.select(
         F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
-        F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"),
-        F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
+        F.col(repository).cast("string").alias("repository"), F.col(owner).cast("string").alias("owner"),
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,19 +96,21 @@ def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", re
         T.StructField("doc_id", T.LongType()), T.StructField("repository", T.StringType()),
         T.StructField("owner", T.StringType()), T.StructField("candidates", FINDINGS),
     ])
-    scanned = reliable_checkpoint(rows.mapInArrow(run, schema))
-    opaque = scanned.select("doc_id", "repository", "owner", F.inline("candidates")).where(F.col("rank") == KINDS.index("opaque"))
+    scanned = reliable_checkpoint(rows.mapInArrow(run, schema)).withColumn("row", F.monotonically_increasing_id())
+    place = F.coalesce(F.concat(F.lit("repository "), "repository"), F.concat(F.lit("row "), "row"))
+    held_by = F.coalesce(F.concat(F.lit("owner "), "owner"), place)
+    opaque = scanned.select("row", place.alias("repository"), held_by.alias("owner"), F.inline("candidates")).where(F.col("rank") == KINDS.index("opaque"))
     owned = (
         opaque.select("digest", "owner", "repository").distinct()
         .groupBy("digest", "owner").agg(F.count(F.lit(1)).alias("repositories"))
         .groupBy("digest").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
     )
     live = (
-        opaque.join(owned.where(F.col("owners") <= few_owners), "digest")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("start", "rank", "end", "digest")).alias("live"))
+        opaque.join(owned.where((F.col("owners") <= few_owners) & (F.col("repositories") <= few_repositories)), "digest")
+        .groupBy("row").agg(F.collect_list(F.struct("start", "rank", "end", "digest")).alias("live"))
     )
     strict = F.filter("candidates", lambda c: c["rank"] < KINDS.index("opaque"))
-    return scanned.join(live, "doc_id", "left").select(
+    return scanned.join(live, "row", "left").select(
         "doc_id", F.array_sort(F.concat(strict, F.coalesce("live", F.array().cast(f"array<{FINDING}>")))).alias("findings")
     )
 
