@@ -5,7 +5,8 @@ whose largest term weights are known. Every window of every training document is
 a query. A window is looked at closely only where the sum of largest weights,
 first over all items and then over one block, can reach the threshold; the
 postings of that block then give the exact scores. Retrieved items count as
-leaked if their question and their answer both occur in the document.
+leaked if enough of their whole text occurs in the document; one changed word
+never hides a copy of three words or more.
 """
 
 from __future__ import annotations
@@ -27,27 +28,32 @@ from benchlens.sources.tables import read_table
 INDEX_ITEMS, PASS_ITEMS = 1_000, 50_000
 BLOCK_ITEMS = 8
 K1, B = 1.2, 0.75
-#: Least BM25 score, as a share of the score that the item's own text reaches.
+#: Least BM25 score, as a share of the score that the item's own text reaches; less where one word of the item weighs more than the rest.
 LEAST_SCORE = 0.6
-#: Least share of the 3-word shingles of question and of answer that the document must hold.
+#: Least share of the item's 3-word shingles that the document must hold.
 LEAST_OVERLAP = 0.6
+#: In items with fewer words, one edit can break most shingles; their words are counted in order instead.
+SHORT_ITEM = 12
 SHINGLE = 3
 LEAK = T.StructType([
     T.StructField("doc_id", T.LongType()), T.StructField("item_id", T.LongType()), T.StructField("score", T.DoubleType()),
-    T.StructField("question_overlap", T.DoubleType()), T.StructField("answer_overlap", T.DoubleType()),
+    T.StructField("question_overlap", T.DoubleType()), T.StructField("answer_overlap", T.DoubleType()), T.StructField("overlap", T.DoubleType()),
 ])
 
 
 class ItemIndex(NamedTuple):
     """Terms are sorted word hashes. Postings of term ``t`` are ``postings[t]:postings[t + 1]``: item and weight as a
-    share of the item's own score. ``most`` has each term's largest weight in each block of items."""
+    share of the item's own score, times its ``scale``, which lifts the least score of every item to the same value.
+    ``most`` has each term's largest weight in each block of items."""
 
     items: np.ndarray
     terms: np.ndarray
     postings: np.ndarray
     item: np.ndarray
     weight: np.ndarray
+    scale: np.ndarray
     most: np.ndarray
+    words: list[np.ndarray]
     question: list[np.ndarray]
     answer: list[np.ndarray]
     window: int
@@ -63,7 +69,7 @@ def shingles(hashes: np.ndarray) -> np.ndarray:
 
 
 def build_index(items: np.ndarray, hashes: np.ndarray, first: np.ndarray) -> ItemIndex:
-    """Index of items, given as ids, word hashes and where each item's words start. The last quarter of an item's words is taken as its answer."""
+    """Index of items, given as ids, word hashes and where each item's words start. The last quarter of an item's words is reported as its answer."""
     sizes = np.diff(first)
     terms, which = np.unique(hashes, return_inverse=True)
     owner = np.repeat(np.arange(len(items)), sizes)
@@ -74,12 +80,16 @@ def build_index(items: np.ndarray, hashes: np.ndarray, first: np.ndarray) -> Ite
     saturated = n * (K1 + 1) / (n + K1 * (1 - B + B * sizes[item] / max(sizes.mean(), 1)))
     score = rarity[term] * saturated
     weight = score / np.bincount(item, score, minlength=len(items))[item]
+    heaviest = np.zeros(len(items))
+    np.maximum.at(heaviest, item, weight)
+    scale = np.where(sizes >= SHINGLE, LEAST_SCORE / np.clip(0.999 * (1 - heaviest), 1e-3, LEAST_SCORE), 1.0)
+    weight = weight * scale[item]
     most = np.zeros((len(terms), -(-len(items) // BLOCK_ITEMS)), dtype=np.float32)
     np.maximum.at(most, (term, item // BLOCK_ITEMS), weight)
     texts = [hashes[a:b] for a, b in zip(first[:-1], first[1:])]
     cuts = [len(t) - -(-len(t) // 4) for t in texts]
     return ItemIndex(
-        items, terms, np.searchsorted(term, np.arange(len(terms) + 1)), item, weight, most,
+        items, terms, np.searchsorted(term, np.arange(len(terms) + 1)), item, weight, scale, most, texts,
         [np.unique(shingles(t[:c])) for t, c in zip(texts, cuts)], [np.unique(shingles(t[c:])) for t, c in zip(texts, cuts)],
         int(2 * max(sizes.max(initial=1), 8)),
     )
@@ -134,7 +144,7 @@ def retrieve(index: ItemIndex, words: Words) -> dict[tuple[int, int], float]:
         score = block_scores(index, terms, block)
         for i in np.flatnonzero(score >= LEAST_SCORE).tolist():
             pair = (text, block * BLOCK_ITEMS + i)
-            found[pair] = max(found.get(pair, 0.0), float(score[i]))
+            found[pair] = max(found.get(pair, 0.0), float(score[i] / index.scale[pair[1]]))
     return found
 
 
@@ -142,6 +152,19 @@ def held(own: np.ndarray, other: np.ndarray) -> float:
     return float(np.isin(own, other).mean()) if len(own) else 1.0
 
 
+def words_in_order(item: np.ndarray, words: np.ndarray) -> float:
+    """Largest share of an item's words that one passage, at most a word longer, holds in their order."""
+    size = len(item) + 1
+    padded = np.concatenate([words, np.zeros(size, dtype=np.uint64)])
+    best = np.zeros((size + 1, len(words)), dtype=np.int8)
+    for word in item:
+        same, row = padded == word, np.zeros_like(best)
+        for j in range(size):
+            row[j + 1] = np.maximum(np.maximum(row[j], best[j + 1]), best[j] + same[j: j + len(words)])
+        best = row
+    return float(best[-1].max(initial=0) / len(item))
+
+
 def leaks_of_indexes(docs: DataFrame, indexes: list[ItemIndex]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(indexes)
 
@@ -152,10 +175,12 @@ def leaks_of_indexes(docs: DataFrame, indexes: list[ItemIndex]) -> DataFrame:
                 words = find_words(data, offsets, fold_case=True)
                 for index in shared.value:
                     for (text, number), score in retrieve(index, words).items():
-                        own = shingles(words.hashes[words.first[text]: words.first[text + 1]])
-                        question, answer = held(index.question[number], own), held(index.answer[number], own)
-                        if min(question, answer) >= LEAST_OVERLAP:
-                            rows.append((batch.column("doc_id")[row + text].as_py(), int(index.items[number]), score, question, answer))
+                        passage, item = words.hashes[words.first[text]: words.first[text + 1]], index.words[number]
+                        own = shingles(passage)
+                        overlap = words_in_order(item, passage) if len(item) < SHORT_ITEM else held(shingles(item), own)
+                        if overlap >= LEAST_OVERLAP:
+                            question, answer = held(index.question[number], own), held(index.answer[number], own)
+                            rows.append((batch.column("doc_id")[row + text].as_py(), int(index.items[number]), score, question, answer, overlap))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], LEAK.names)
 
