@@ -5,6 +5,10 @@ order (of 16 bits where the vocabulary allows, else 32). The index is a minimal
 bucket stores one displacement for every few keys such that its ``n`` keys fill
 exactly ``n`` slots. A slot holds the key's fingerprint, shard and position, so
 a lookup computes one slot, and a key that was never stored is recognised.
+
+Where several documents share an id, the slot holds the first and the bucket
+lists the others. Documents without id cannot be looked up; their places are a
+table of their own.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ from benchlens.sources.tables import read_table
 #: Keys per bucket of the index, and per displacement.
 BUCKET_KEYS, GROUP_KEYS = 4096, 4
 SLOT = np.dtype([("fingerprint", "<u4"), ("shard", "<u4"), ("start", "<u8"), ("size", "<u4")])
+#: A further document of the key in ``slot``.
+REPEAT = np.dtype([("slot", "<u4"), ("shard", "<u4"), ("start", "<u8"), ("size", "<u4")])
 
 
 @lru_cache(maxsize=1)
@@ -95,7 +101,7 @@ def hashed(keys: np.ndarray, seed: np.ndarray | int) -> np.ndarray:
 
 
 def displace(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Displacements of a bucket's groups, and the slot that each key gets."""
+    """Displacements of a bucket's groups, and the slot that each key gets; keys are distinct."""
     n = len(keys)
     groups = -(-n // GROUP_KEYS)
     group = hashed(keys, 1) % np.uint64(groups)
@@ -128,39 +134,53 @@ def bucket_of(key: str, buckets: int) -> Column:
 
 
 def build_index(located: DataFrame, buckets: int) -> DataFrame:
-    """``(bucket, seeds, slots)`` over rows ``(doc_id, shard, start, size)`` with distinct ids."""
+    """``(bucket, seeds, slots, repeats)`` over rows ``(doc_id, shard, start, size)`` without null ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in runs(batches, "bucket"):
-            keys = rows.column("doc_id").to_numpy()
+            order = np.lexsort([rows.column(name).to_numpy() for name in ("start", "shard", "doc_id")])
+            keys, first, which = np.unique(rows.column("doc_id").to_numpy()[order], return_index=True, return_inverse=True)
             seeds, place = displace(keys)
             slots = np.zeros(len(keys), dtype=SLOT)
             slots["fingerprint"][place] = fingerprints(keys)
+            others = np.delete(np.arange(len(order)), first)
+            others = others[np.argsort(place[which[others]], kind="stable")]
+            repeats = np.zeros(len(others), dtype=REPEAT)
+            repeats["slot"] = place[which[others]]
             for name in ("shard", "start", "size"):
-                slots[name][place] = rows.column(name).to_numpy()
+                values = rows.column(name).to_numpy()[order]
+                slots[name][place], repeats[name] = values[first], values[others]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([rows.column("bucket")[0].as_py()], pa.int64()), pa.array([seeds.tobytes()], pa.binary()), pa.array([slots.tobytes()], pa.binary())],
-                ["bucket", "seeds", "slots"],
+                [pa.array([rows.column("bucket")[0].as_py()], pa.int64()), pa.array([seeds.tobytes()], pa.binary()), pa.array([slots.tobytes()], pa.binary()), pa.array([repeats.tobytes()], pa.binary())],
+                ["bucket", "seeds", "slots", "repeats"],
             )
 
     keyed = located.select(bucket_of("doc_id", buckets).alias("bucket"), "doc_id", "shard", "start", "size")
-    return keyed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "bucket long, seeds binary, slots binary")
+    return keyed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "bucket long, seeds binary, slots binary, repeats binary")
 
 
 def look_up(keys: DataFrame, index: DataFrame, buckets: int) -> DataFrame:
-    """``(doc_id, shard, start, size)`` of the keys that the index knows."""
+    """``(doc_id, shard, start, size)`` of every document whose id is among the keys.
+
+    Keys that repeat are looked up once; null keys find nothing.
+    """
 
     def meet(asked: pa.Table, bucket: pa.Table) -> pa.Table:
-        keys = asked.column("doc_id").to_numpy()
+        keys = np.unique(asked.column("doc_id").to_numpy())
         if not len(bucket):
             keys = keys[:0]
         seeds = np.frombuffer(bucket.column("seeds")[0].as_py(), dtype=np.uint32) if len(keys) else np.zeros(1, dtype=np.uint32)
         slots = np.frombuffer(bucket.column("slots")[0].as_py(), dtype=SLOT) if len(keys) else np.zeros(1, dtype=SLOT)
-        found = slots[(hashed(keys, seeds[hashed(keys, 1) % np.uint64(len(seeds))]) % np.uint64(len(slots))).astype(np.int64)]
-        known = found["fingerprint"] == fingerprints(keys)
-        return pa.table({"doc_id": keys[known], **{c: found[c][known].astype(np.int64) for c in ("shard", "start", "size")}})
-
-    asked = keys.select(bucket_of("doc_id", buckets).alias("bucket"), "doc_id")
+        repeats = np.frombuffer(bucket.column("repeats")[0].as_py(), dtype=REPEAT) if len(keys) else np.zeros(0, dtype=REPEAT)
+        place = (hashed(keys, seeds[hashed(keys, 1) % np.uint64(len(seeds))]) % np.uint64(len(slots))).astype(np.int64)
+        known = slots["fingerprint"][place] == fingerprints(keys)
+        keys, place = keys[known], place[known]
+        start, end = (np.searchsorted(repeats["slot"], place, side=side) for side in ("left", "right"))
+        more = np.repeat(end - np.cumsum(end - start), end - start) + np.arange((end - start).sum())
+        places = {c: np.concatenate([slots[c][place], repeats[c][more]]).astype(np.int64) for c in ("shard", "start", "size")}
+        return pa.table({"doc_id": np.concatenate([keys, np.repeat(keys, end - start)]), **places})
+
+    asked = keys.where("doc_id is not null").select(bucket_of("doc_id", buckets).alias("bucket"), "doc_id")
     return asked.groupBy("bucket").cogroup(index.groupBy("bucket")).applyInArrow(meet, "doc_id long, shard long, start long, size long")
 
 
@@ -183,32 +203,37 @@ def read_payloads(places: DataFrame, folder: str, kind: str) -> DataFrame:
     return places.repartitionByRange("file", "start").sortWithinPartitions("file", "start").mapInArrow(run, f"{fields}, ids binary")
 
 
-def store_tokens(docs: DataFrame, spec: str, end_id: int, folder: str) -> tuple[DataFrame, DataFrame, int]:
-    """Write shards to ``folder``; return their list, the index, and its number of buckets.
+def store_tokens(docs: DataFrame, spec: str, end_id: int, folder: str) -> tuple[DataFrame, DataFrame, int, DataFrame]:
+    """Write shards to ``folder``; return their list, the index, its number of buckets, and the places of documents without id.
 
-    ``docs`` has distinct, non-null ``doc_id`` and ``text``; null and empty
-    texts are stored as ``end_id`` alone. The list has ``shard``, ``file`` and
-    ``before``, the number of ids in all earlier shards.
+    ``docs`` has ``doc_id`` and ``text``. Every row is stored, also where ids
+    repeat or are null; null and empty texts are stored as ``end_id`` alone. The
+    list has ``shard``, ``file`` and ``before``, the number of ids in all earlier
+    shards. Places have the columns that ``look_up`` returns.
     """
     rows = reliable_checkpoint(write_shards(docs, spec, end_id, folder))
     files = rows.groupBy("file").agg(F.min("doc_id").alias("least"), F.sum("size").alias("ids"), F.count(F.lit(1)).alias("n"))
-    order = Window.orderBy("least")
+    order = Window.orderBy("least", "file")
     shards = reliable_checkpoint(files.select(
         (F.row_number().over(order) - 1).cast("long").alias("shard"), "file", "n",
         F.coalesce(F.sum("ids").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
     ))
     buckets = max(-(-(shards.agg(F.sum("n")).first()[0] or 0) // BUCKET_KEYS), 1)
-    index = build_index(rows.join(F.broadcast(shards.select("file", "shard")), "file"), buckets)
-    return shards.drop("n"), reliable_checkpoint(index), buckets
+    located = rows.join(F.broadcast(shards.select("file", "shard")), "file")
+    index = build_index(located.where("doc_id is not null"), buckets)
+    return shards.drop("n"), reliable_checkpoint(index), buckets, located.where("doc_id is null").select("doc_id", "shard", "start", "size")
 
 
 def stored_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the ids of every document, find each again by its id, and return position, size and checksum."""
+    """Store the ids of every document, find each again by its id, and return position, size and checksum.
+
+    One row per document, also where ids repeat; documents without id are read from the list of their places.
+    """
     docs = read_table(spark, folder, "documents")
     target = fresh_dir(spark, "token-files")
     spec = tokenizer_spec()
-    shards, index, buckets = store_tokens(docs, spec, 1, target)
-    places = reliable_checkpoint(look_up(docs, index, buckets).join(F.broadcast(shards), "shard"))
+    shards, index, buckets, unnamed = store_tokens(docs, spec, 1, target)
+    places = reliable_checkpoint(look_up(docs, index, buckets).union(unnamed).join(F.broadcast(shards), "shard"))
     return read_payloads(places, target, id_type(spec)).select(
         "doc_id", (F.col("before") + F.col("start")).alias("start"), (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
