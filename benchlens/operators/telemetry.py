@@ -30,6 +30,15 @@ def decode_node_samples(readings: DataFrame) -> DataFrame:
     line must hold exactly ``cpu rx tx``; any fault zeroes all three. Tokens
     are split once per row in their own projection.
     """
+    return decode_node_counters(readings).drop("total", "idle")
+
+
+def decode_node_counters(readings: DataFrame) -> DataFrame:
+    """:func:`decode_node_samples` with the CPU counters behind the percentage.
+
+    ``total`` and ``idle`` are jiffies since boot. They are NULL for remote
+    readings, which report the percentage alone, and where no CPU line was read.
+    """
     staged = readings.select(
         "run_name", "node", "node_idx", "ts", "source",
         F.split(strip_ws(F.col("line")), r"\s+").alias("_tok"),
@@ -67,6 +76,7 @@ def decode_node_samples(readings: DataFrame) -> DataFrame:
     return staged.select(
         "run_name", "node", "node_idx", "ts",
         cpu.alias("cpu"), F.coalesce(rx, zero).alias("rx"), F.coalesce(tx, zero).alias("tx"),
+        *[F.when((F.col("source") == "local") & local_ok, c).alias(name) for name, c in (("total", total), ("idle", F.get(ints, 3)))],
     )
 
 
@@ -237,19 +247,24 @@ CHAIN_BUCKET_SECONDS = 3600
 
 
 def node_usage_by_phase(spans: DataFrame, samples: DataFrame) -> DataFrame:
-    """Per run, node and phase: readings and kilobytes received and sent.
+    """Per run, node and phase: readings, mean CPU percent, and kilobytes received and sent.
 
     A reading is ``in_flight`` when its time lies inside a closed request span
     of its run (the ``(run_name, minute bucket)`` equi-join plus a range
     filter used by :func:`grouped_request_samples`), else ``idle``. Traffic is
     the increase of the cumulative counters since the node's previous reading,
     credited to the phase of the later reading; a node's first reading adds
-    none. Predecessors are found within hour buckets, and across buckets from
-    one summary row per (run, node, hour), so no task holds a whole run.
-    Failed readings, which have no counters, are left out. Kilobytes are rounded
-    half-even to one decimal.
+    none. CPU use is the share of jiffies not idle among those that passed
+    between readings, credited alike; it is NULL where no two readings have the
+    jiffies ``total`` and ``idle``, as on remote nodes. Predecessors are found
+    within hour buckets, and across buckets from one summary row per (run, node,
+    hour), so no task holds a whole run. Traffic and jiffies fail separately: each
+    is compared with the last reading that has it, and readings with neither are
+    left out. Figures are rounded half-even to one decimal.
     """
-    samples = samples.where("rx > 0 or tx > 0")
+    for name in {"total", "idle"} - set(samples.columns):
+        samples = samples.withColumn(name, F.lit(None).cast("long"))
+    samples = samples.where("rx > 0 or tx > 0 or total is not null")
     spans_b = spans.select(
         "run_name", "start_ts", "end_ts",
         F.explode(F.sequence(_bucket(F.col("start_ts")), _bucket(F.col("end_ts")))).alias("bucket"),
@@ -264,29 +279,35 @@ def node_usage_by_phase(spans: DataFrame, samples: DataFrame) -> DataFrame:
     ).select("run_name", "node", "ts").distinct().withColumn("busy", F.lit(True))
     hour = floor_div(F.unix_micros(F.col("ts")), CHAIN_BUCKET_SECONDS * 1_000_000)
     flagged = samples.join(busy, ["run_name", "node", "ts"], "left").select(
-        "run_name", "node", "node_idx", "ts", "rx", "tx", hour.alias("hour"),
+        "run_name", "node", "node_idx", "ts", hour.alias("hour"),
+        F.when((F.col("rx") > 0) | (F.col("tx") > 0), F.struct("rx", "tx")).alias("net"),
+        F.when(F.col("total").isNotNull(), F.struct("total", "idle")).alias("cpu"),
         F.when(F.col("busy"), F.lit("in_flight")).otherwise(F.lit("idle")).alias("phase"),
     )
-    within = Window.partitionBy("run_name", "node", "hour").orderBy("ts", "rx", "tx")
+    within = Window.partitionBy("run_name", "node", "hour").orderBy("ts", "net", "cpu").rowsBetween(Window.unboundedPreceding, -1)
+    order = F.struct("ts", "net", "cpu")
     last = flagged.groupBy("run_name", "node", "hour").agg(
-        F.max_by(F.struct("rx", "tx"), F.struct("ts", "rx", "tx")).alias("last")
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), order)).alias(c) for c in ("net", "cpu")]
     )
-    across = Window.partitionBy("run_name", "node").orderBy("hour")
-    carried = last.select("run_name", "node", "hour", F.lag("last").over(across).alias("carry"))
+    across = Window.partitionBy("run_name", "node").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.select("run_name", "node", "hour", *[F.last(c, True).over(across).alias(f"carry_{c}") for c in ("net", "cpu")])
     chained = flagged.select(
-        "*", F.lag("rx").over(within).alias("prev_rx"), F.lag("tx").over(within).alias("prev_tx")
+        "*", *[F.last(c, True).over(within).alias(f"prev_{c}") for c in ("net", "cpu")]
     ).join(carried, ["run_name", "node", "hour"], "left")
-    prev_rx = F.coalesce(F.col("prev_rx"), F.col("carry.rx"))
-    prev_tx = F.coalesce(F.col("prev_tx"), F.col("carry.tx"))
+
+    def increase(counters, field):
+        return F.sum(F.col(counters)[field] - F.coalesce(f"prev_{counters}", f"carry_{counters}")[field]).alias(field)
+
     per_phase = chained.groupBy("run_name", "node", "phase").agg(
         F.min("node_idx").alias("node_idx"),
         F.count(F.lit(1)).alias("readings"),
-        F.sum(F.col("rx") - prev_rx).alias("rx"),
-        F.sum(F.col("tx") - prev_tx).alias("tx"),
+        increase("net", "rx"), increase("net", "tx"), increase("cpu", "total"), increase("cpu", "idle"),
     )
     zero = F.lit(0.0)
+    busy_share = F.lit(1.0) - F.col("idle").cast("double") / F.col("total").cast("double")
     return per_phase.select(
         "run_name", "node", "node_idx", "phase", "readings",
+        F.when(F.col("total") > 0, round_half_even(busy_share * 100, 1)).alias("cpu_pct"),
         F.coalesce(round_half_even(F.col("rx").cast("double") / 1024, 1), zero).alias("rx_kb"),
         F.coalesce(round_half_even(F.col("tx").cast("double") / 1024, 1), zero).alias("tx_kb"),
     )

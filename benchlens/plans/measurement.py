@@ -73,7 +73,8 @@ def node_usage(spark: SparkSession, root: str) -> DataFrame:
 
 def node_usage_by_phase(spark: SparkSession, root: str) -> DataFrame:
     """Node CPU and traffic while requests are in flight versus idle, per run and node."""
-    return tm.node_usage_by_phase(*_spans_and_samples(spark, root))
+    t = Tables(spark, root)
+    return tm.node_usage_by_phase(tm.request_spans(st.fold_responses(t.token_stream)), tm.decode_node_counters(t.node_readings))
 
 
 def pack_node_usage(spark: SparkSession, root: str) -> DataFrame:

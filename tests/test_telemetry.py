@@ -93,3 +93,17 @@ def test_node_usage_by_phase(spark):
     )
     got = {r["phase"]: (r["readings"], r["rx_kb"], r["tx_kb"]) for r in tm.node_usage_by_phase(spans, samples).collect()}
     assert got == {"in_flight": (1, 2.0, 1.0), "idle": (3, 8.0, 2.0)}
+
+
+def test_cpu_by_phase_comes_from_differences(spark):
+    # Made-up readings; the one at 20 s has no CPU line, the one at 30 s no traffic, and the last is an hour later.
+    lines = ((0, "cpu 500 0 0 500", "1024"), (10, "cpu 590 0 0 510", "2048"), (20, "cpu", "3072"), (30, "cpu 650 0 0 550", ""), (3700, "cpu 660 0 0 640", "4096"))
+    readings = [("r", "head", 0, at(s), "local", line, rx, rx) for s, line, rx in lines]
+    readings += [("r", "w1", 1, at(s), "remote", f"50.0 {s + 1024} 0", None, None) for s in (0, 10)]
+    samples = tm.decode_node_counters(spark.createDataFrame(readings, READINGS))
+    spans = spark.createDataFrame([("r", "q", at(5), at(35))], "run_name string, request_id string, start_ts timestamp, end_ts timestamp")
+    got = {(r["node"], r["phase"]): (r["readings"], r["cpu_pct"], r["rx_kb"]) for r in tm.node_usage_by_phase(spans, samples).collect()}
+    assert got == {
+        ("head", "in_flight"): (3, 75.0, 2.0), ("head", "idle"): (2, 10.0, 1.0),
+        ("w1", "in_flight"): (1, None, 0.0), ("w1", "idle"): (1, None, 0.0),
+    }
