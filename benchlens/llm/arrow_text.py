@@ -61,6 +61,21 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         row = stop
 
 
+def text_pieces(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Like ``text_slices``, but longer texts come in several pieces, cut at blanks."""
+    for row, data, offsets in text_slices(column):
+        start = 0
+        while len(offsets) == 2 and len(data) - start > SLICE_BYTES:
+            blanks = np.flatnonzero(data[start + SLICE_BYTES // 2: start + SLICE_BYTES] == 0x20)
+            stop = start + (SLICE_BYTES // 2 + int(blanks[-1]) + 1 if len(blanks) else 0)
+            if stop == start:
+                rest = np.flatnonzero(data[start + SLICE_BYTES:] == 0x20)
+                stop = start + SLICE_BYTES + int(rest[0]) + 1 if len(rest) else len(data)
+            yield row, data[start:stop], np.array([0, stop - start])
+            start = stop
+        yield row, data[start:], offsets - np.minimum(offsets, start)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit reaches every output bit."""
     values = values ^ (values >> np.uint64(32))
