@@ -2,18 +2,19 @@
 
 A term's impact on a document depends on two whole numbers: how often the
 document holds it (``tf``) and the document's length normaliser (``m``). The index
-therefore groups documents by ``m``, and the postings of a stratum by term and
-``tf``, most frequent first. A stratum computes one impact for each ``tf`` it holds,
-however many documents share it, and the first group of each term bounds what the
-stratum can score.
+therefore stores documents by ``m``, and a task turns each stratum of equal ``m``
+into postings by term and ``tf``, most frequent first. A stratum computes one
+impact for each ``tf`` it holds, however many documents share it, and the first
+group of each term bounds what the stratum can score.
 
-Items visit the strata of a task by descending bound and stop at the first one
+Items visit the strata at hand by descending bound and stop at the first one
 that can't reach their ``k``-th best score so far.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -30,14 +31,11 @@ from benchlens.sources.tables import read_table
 TERM_BYTES = np.array([b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)], dtype=np.uint8)
 #: Share of a document's length in its normaliser, in per cent.
 LENGTH_SHARE = 25
-#: Documents and postings of one index row; a larger stratum has several rows.
-ROW_DOCUMENTS, ROW_POSTINGS = 8192, 1 << 18
-#: Postings of the strata that a task orders by their bounds at once.
-HELD_POSTINGS = 1 << 22
+#: Documents whose strata a task orders by their bounds at once; a larger stratum is visited in parts.
+HELD_DOCUMENTS = 2048
 #: Distinct terms of the items searched in one pass over the index; they go to every task (16 bytes each).
 PASS_TERMS = 1 << 20
 COUNTED = "id long, n long, terms array<long>, tfs array<int>"
-STRATA = "m long, doc_ids array<long>, terms array<long>, tfs array<int>, ends array<int>, places array<int>"
 
 
 def term_counts(texts: DataFrame, key: str) -> DataFrame:
@@ -45,17 +43,17 @@ def term_counts(texts: DataFrame, key: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, hashes, tfs = (np.zeros(0, dtype=kind) for kind in (np.int64, np.uint64, np.int64))
-            held = [(rows, hashes, tfs)]
-            for row, data, offsets in text_pieces(batch.column("text")):
-                words = find_words(TERM_BYTES[data], offsets, fold_case=True)
-                owners = np.repeat(np.arange(row, row + len(offsets) - 1), np.diff(words.first))
-                held.append(summed(owners, words.hashes, np.ones(len(owners), dtype=np.int64)))
-            # Only texts that were cut have pieces to add up.
-            rows, hashes, tfs = summed(*(np.concatenate(x) for x in zip(*held)))
-            ends = np.searchsorted(rows, np.arange(batch.num_rows + 1))
-            n = np.bincount(rows, tfs, minlength=batch.num_rows).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n), list_column(hashes.view(np.int64), ends), list_column(tfs.astype(np.int32), ends)], ["id", "n", "terms", "tfs"])
+            for row, pieces in groupby(text_pieces(batch.column("text")), key=lambda piece: piece[0]):
+                held = []
+                for _, data, offsets in pieces:
+                    words = find_words(TERM_BYTES[data], offsets, fold_case=True)
+                    owners = np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
+                    held.append(summed(owners, words.hashes, np.ones(len(owners), dtype=np.int64)))
+                owners, hashes, tfs = held[0] if len(held) == 1 else summed(*(np.concatenate(x) for x in zip(*held)))
+                size = len(offsets) - 1
+                ends = np.searchsorted(owners, np.arange(size + 1))
+                n = np.bincount(owners, tfs, minlength=size).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, size), pa.array(n), list_column(hashes.view(np.int64), ends), list_column(tfs.astype(np.int32), ends)], ["id", "n", "terms", "tfs"])
 
     return texts.select(F.col(key).cast("long").alias("id"), "text").where("id is not null").mapInArrow(run, COUNTED)
 
@@ -68,16 +66,10 @@ def summed(rows: np.ndarray, hashes: np.ndarray, tfs: np.ndarray) -> tuple[np.nd
     return rows[first], hashes[first], np.add.reduceat(tfs, first) if len(first) else tfs
 
 
-def flat_column(batch: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
-    column = batch.column(name)
-    return (column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column).flatten().to_numpy(zero_copy_only=False)
-
-
 class Index(NamedTuple):
-    """``strata`` has a row for each stratum or part of one, ``counts`` the documents' terms; both are stored tables."""
+    """``strata`` is a stored table of the documents' terms in the order of their normaliser ``m``."""
 
     strata: DataFrame
-    counts: DataFrame
     documents: int
 
 
@@ -89,30 +81,10 @@ def build_index(docs: DataFrame) -> Index:
     counts = spark.read.parquet(path)
     documents, terms = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     normaliser = F.expr(f"{100 - LENGTH_SHARE} + ({LENGTH_SHARE} * n * {documents}L) div {max(terms, 1)}L")
-    ordered = counts.withColumn("m", normaliser).repartitionByRange("m", "id").sortWithinPartitions("m", "id")
     path = fresh_dir(spark, "term-strata")
-    ordered.select("m", "id", "terms", "tfs").mapInArrow(stratify, STRATA).write.parquet(path)
-    return Index(spark.read.parquet(path), counts, documents)
-
-
-def stratify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn documents in the order of their normaliser into postings by term and descending ``tf``."""
-    for batch in batches:
-        m, ids = batch.column("m").to_numpy(), batch.column("id").to_numpy()
-        terms, tfs = flat_column(batch, "terms"), flat_column(batch, "tfs")
-        ends = np.concatenate([[0], np.cumsum(batch.column("terms").value_lengths().to_numpy())])
-        start = 0
-        while start < len(m):
-            stop = min(int(np.searchsorted(m, m[start], side="right")), start + ROW_DOCUMENTS)
-            stop = max(min(stop, int(np.searchsorted(ends, ends[start] + ROW_POSTINGS, side="right")) - 1), start + 1)
-            own = slice(ends[start], ends[stop])
-            places = np.repeat(np.arange(stop - start, dtype=np.int32), np.diff(ends[start: stop + 1]))
-            order = np.lexsort([places, -tfs[own], terms[own]])
-            term, tf = terms[own][order], tfs[own][order]
-            last = np.flatnonzero(np.concatenate([(term[1:] != term[:-1]) | (tf[1:] != tf[:-1]), [True]]))
-            lists = [ids[start:stop], term[last], tf[last], (last + 1).astype(np.int32), places[order]]
-            yield pa.RecordBatch.from_arrays([pa.array(m[start: start + 1]), *(list_column(x, np.array([0, len(x)])) for x in lists)], ["m", "doc_ids", "terms", "tfs", "ends", "places"])
-            start = stop
+    ordered = counts.select(normaliser.alias("m"), "id", "terms", "tfs").repartitionByRange("m", "id").sortWithinPartitions("m", "id")
+    ordered.write.parquet(path)
+    return Index(spark.read.parquet(path), documents)
 
 
 class Items(NamedTuple):
@@ -134,17 +106,19 @@ def load_items(weighted: pa.Table) -> Items:
 
 
 class Stratum:
-    """One index row, cut down to the terms of the items."""
-
-    def __init__(self, m: int, doc_ids: np.ndarray, terms: np.ndarray, tfs: np.ndarray, ends: np.ndarray, places: np.ndarray, items: Items):
-        self.doc_ids = doc_ids
-        self.first, self.last = (np.searchsorted(terms, items.vocabulary, side=side) for side in ("left", "right"))
-        distinct, which = np.unique(tfs, return_inverse=True)
-        distinct = distinct.astype(np.int64)
-        self.impacts = ((1_000_000_000 * distinct) // (1000 * distinct + 12 * m))[which]
-        self.starts, self.sizes = np.concatenate([[0], ends[:-1]]), np.diff(ends, prepend=0)
-        self.places = places
-        highest = np.where(self.first < self.last, self.impacts[np.minimum(self.first, len(terms) - 1)], 0)
+    """Postings of documents with equal normaliser ``m``, by term of the items and descending ``tf``."""
+
+    def __init__(self, m: int, doc_ids: np.ndarray, docs: np.ndarray, terms: np.ndarray, tfs: np.ndarray, items: Items):
+        order = np.lexsort([docs, -tfs, terms])
+        terms, tfs, self.docs, self.doc_ids = terms[order], tfs[order].astype(np.int64), docs[order], doc_ids
+        self.starts = np.flatnonzero(np.concatenate([np.ones(min(len(terms), 1), dtype=bool), (terms[1:] != terms[:-1]) | (tfs[1:] != tfs[:-1])]))
+        self.sizes = np.diff(self.starts, append=len(terms))
+        groups, distinct = terms[self.starts], np.unique(tfs[self.starts], return_inverse=True)
+        self.impacts = ((1_000_000_000 * distinct[0]) // (1000 * distinct[0] + 12 * m))[distinct[1]]
+        self.first, self.last = (np.searchsorted(groups, np.arange(len(items.vocabulary)), side=side) for side in ("left", "right"))
+        highest = np.zeros(len(items.vocabulary), dtype=np.int64)
+        held = self.first < self.last
+        highest[held] = self.impacts[self.first[held]]
         self.bounds = np.add.reduceat(items.weights * highest[items.terms], items.first[:-1])
 
     def scores(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -153,17 +127,33 @@ class Stratum:
         groups = ranges(self.first[terms], sizes)
         values = np.repeat(weights, sizes) * self.impacts[groups]
         total = np.zeros(len(self.doc_ids), dtype=np.int64)
-        np.add.at(total, self.places[ranges(self.starts[groups], self.sizes[groups])], np.repeat(values, self.sizes[groups]))
+        np.add.at(total, self.docs[ranges(self.starts[groups], self.sizes[groups])], np.repeat(values, self.sizes[groups]))
         found = np.flatnonzero(total)
         return self.doc_ids[found], total[found]
 
 
+def strata_of(batch: pa.RecordBatch, items: Items) -> Iterator[Stratum]:
+    """Cut documents in the order of their normaliser into strata, with the terms of the items only."""
+    m, ids = batch.column("m").to_numpy(), batch.column("id").to_numpy()
+    terms, tfs = (batch.column(c).flatten().to_numpy() for c in ("terms", "tfs"))
+    places = np.minimum(np.searchsorted(items.vocabulary, terms), len(items.vocabulary) - 1)
+    known = items.vocabulary[places] == terms
+    docs = np.repeat(np.arange(len(m)), batch.column("terms").value_lengths().to_numpy())[known]
+    places, tfs = places[known], tfs[known]
+    start = 0
+    while start < len(m):
+        stop = int(np.searchsorted(m, m[start], side="right"))
+        own = slice(*np.searchsorted(docs, [start, stop]))
+        yield Stratum(int(m[start]), ids[start:stop], docs[own] - start, places[own], tfs[own], items)
+        start = stop
+
+
 def best_of(strata: Iterator[pa.RecordBatch], items: Items, k: int) -> Iterator[pa.RecordBatch]:
     """Each item's ``k`` best documents in the strata of one task."""
     best = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))] * len(items.ids)
 
     def visit(held: list[Stratum]) -> None:
-        bounds = np.array([s.bounds for s in held])
+        bounds = np.array([s.bounds for s in held]).reshape(-1, len(items.ids))
         orders = np.argsort(-bounds, axis=0)
         for i in range(len(items.ids)):
             own = slice(items.first[i], items.first[i + 1])
@@ -180,17 +170,9 @@ def best_of(strata: Iterator[pa.RecordBatch], items: Items, k: int) -> Iterator[
                 ids, scores = ids[order], scores[order]
             best[i] = ids, scores
 
-    held, postings = [], 0
     for batch in strata:
-        for row in range(batch.num_rows):
-            lists = [batch.column(c)[row].values.to_numpy() for c in ("doc_ids", "terms", "tfs", "ends", "places")]
-            held.append(Stratum(batch.column("m")[row].as_py(), *lists, items))
-            postings += len(lists[-1])
-            if postings >= HELD_POSTINGS:
-                visit(held)
-                held, postings = [], 0
-    if held:
-        visit(held)
+        for start in range(0, batch.num_rows, HELD_DOCUMENTS):
+            visit(list(strata_of(batch.slice(start, HELD_DOCUMENTS), items)))
     counts = [len(ids) for ids, _ in best]
     yield pa.RecordBatch.from_arrays([pa.array(np.repeat(items.ids, counts)), *(pa.array(np.concatenate(x)) for x in zip(*best))], ["item_id", "doc_id", "score"])
 
@@ -209,7 +191,7 @@ def search(index: Index, items: DataFrame, k: int = 20) -> DataFrame:
     spark = items.sparkSession
     asked = term_counts(items.select("item_id", "text"), "item_id")
     terms = asked.select("id", F.explode(F.arrays_zip("terms", "tfs")).alias("t")).groupBy("id", F.col("t.terms").alias("term")).agg(F.sum("t.tfs").alias("tf"))
-    holders = index.counts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    holders = index.strata.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     weight = F.floor(1000 * F.log(F.lit(2.0 * index.documents + 2) / (2 * F.col("df") + 1))) * F.col("tf")
     path = fresh_dir(spark, "item-terms")
     terms.join(holders, "term").select("id", "term", weight.alias("weight")).where("weight > 0").write.parquet(path)

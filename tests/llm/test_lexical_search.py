@@ -45,8 +45,8 @@ def texts():
 
 @pytest.mark.parametrize("small", [False, True])
 def test_ranking_equals_scoring_every_document(spark, monkeypatch, texts, small):
-    if small:  # many index rows, searches in several passes
-        for name, value in (("PASS_TERMS", 20), ("ROW_DOCUMENTS", 7), ("HELD_POSTINGS", 100)):
+    if small:  # strata in many parts, searches in several passes
+        for name, value in (("PASS_TERMS", 20), ("HELD_DOCUMENTS", 7)):
             monkeypatch.setattr(lexical_search, name, value)
     docs, items = texts
     table = spark.createDataFrame([(*d, "x", 1, 2) for d in docs], DOCS).repartition(4)
