@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,10 +19,13 @@ from pyspark.sql import types as T
 
 from benchlens.sources.tables import read_table
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>|<(?=/?[a-zA-Z])[^<]*\Z""", re.DOTALL)
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>|<(?=/?[a-zA-Z])[^<]*\Z""", re.DOTALL)
+#: Markup that the end of the page cuts off.
+CUT_MARKUP = re.compile(r"<[!?].*|<(?=/?[a-zA-Z])[^<]*\Z", re.DOTALL)
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-HIDDEN_ATTRIBUTE = re.compile(r"""(?:^|[\s"'])hidden(?=[\s=/]|$)""", re.IGNORECASE)
+#: Name and value of an attribute.
+ATTRIBUTE = re.compile(r"""([^\s=/"'][^\s=/]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'][^\s]*))?|["'][^"']*["']?""")
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements whose content is text up to their own end tag.
@@ -43,6 +47,14 @@ ENDS = {
 PARAGRAPH_SCOPE = {"td", "th", "table", "caption", "button", "object", "li"}
 
 
+def hides(attributes: str) -> bool:
+    """Whether an element has the attribute ``hidden`` or a style that hides it; words in other values don't count."""
+    for name, value in ATTRIBUTE.findall(attributes):
+        if name.lower() == "hidden" or name.lower() == "style" and HIDDEN_STYLE.search(html.unescape(value)):
+            return True
+    return False
+
+
 class Box:
     """An open element: pieces of inline text (str), finished blocks (see ``render``) and, for tables, rows of cells."""
 
@@ -98,10 +110,12 @@ class PageReader:
 
     def __init__(self):
         self.open = [Box("", True, False)]
+        self.depth = Counter()
 
     def close(self) -> None:
         """Render the innermost box into the one around it."""
         box = self.open.pop()
+        self.depth[box.tag] -= 1
         outer = self.open[-1]
         if not box.seen:
             return
@@ -132,7 +146,7 @@ class PageReader:
             text = box.text()
             outer.parts.append((mark + text.replace("\n", "\n" + " " * len(mark)) if text else "", False, False))
         elif box.tag in BLOCK:
-            nested = box.tag in ("ul", "ol") and any(b.tag == "li" for b in self.open)
+            nested = box.tag in ("ul", "ol") and self.depth["li"] > 0
             text, above, below = box.render()
             spaced = box.tag in SPACED
             outer.parts.append((text, (above or spaced) and not nested, (below or spaced) and not nested))
@@ -141,6 +155,8 @@ class PageReader:
 
     def close_nearest(self, tags: set[str], boundary: set[str]) -> None:
         """Close boxes up to the innermost one in ``tags``, unless ``boundary`` comes first."""
+        if not any(self.depth[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in tags:
                 while len(self.open) > depth:
@@ -163,7 +179,8 @@ class PageReader:
             outer.parts.append(("", True, True))
         if tag in VOID:
             return
-        unseen = tag in UNSEEN or bool(attributes) and bool(HIDDEN_ATTRIBUTE.search(attributes) or HIDDEN_STYLE.search(attributes))
+        unseen = tag in UNSEEN or bool(attributes) and hides(attributes)
+        self.depth[tag] += 1
         self.open.append(Box(tag, outer.seen and not unseen, outer.verbatim or tag in ("pre", "textarea")))
 
     def add(self, text: str) -> None:
@@ -173,10 +190,13 @@ class PageReader:
             box.parts.append(text.replace("\r\n", "\n").replace("\xa0", " ") if box.verbatim else text.replace("\n", " "))
 
     def read(self, page: str) -> str:
-        at = 0
-        while found := MARKUP.search(page, at):
+        at, last = 0, page.rfind(">") + 1
+        # Behind the last ">" no tag can end, so open quotes there are not followed to the end again and again.
+        while at < last and (found := MARKUP.search(page, at, last)):
             self.add(page[at: found.start()])
             at, tag = found.end(), (found[2] or "").lower()
+            if found[0].startswith("<!--") and not found[0].endswith("-->"):
+                at = len(page)
             if found[1]:
                 self.close_nearest({tag}, set() if tag in ("table", "body", "html") else {"table"} if tag in ("li", "p", "div") else set())
             elif tag:
@@ -186,7 +206,8 @@ class PageReader:
                     self.add(page[at: end.start() if end else len(page)])
                     self.close()
                     at = end.end() if end else len(page)
-        self.add(page[at:])
+        cut = CUT_MARKUP.search(page, at)
+        self.add(page[at: cut.start() if cut else len(page)])
         while len(self.open) > 1:
             self.close()
         return self.open[0].text().replace("\xa0", " ")
@@ -196,9 +217,11 @@ def extract_text(pages: DataFrame, markup: str = "html", text: str = "text") ->
     """``pages`` with ``text`` instead of ``markup``: all visible text of each page.
 
     Null and empty pages give an empty text; broken or cut markup is read as far
-    as it goes. Other columns and repeated rows stay. ``text`` must not be
-    another column's name.
+    as it goes. Other columns and repeated rows stay, but for another column
+    with the name ``text``, which is replaced.
     """
+    if text != markup:
+        pages = pages.drop(text)
     place = pages.columns.index(markup)
     fields = [T.StructField(text, T.StringType()) if i == place else f for i, f in enumerate(pages.schema.fields)]
 

@@ -126,7 +126,7 @@ def arc_places(model: Automaton, hashes: np.ndarray, first: np.ndarray) -> tuple
     return place, locate(model.arcs, np.where((before >= 0) & (state >= 0), before * states + state, -1))
 
 
-PACKED = "bucket long, asked boolean, frequent boolean, size long, keys binary, words binary, owners binary, n binary, texts binary"
+PACKED = "bucket long, block long, asked boolean, frequent boolean, size long, keys binary, words binary, owners binary, n binary, texts binary"
 
 
 def squeeze(values: np.ndarray) -> bytes:
@@ -145,6 +145,7 @@ def expand(data: bytes, size: int, kind: type) -> np.ndarray:
 def packed_pairs(texts: DataFrame, model: Automaton, asked: bool) -> DataFrame:
     """Word pairs that are no arcs, packed by bucket; ``asked`` ones name their text by its hash.
 
+    A block holds the pairs that a task packs at once.
     Pairs with a frequent second word are dealt by pair. Others are dealt by
     their second word, so that its bucket knows its count, too.
     """
@@ -153,6 +154,7 @@ def packed_pairs(texts: DataFrame, model: Automaton, asked: bool) -> DataFrame:
 
     def pack(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         first, words, place, owners = (np.concatenate(x) for x in zip(*held))
+        block = int(np.bitwise_xor.reduce(np.unique(owners)))
         for frequent in (True, False):
             own = (place >= 0) == frequent
             keys, second, n = first[own], words[own], np.zeros(0, dtype=np.uint32)
@@ -170,9 +172,9 @@ def packed_pairs(texts: DataFrame, model: Automaton, asked: bool) -> DataFrame:
             columns[2] = [which.astype(np.uint32) for _, which in texts_of]
             if len(names):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names), pa.array([asked] * len(names)), pa.array([frequent] * len(names)), pa.array([len(x) for x in columns[0]]),
+                    [pa.array(names), pa.array([block] * len(names)), pa.array([asked] * len(names)), pa.array([frequent] * len(names)), pa.array([len(x) for x in columns[0]]),
                      *[pa.array(list(map(squeeze, c)), pa.binary()) for c in columns], pa.array([t.tobytes() for t, _ in texts_of], pa.binary())],
-                    ["bucket", "asked", "frequent", "size", "keys", "words", "owners", "n", "texts"],
+                    ["bucket", "block", "asked", "frequent", "size", "keys", "words", "owners", "n", "texts"],
                 )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +202,10 @@ def packed_pairs(texts: DataFrame, model: Automaton, asked: bool) -> DataFrame:
 
 
 def pair_gains(texts: DataFrame, model: Automaton, pairs: DataFrame) -> DataFrame:
-    """``(text_key, gain)``: what the counts of pairs that are no arcs add to the log10 weights of all texts with that hash."""
+    """``(text_key, gain)``: what the counts of pairs that are no arcs add to the log10 weights of all texts with that hash.
+
+    A bucket answers each block of texts with one row, and the answers of a block are added up together.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def unpack(rows: pa.Table, name: str, kind: type) -> np.ndarray:
@@ -229,13 +234,24 @@ def pair_gains(texts: DataFrame, model: Automaton, pairs: DataFrame) -> DataFram
                     words, total = np.unique(words, return_counts=True)
                     uses = total[locate(words, second[found])]
                 gain = np.log10(1 + n[place[found]] * shared.value.tokens / (PRIOR * (uses - DISCOUNT)))
-                texts = [np.frombuffer(x, dtype=np.int64) for x in wanted.column("texts").to_pylist()]
-                before = np.repeat(np.cumsum([0, *map(len, texts)])[:-1], wanted.column("size").to_numpy())
-                owners, which = np.unique(np.concatenate(texts)[before + unpack(wanted, "owners", np.uint32)][found], return_inverse=True)
-                yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(np.bincount(which, gain))], ["text_key", "gain"])
+                row = np.repeat(np.arange(wanted.num_rows), wanted.column("size").to_numpy())[found]
+                starts, owners = np.searchsorted(row, np.arange(wanted.num_rows + 1)), unpack(wanted, "owners", np.uint32)[found]
+                texts, gains = [], []
+                for start, stop, keys_of in zip(starts, starts[1:], wanted.column("texts").to_pylist()):
+                    own, which = np.unique(owners[start:stop], return_inverse=True)
+                    texts.append(np.frombuffer(keys_of, dtype=np.int64)[own].tobytes())
+                    gains.append(np.bincount(which, gain[start:stop]).tobytes())
+                yield pa.RecordBatch.from_arrays([wanted.column("block").combine_chunks(), pa.array(texts, pa.binary()), pa.array(gains, pa.binary())], ["block", "texts", "gains"])
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in runs(batches, "block"):
+            texts, gains = (np.frombuffer(b"".join(table.column(c).to_pylist()), dtype=kind) for c, kind in (("texts", np.int64), ("gains", np.float64)))
+            owners, which = np.unique(texts, return_inverse=True)
+            yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(np.bincount(which, gains, minlength=len(owners)))], ["text_key", "gain"])
 
     met = pairs.union(packed_pairs(texts, model, True)).repartition("bucket").sortWithinPartitions("bucket")
-    return met.mapInArrow(run, "text_key long, gain double").groupBy("text_key").agg(F.sum("gain").alias("gain"))
+    answers = met.mapInArrow(run, "block long, texts binary, gains binary").repartition("block").sortWithinPartitions("block")
+    return answers.mapInArrow(total, "text_key long, gain double").groupBy("text_key").agg(F.sum("gain").alias("gain"))
 
 
 def train(texts: DataFrame) -> tuple[Automaton, Counts]:

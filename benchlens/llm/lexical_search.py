@@ -67,7 +67,7 @@ def summed(rows: np.ndarray, hashes: np.ndarray, tfs: np.ndarray) -> tuple[np.nd
 
 
 class Index(NamedTuple):
-    """``strata`` is a stored table of the documents' terms in the order of their normaliser ``m``."""
+    """``strata`` is a stored table of the documents' terms; each of its files is in the order of their normaliser ``m``."""
 
     strata: DataFrame
     documents: int
@@ -82,7 +82,7 @@ def build_index(docs: DataFrame) -> Index:
     documents, terms = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     normaliser = F.expr(f"{100 - LENGTH_SHARE} + ({LENGTH_SHARE} * n * {documents}L) div {max(terms, 1)}L")
     path = fresh_dir(spark, "term-strata")
-    ordered = counts.select(normaliser.alias("m"), "id", "terms", "tfs").repartitionByRange("m", "id").sortWithinPartitions("m", "id")
+    ordered = counts.select(normaliser.alias("m"), "id", "terms", "tfs").hint("rebalance", "m").sortWithinPartitions("m", "id")
     ordered.write.parquet(path)
     return Index(spark.read.parquet(path), documents)
 
