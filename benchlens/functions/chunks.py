@@ -43,6 +43,19 @@ def is_json_object(payload: Column) -> Column:
     return F.coalesce(F.json_object_keys(payload).isNotNull(), F.lit(False))
 
 
+#: Field of a parsed chunk that holds the payload if the parser found fault with it.
+FAULTY = "_faulty"
+
+
 def parse_chunk(payload: Column) -> Column:
-    """Parse a chunk payload into the fixed chunk struct."""
-    return F.from_json(payload, CHUNK_SCHEMA)
+    """Parse a chunk payload into the fixed chunk struct and the field ``FAULTY``."""
+    return F.from_json(payload, f"struct<{CHUNK_SCHEMA}, {FAULTY}: string>", {"columnNameOfCorruptRecord": FAULTY})
+
+
+def is_chunk(payload: Column, parsed: Column) -> Column:
+    """Whether the payload is a JSON object.
+
+    The parser also finds fault with objects whose fields have other types than
+    expected, so only the payloads that it rejects are looked at again.
+    """
+    return parsed.isNotNull() & F.when(parsed[FAULTY].isNull(), F.lit(True)).otherwise(is_json_object(payload))

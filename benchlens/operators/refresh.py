@@ -10,8 +10,8 @@ Layout under the table folder:
 The table is the rows of each run's active segment in the latest manifest.
 A refresh fingerprints every accepted run folder, writes segments only for
 new or changed folders (all of them if the output columns change), then
-writes the next manifest. Unchanged folders keep their files; a failure
-before the manifest is written leaves the previous table as it was.
+writes the next manifest. Unchanged folders keep their files. Only complete
+manifests count, so a failure at any point leaves the previous table as it was.
 """
 
 from __future__ import annotations
@@ -23,15 +23,19 @@ from pyspark.sql import functions as F
 
 from benchlens.functions.run_names import name_matches
 from benchlens.operators.combine import combine_runs, discover_runs
+from benchlens.session import path_exists
 
 ROW_SCHEMA = "line_no int, values map<string,string>, run_dir string, version int"
-MANIFEST_SCHEMA = "run_dir string, version int, fingerprint string, columns string, v int"
+MANIFEST_SCHEMA = "run_dir string, version int, fingerprint string, columns string"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def manifest_numbers(spark: SparkSession, table: str) -> list[tuple[int, bool]]:
+    """Number of every manifest, latest first, and whether it was written to its end; there is one for each refresh."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/manifest")
+    storage = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [entry.getPath().getName() for entry in storage.listStatus(place)] if storage.exists(place) else []
+    numbers = sorted((int(name[2:]) for name in names if name.startswith("v=")), reverse=True)
+    return [(n, path_exists(spark, f"{table}/manifest/v={n}/_SUCCESS")) for n in numbers]
 
 
 def run_fingerprints(listing: DataFrame, result_files: DataFrame, allow_suffix: bool) -> DataFrame:
@@ -44,11 +48,9 @@ def run_fingerprints(listing: DataFrame, result_files: DataFrame, allow_suffix:
 
 
 def current_manifest(spark: SparkSession, table: str) -> DataFrame | None:
-    """The latest manifest of a stored table, or None when the table does not exist yet."""
-    if not _exists(spark, f"{table}/manifest"):
-        return None
-    m = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{table}/manifest")
-    return m.join(m.agg(F.max("v").alias("v")), "v")
+    """The latest complete manifest of a stored table, or None when the table does not exist yet."""
+    latest = next((n for n, complete in manifest_numbers(spark, table) if complete), None)
+    return None if latest is None else spark.read.schema(MANIFEST_SCHEMA).parquet(f"{table}/manifest/v={latest}")
 
 
 def read_combined_table(spark: SparkSession, table: str) -> DataFrame:
@@ -77,7 +79,6 @@ def refresh_combined(spark: SparkSession, listing: DataFrame, result_files: Data
         changed = prints
         keep = None
     else:
-        last = old.agg(F.max("v").alias("v")).first()
         same = prints.join(old.select("run_dir", "fingerprint", "columns", F.col("version").alias("old_version")),
                            ["run_dir", "fingerprint", "columns"], "left")
         same = same.persist()
@@ -94,8 +95,9 @@ def refresh_combined(spark: SparkSession, listing: DataFrame, result_files: Data
     manifest = changed.select("run_dir", F.lit(version).alias("version"), "fingerprint", "columns")
     if keep is not None:
         manifest = manifest.unionByName(keep)
-    next_v = 1 if old is None else int(last["v"]) + 1
-    manifest.write.mode("errorifexists").parquet(f"{table}/manifest/v={next_v}")
+    # An attempt that died while it wrote its manifest has used up its number.
+    taken = max((n for n, _ in manifest_numbers(spark, table)), default=0)
+    manifest.write.mode("errorifexists").parquet(f"{table}/manifest/v={taken + 1}")
     if old is not None:
         same.unpersist()
     return read_combined_table(spark, table)

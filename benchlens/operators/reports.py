@@ -7,6 +7,8 @@ poisons an aggregate. Grouping keys are filtered for NULL explicitly.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -135,9 +137,22 @@ def approx_baseline_throughput(labelled: DataFrame, accuracy: int = 10000) -> Da
     )
 
 
+#: Columns of labelled results that the slowdown needs.
+SLOWDOWN_COLUMNS = ["run_dir", "line_no", "model_clean", "engine", "concurrency", "predicted_per_second"]
+#: Most baselines that are sent to every task.
+BROADCAST_BASELINES = 100_000
+
+
 def request_slowdown(labelled: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Per request at concurrency other than 1: baseline throughput over its own."""
+    """Per request at concurrency other than 1: baseline throughput over its own.
+
+    A few families hold most requests. Their rows stay where they are as long as
+    the baselines, one for each family and engine, are few enough to be sent to
+    every task; ``baseline`` should be stored, as its rows are counted first.
+    """
     loaded = labelled.where(F.coalesce(F.col("concurrency") != 1, F.lit(False)))
+    if baseline.limit(BROADCAST_BASELINES + 1).count() <= BROADCAST_BASELINES:
+        baseline = F.broadcast(baseline)
     joined = loaded.join(baseline, ["model_clean", "engine"], "left")
     b, tps = F.col("baseline_tps"), F.col("predicted_per_second")
     slowdown = (
@@ -228,6 +243,33 @@ def memory_by_length(results: DataFrame, model: str = DEFAULT_MEMORY_MODEL) -> D
     )
 
 
+def memory_of_models(results: DataFrame) -> DataFrame:
+    """:func:`memory_by_length` of every model in the results."""
+    rows = memory_cohort(results, F.col("model")).where(F.col("engine").isNotNull())
+    return rows.groupBy("model", "prompt_length", "engine").agg(F.avg("peak_memory_mb").alias("mean_peak_memory_mb"))
+
+
+def report_figures(slowdown_means: DataFrame, results: DataFrame) -> DataFrame:
+    """The figures of all reports as ``(report, model, engine, level, value)``.
+
+    ``level`` is the concurrency of a slowdown, the prompt length of a latency or
+    memory figure, and the node count in the node-scaling report.
+    """
+    latency = latency_by_group(label_dimensions(label_models(results)))
+    family, length = F.regexp_extract("group", "^(.*) - ([^-]*)$", 1), F.regexp_extract("group", "^(.*) - ([^-]*)$", 2)
+    cells = [F.struct(F.lit(fam).alias("model"), F.lit(eng.lower()).alias("engine"), F.col(_column_key(fam, eng)).alias("value")) for fam, eng in TTFT_MATRIX_COLUMNS]
+    scaling = ttft_matrix(ttft_by_nodes(results)).select("n", F.inline(F.array(*cells))).where("value is not null")
+    reports = {
+        "slowdown": slowdown_means.select(F.col("model_clean").alias("model"), "engine", F.col("concurrency").alias("level"), F.col("avg_slowdown").alias("value")),
+        "ttft": latency.select(family.alias("model"), "engine", length.alias("level"), F.col("mean_ttft_ms").alias("value")),
+        "tpot": latency.select(family.alias("model"), "engine", length.alias("level"), F.col("mean_tpot_ms").alias("value")),
+        "node_scaling": scaling.select("model", "engine", F.col("n").alias("level"), "value"),
+        "memory": memory_of_models(results).select("model", "engine", F.col("prompt_length").alias("level"), F.col("mean_peak_memory_mb").alias("value")),
+    }
+    figures = [df.select(F.lit(name).alias("report"), "model", "engine", F.col("level").cast("string").alias("level"), "value") for name, df in reports.items()]
+    return reduce(DataFrame.unionByName, figures)
+
+
 def report_extents(slowdown_means: DataFrame, results: DataFrame, model: str = DEFAULT_MEMORY_MODEL) -> DataFrame:
     """Chart bounds: max mean slowdown, 1.1 x max TPOT, 1.15 x max cohort peak memory."""
     s = F.col("avg_slowdown")

@@ -17,7 +17,7 @@ from benchlens.functions.chunks import (
     TIMING_FIELDS,
     TIMING_VALUES,
     data_payload,
-    is_json_object,
+    is_chunk,
     parse_chunk,
 )
 from benchlens.functions.numeric import floor_div
@@ -56,10 +56,9 @@ def decode_lines(stream: DataFrame, keep_line: bool = False) -> DataFrame:
     ).select(
         "*",
         (F.col("_is_data") & ~F.col("_is_done")).alias("_json_chunk"),
-    ).select(
-        "*",
-        (F.col("_json_chunk") & is_json_object(F.col("_payload"))).alias("_valid"),
-    ).select("*", F.when(F.col("_valid"), parse_chunk(F.col("_payload"))).alias("_chunk"))
+    ).select("*", F.when(F.col("_json_chunk"), parse_chunk(F.col("_payload"))).alias("_parsed")).select(
+        "*", (F.col("_json_chunk") & is_chunk(F.col("_payload"), F.col("_parsed"))).alias("_valid"),
+    ).select("*", F.when(F.col("_valid"), F.col("_parsed")).alias("_chunk"))
     chunk = F.col("_chunk")
     first = F.get(chunk["choices"], 0)
     timings = chunk["timings"]

@@ -17,9 +17,16 @@ from benchlens.functions.numeric import fixed1, floor_div, round_half_even, stri
 INTEGER = r"^[+-]?[0-9]+$"
 DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# Sides of a node's log: a request's start comes before the readings of the same time, its end after them.
+START, READING, END = 0, 1, 2
+
 # Width of the time buckets used to pair readings with request spans.
 BUCKET_SECONDS = 60
 
+# Readings are chained to their predecessor within hour buckets; one summary
+# row per (run, node, hour) carries the chain across buckets.
+CHAIN_BUCKET_SECONDS = 3600
+
 
 def decode_node_samples(readings: DataFrame) -> DataFrame:
     """CPU percent and cumulative rx/tx byte counters of every reading.
@@ -91,6 +98,17 @@ def _bucket(ts):
     return floor_div(F.unix_micros(ts), BUCKET_SECONDS * 1_000_000)
 
 
+def spans_with_readings(spans: DataFrame, samples: DataFrame) -> DataFrame:
+    """The rows of ``spans`` during which at least one of the readings was taken."""
+    minutes = spans.withColumn("bucket", F.explode(F.sequence(_bucket(F.col("start_ts")), _bucket(F.col("end_ts"))))).alias("p")
+    readings = samples.select("run_name", "ts", _bucket(F.col("ts")).alias("bucket")).alias("s")
+    inside = (
+        (F.col("p.run_name") == F.col("s.run_name")) & (F.col("p.bucket") == F.col("s.bucket"))
+        & F.col("s.ts").between(F.col("p.start_ts"), F.col("p.end_ts"))
+    )
+    return minutes.join(readings, inside, "left_semi").drop("bucket")
+
+
 def grouped_request_samples(spans: DataFrame, samples: DataFrame) -> DataFrame:
     """Per (request, node): the readings inside the request's closed span, sorted by time.
 
@@ -126,27 +144,69 @@ def samples_in_request(spans: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
-def node_usage_from_groups(grouped: DataFrame) -> DataFrame:
-    """Mean CPU of loop readings and network deltas between the first and last readings."""
-    s = F.col("samples")
-    n = F.size(s)
-    loop = F.slice(s, 2, F.greatest(n - 2, F.lit(0)))
-    loop_sum = F.aggregate(loop, F.lit(0.0), lambda acc, x: acc + x["cpu"])
-    cpu = F.when(n > 2, round_half_even(loop_sum / (n - 2), 1)).otherwise(F.lit(0.0))
-    first, last = F.get(s, 0), F.element_at(s, -1)
+def node_usage(spans: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per request and node with at least one reading: CPU percent, rx and tx kilobytes.
+
+    CPU is the mean of the readings between the first and the last one, traffic
+    the difference between these two. No request meets its readings one by one:
+    readings are counted and their CPU is added up along each node's log, and a
+    request looks up the totals, and the readings next to it, at its start and
+    its end. The log is cut into hours, so that a long run spreads over many
+    tasks; one summary row for each hour carries totals and readings across.
+    """
+    hour = floor_div(F.unix_micros(F.col("ts")), CHAIN_BUCKET_SECONDS * 1_000_000).alias("hour")
+    reading = F.struct("ts", "cpu", "rx", "tx").alias("reading")
+    edges = F.array(F.struct(F.col("start_ts").alias("ts"), F.lit(START).alias("side")), F.struct(F.col("end_ts").alias("ts"), F.lit(END).alias("side")))
+    asked = spans.select("run_name", "request_id", F.explode(edges).alias("e")).join(run_nodes(samples), "run_name")
+    log = samples.select("run_name", "node", "node_idx", "ts", F.lit(READING).alias("side"), reading).unionByName(
+        asked.select("run_name", "node", "node_idx", "e.ts", "e.side", "request_id"), allowMissingColumns=True
+    ).select("*", hour, _micro_percent(F.col("reading.cpu")).alias("cpu"))
+
+    in_hour, node = ["run_name", "node", "hour"], ["run_name", "node"]
+    before = Window.partitionBy(*in_hour).orderBy("ts", "side", "reading").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = Window.partitionBy(*in_hour).orderBy(F.desc("ts"), F.desc("side"), F.desc("reading")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    looked_up = log.select(
+        "*", F.count("reading").over(before).alias("n"), F.sum("cpu").over(before).alias("total"),
+        F.last("reading", True).over(before).alias("previous"), F.last("reading", True).over(after).alias("next"),
+    ).where(F.col("side") != READING)
+
+    earlier = Window.partitionBy(*node).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*node).orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = log.groupBy(*in_hour).agg(F.count("reading").alias("n"), F.sum("cpu").alias("total"), F.min("reading").alias("first"), F.max("reading").alias("last"))
+    carried = hours.select(
+        *in_hour, F.sum("n").over(earlier).alias("n_before"), F.sum("total").over(earlier).alias("total_before"),
+        F.last("last", True).over(earlier).alias("last_before"), F.last("first", True).over(later).alias("first_after"),
+    )
+    zero = F.lit(0).cast("long")
+    edge = looked_up.join(carried, in_hour).select(
+        "request_id", "node", "node_idx", "side",
+        (F.col("n") + F.coalesce("n_before", zero)).alias("n"), (F.coalesce("total", zero) + F.coalesce("total_before", zero)).alias("total"),
+        F.when(F.col("side") == START, F.coalesce("next", "first_after")).otherwise(F.coalesce("previous", "last_before")).alias("reading"),
+    )
+
+    def at(side: int, column: str):
+        return F.max(F.when(F.col("side") == side, F.col(column)))
+
+    both = edge.groupBy("request_id", "node", "node_idx").agg(
+        (at(END, "n") - at(START, "n")).alias("n"), (at(END, "total") - at(START, "total")).alias("total"),
+        at(START, "reading").alias("first"), at(END, "reading").alias("last"),
+    ).where("n > 0")
+    between = F.col("total") - _micro_percent(F.col("first.cpu")) - _micro_percent(F.col("last.cpu"))
+    none = F.lit(0.0)
 
-    def delta_kb(field):
-        return F.when(n >= 2, round_half_even((last[field] - first[field]).cast("double") / 1024, 1)).otherwise(F.lit(0.0))
+    def increase_kb(field: str):
+        return F.when(F.col("n") > 1, round_half_even((F.col("last")[field] - F.col("first")[field]).cast("double") / 1024, 1)).otherwise(none)
 
-    return grouped.select(
+    return both.select(
         "request_id", "node", "node_idx",
-        cpu.alias("cpu_pct"), delta_kb("rx").alias("rx_kb"), delta_kb("tx").alias("tx_kb"),
+        F.when(F.col("n") > 2, round_half_even(between.cast("double") / 1e6 / (F.col("n") - 2), 1)).otherwise(none).alias("cpu_pct"),
+        increase_kb("rx").alias("rx_kb"), increase_kb("tx").alias("tx_kb"),
     )
 
 
-def node_usage(spans: DataFrame, samples: DataFrame) -> DataFrame:
-    """Per request and node with at least one reading: CPU percent, rx and tx kilobytes."""
-    return node_usage_from_groups(grouped_request_samples(spans, samples))
+def _micro_percent(cpu):
+    """CPU percent in millionths as a whole number, so that totals and their differences are exact."""
+    return F.when(cpu.isNotNull(), F.round(F.least(F.greatest(cpu, F.lit(-1e6)), F.lit(1e6)) * 1e6).cast("long"))
 
 
 def pack_node_usage(usage: DataFrame) -> DataFrame:
@@ -241,11 +301,6 @@ def attach_peak_memory(tagged: DataFrame, peaks: DataFrame) -> DataFrame:
     )
 
 
-# Readings are chained to their predecessor within hour buckets; one summary
-# row per (run, node, hour) carries the chain across buckets.
-CHAIN_BUCKET_SECONDS = 3600
-
-
 def node_usage_by_phase(spans: DataFrame, samples: DataFrame) -> DataFrame:
     """Per run, node and phase: readings, mean CPU percent, and kilobytes received and sent.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from benchlens.functions.labels import LENGTHS, domain_rank, engine_from_flag
+from benchlens.functions.numeric import floor_div
 
 ALL_CATEGORIES = "__all__"
 UNKNOWN_LENGTH = "unknown"
@@ -44,6 +45,26 @@ def load_prompts(prompt_sets: DataFrame) -> DataFrame:
     )
 
 
+#: Positions of a category that one task numbers.
+NUMBERED_POSITIONS = 10_000
+
+
+def with_running_number(prompts: DataFrame, group: list, order: list) -> DataFrame:
+    """``prompts`` with ``prompt_id``, counting from 1 within ``group`` by ``order`` and then by position.
+
+    Categories are numbered in pieces of ``NUMBERED_POSITIONS`` positions. Only the
+    sizes of the pieces are added up in one place, so no task holds the prompts
+    of a whole category.
+    """
+    pieces = prompts.withColumn("_piece", floor_div(F.col("position").cast("long"), NUMBERED_POSITIONS))
+    keys = [*group, *order, "_piece"]
+    earlier = Window.partitionBy(*group).orderBy(*order, "_piece").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = pieces.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+    starts = sizes.select(*keys, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
+    own = F.row_number().over(Window.partitionBy(*keys).orderBy("position"))
+    return pieces.withColumn("_own", own).join(starts, keys).withColumn("prompt_id", (F.col("_start") + F.col("_own")).cast("int"))
+
+
 def number_prompts(prompt_sets: DataFrame, catalog: str | None = None, length: str | None = None) -> DataFrame:
     """Prompts of one category numbered from 1 in position order.
 
@@ -56,22 +77,15 @@ def number_prompts(prompt_sets: DataFrame, catalog: str | None = None, length: s
     if catalog is not None:
         prompts = prompts.where(F.col("catalog") == catalog)
     if length == ALL_CATEGORIES:
-        w = Window.partitionBy("catalog").orderBy(category_order(F.col("category")), "category", "position")
-        return prompts.select(
-            "catalog", F.lit(UNKNOWN_LENGTH).alias("prompt_length"),
-            F.row_number().over(w).cast("int").alias("prompt_id"),
-            F.col("position").cast("int").alias("position"), "prompt",
-        )
-    if length is not None:
-        prompts = prompts.where(F.col("category") == length)
-        if prompts.select("category").limit(1).count() == 0:
-            raise ValueError(f"prompt category {length!r} not in catalogue {catalog!r}")
-    w = Window.partitionBy("catalog", "category").orderBy("position")
-    return prompts.select(
-        "catalog", F.col("category").alias("prompt_length"),
-        F.row_number().over(w).cast("int").alias("prompt_id"),
-        F.col("position").cast("int").alias("position"), "prompt",
-    )
+        ranked = prompts.withColumn("_rank", category_order(F.col("category")))
+        numbered, prompt_length = with_running_number(ranked, ["catalog"], ["_rank", "category"]), F.lit(UNKNOWN_LENGTH)
+    else:
+        if length is not None:
+            prompts = prompts.where(F.col("category") == length)
+            if prompts.select("category").limit(1).count() == 0:
+                raise ValueError(f"prompt category {length!r} not in catalogue {catalog!r}")
+        numbered, prompt_length = with_running_number(prompts, ["catalog", "category"], []), F.col("category")
+    return numbered.select("catalog", prompt_length.alias("prompt_length"), "prompt_id", F.col("position").cast("int").alias("position"), "prompt")
 
 
 def sweep_grid(sweeps: DataFrame) -> DataFrame:

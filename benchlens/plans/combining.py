@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,20 +14,24 @@ from benchlens.sinks import writers as wr
 from benchlens.sources import files
 from benchlens.sources.tables import Tables
 
-# Name grammar used by the single-table views of the run dimension.
-DEFAULT_ALLOW_SUFFIX = True
-
 
 def discover_runs(spark: SparkSession, root: str) -> DataFrame:
     return cb.discover_runs(Tables(spark, root).run_listing)
 
 
-def parse_run_names(spark: SparkSession, root: str, allow_suffix: bool = DEFAULT_ALLOW_SUFFIX) -> DataFrame:
-    return cb.parse_run_names(cb.discover_runs(Tables(spark, root).run_listing), allow_suffix)
+def both_grammars(spark: SparkSession, root: str, view: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """A view of the run folders under the strict name grammar and under the one with ``__c<int>``, told apart by ``allow_suffix``."""
+    runs = cb.discover_runs(Tables(spark, root).run_listing)
+    strict, suffixed = (view(runs, allowed).select(F.lit(allowed).alias("allow_suffix"), "*") for allowed in (False, True))
+    return strict.unionByName(suffixed)
+
 
+def parse_run_names(spark: SparkSession, root: str) -> DataFrame:
+    return both_grammars(spark, root, cb.parse_run_names)
 
-def audit_runs(spark: SparkSession, root: str, allow_suffix: bool = DEFAULT_ALLOW_SUFFIX) -> DataFrame:
-    return cb.audit_runs(cb.discover_runs(Tables(spark, root).run_listing), allow_suffix)
+
+def audit_runs(spark: SparkSession, root: str) -> DataFrame:
+    return both_grammars(spark, root, cb.audit_runs)
 
 
 def scan_run_results(spark: SparkSession, root: str) -> DataFrame:
@@ -60,17 +66,24 @@ def combine_runs_concurrency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def combine_and_write(spark: SparkSession, root: str, allow_suffix: bool, backfill_memory: bool) -> DataFrame:
-    """Run the combine job into a new folder and return the combined rows."""
-    comb = combined(spark, root, allow_suffix, backfill_memory)
-    write_outputs(spark, root, comb, fresh_dir(spark, "combine"), allow_suffix)
+    """Run the combine job into a new folder and return the combined rows, which are stored there, too."""
+    out = fresh_dir(spark, "combine")
+    comb = stored(spark, combined(spark, root, allow_suffix, backfill_memory), f"{out}/rows")
+    write_outputs(spark, root, comb, out, allow_suffix)
     return comb.rows
 
 
+def stored(spark: SparkSession, comb: cb.Combined, path: str) -> cb.Combined:
+    """The same combined rows, read from a table written once."""
+    comb.rows.write.parquet(path)
+    return cb.Combined(spark.read.schema(comb.rows.schema).parquet(path), comb.columns)
+
+
 def write_outputs(spark: SparkSession, root: str, comb: cb.Combined, out_path: str, allow_suffix: bool) -> dict:
     """Write the combined CSV, its row count and the audit of skipped folders; return where they are."""
     rows = wr.write_combined(comb, f"{out_path}/combined")
     spark.range(1).select(F.lit(rows).cast("long").alias("rows_written")).write.parquet(f"{out_path}/count")
-    audit_runs(spark, root, allow_suffix).write.parquet(f"{out_path}/skipped")
+    cb.audit_runs(cb.discover_runs(Tables(spark, root).run_listing), allow_suffix).write.parquet(f"{out_path}/skipped")
     return {"rows_written": rows, "combined": f"{out_path}/combined", "skipped": f"{out_path}/skipped"}
 
 
@@ -80,7 +93,8 @@ def run_combine_job(spark: SparkSession, root: str, out_path: str, allow_suffix:
 
     Fails without writing when no accepted run has rows.
     """
-    return write_outputs(spark, root, combined(spark, root, allow_suffix, backfill_memory), out_path, allow_suffix)
+    comb = stored(spark, combined(spark, root, allow_suffix, backfill_memory), fresh_dir(spark, "combine-rows"))
+    return write_outputs(spark, root, comb, out_path, allow_suffix)
 
 
 def combine_folder(spark: SparkSession, path: str, allow_suffix: bool = True, backfill_memory: bool = True) -> cb.Combined:
@@ -90,7 +104,8 @@ def combine_folder(spark: SparkSession, path: str, allow_suffix: bool = True, ba
 
 def write_combined(spark: SparkSession, root: str) -> DataFrame:
     """Combined table (suffixes allowed) written as one ordered CSV; returns its row count."""
-    rows = wr.write_combined(combined(spark, root, True, True), fresh_dir(spark, "combined"))
+    comb = stored(spark, combined(spark, root, True, True), fresh_dir(spark, "combine-rows"))
+    rows = wr.write_combined(comb, fresh_dir(spark, "combined"))
     return spark.createDataFrame([(rows,)], "rows_written long")
 
 

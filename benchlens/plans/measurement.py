@@ -68,7 +68,9 @@ def samples_in_request(spark: SparkSession, root: str) -> DataFrame:
 
 
 def node_usage(spark: SparkSession, root: str) -> DataFrame:
-    return tm.node_usage(*_spans_and_samples(spark, root))
+    """Usage per request and node; the decoded readings are stored, as they are read twice."""
+    spans, samples = _spans_and_samples(spark, root)
+    return tm.node_usage(spans, reliable_checkpoint(samples))
 
 
 def node_usage_by_phase(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +80,7 @@ def node_usage_by_phase(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pack_node_usage(spark: SparkSession, root: str) -> DataFrame:
-    return tm.pack_node_usage(tm.node_usage(*_spans_and_samples(spark, root)))
+    return tm.pack_node_usage(node_usage(spark, root))
 
 
 def decode_memory_samples(spark: SparkSession, root: str) -> DataFrame:
@@ -121,16 +123,17 @@ def measure(t: Tables, plans: DataFrame, keep_text: bool = False, folded: DataFr
         folded = reliable_checkpoint(folded)
     metrics = st.request_metrics_from_fold(folded)
     tagged = wl.tag_measurements(metrics, plans, keep=tuple(c for c in metrics.columns if c not in ("run_name", "request_id")))
-    usage = tm.node_usage(tm.request_spans(folded), tm.decode_node_samples(t.node_readings))
+    usage = tm.node_usage(tm.request_spans(folded), reliable_checkpoint(tm.decode_node_samples(t.node_readings)))
     nodes = tm.pack_request_nodes(folded, tm.run_nodes(t.node_readings), usage)
     peaks = tm.peak_memory(tm.decode_memory_samples(t.memory_status))
-    rows = tagged.join(peaks, "run_name", "left").join(nodes, "request_id")
-    rows = rows.withColumn(
-        "peak_memory_mb",
-        F.when(F.col("n") > 1, F.lit(None).cast("double")).otherwise(F.coalesce(F.col("peak_memory_mb"), F.lit(0.0))),
-    )
-    cols = MEASURED_COLUMNS + (["text"] if keep_text else [])
-    return rows.select(*cols)
+    rows = result_rows(tagged, nodes, peaks)
+    return rows.select(*MEASURED_COLUMNS, *(["text"] if keep_text else []))
+
+
+def result_rows(tagged: DataFrame, nodes: DataFrame, peaks: DataFrame) -> DataFrame:
+    """Tagged requests with their node lists and their run's peak memory (NULL on several nodes, 0.0 without samples)."""
+    peak = F.when(F.col("n") > 1, F.lit(None).cast("double")).otherwise(F.coalesce(F.col("peak_memory_mb"), F.lit(0.0)))
+    return tagged.join(peaks, "run_name", "left").join(nodes, "request_id").withColumn("peak_memory_mb", peak)
 
 
 def measured_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -28,8 +28,8 @@ def slice_results(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _labelled_concurrency(spark, root):
-    return rp.label_models(results_concurrency(spark, root))
+def _labelled_concurrency(spark: SparkSession, root: str) -> DataFrame:
+    return rp.label_models(results_concurrency(spark, root)).select(*rp.SLOWDOWN_COLUMNS)
 
 
 def baseline_throughput(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +49,7 @@ def request_slowdown(spark: SparkSession, root: str) -> DataFrame:
     checkpointed once instead of recombined from the results files three times.
     """
     labelled = reliable_checkpoint(_labelled_concurrency(spark, root))
-    return rp.request_slowdown(labelled, rp.baseline_throughput(labelled))
+    return rp.request_slowdown(labelled, reliable_checkpoint(rp.baseline_throughput(labelled)))
 
 
 def concurrency_slowdown(spark: SparkSession, root: str) -> DataFrame:

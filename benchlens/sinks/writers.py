@@ -11,12 +11,24 @@ write can be checked by reading it back.
 
 from __future__ import annotations
 
+import csv
+import io
+import uuid
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from benchlens.operators.combine import Combined, combined_table
 from benchlens.operators.reports import SUMMARY_METRICS, SUMMARY_META
+from benchlens.session import fresh_dir, path_exists, shuffle_partitions
+
+#: Bytes that are copied at once when files are joined.
+COPIED_BYTES = 1 << 20
 
 # CSV dialect of every file written: comma, double-quote quoting, doubled quotes.
 CSV_DIALECT = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "encoding": "UTF-8",
@@ -37,23 +49,29 @@ RESULT_FILE_COLUMNS = [
 NOT_MEASURED = "N/A"
 
 
-def write_results(measured: DataFrame, path: str) -> None:
-    """One results CSV folder per run; ``True``/``False`` and ``N/A`` spelled as on disk."""
-    write_results_mode(measured, path, "errorifexists")
-
-
-def write_results_mode(measured: DataFrame, path: str, mode: str) -> None:
-    """:func:`write_results` with an explicit save mode (``overwrite`` for replayable batches)."""
+def result_cells(measured: DataFrame, *others: str) -> DataFrame:
+    """The 25 columns as they are spelled on disk: ``True``/``False``, and ``N/A`` for memory not measured."""
     cols = []
-    for name, dtype in RESULT_FILE_COLUMNS:
+    for name, _ in RESULT_FILE_COLUMNS:
         c = F.col(name)
         if name == "truncated":
             c = F.when(c, F.lit("True")).otherwise(F.lit("False"))
         elif name == "peak_memory_mb":
             c = F.when(c.isNull(), F.lit(NOT_MEASURED)).otherwise(c.cast("string"))
         cols.append(c.alias(name))
-    out = measured.select(*cols, "run_name").hint("rebalance", "run_name")
-    out.write.mode(mode).partitionBy("run_name").options(**CSV_DIALECT).csv(path)
+    return measured.select(*cols, *others)
+
+
+def write_results(measured: DataFrame, path: str) -> None:
+    """One results CSV folder per run."""
+    out = result_cells(measured, "run_name").hint("rebalance", "run_name")
+    out.write.mode("errorifexists").partitionBy("run_name").options(**CSV_DIALECT).csv(path)
+
+
+def write_result_parts(measured: DataFrame, path: str) -> None:
+    """Add rows to the runs' results folders, in a part for each ``batch_id``; a part written before is replaced."""
+    out = result_cells(measured, "run_name", "batch_id").hint("rebalance", "run_name", "batch_id")
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_name", "batch_id").options(**CSV_DIALECT).csv(path)
 
 
 def read_results_folders(spark: SparkSession, path: str) -> DataFrame:
@@ -129,14 +147,73 @@ def read_memory_folders(spark: SparkSession, path: str) -> DataFrame:
 def write_combined(combined: Combined, path: str) -> int:
     """Write the combined table as one CSV file in run-name byte order; return its row count.
 
-    Raises ``ValueError`` and writes nothing when there are no rows. One
-    task sorts and writes the file, so its order does not depend on how
-    partitions are fetched.
+    Raises ``ValueError`` and writes nothing to ``path`` when there are no rows.
+    Rows are sorted and formatted by many tasks, each with a range of run names; one
+    last task joins their finished files.
     """
-    table = combined_table(combined)
-    if table.isEmpty():
+    spark = combined.rows.sparkSession
+    if path_exists(spark, path):
+        raise FileExistsError(path)
+    seen, parts = Observation("combined"), fresh_dir(spark, "combined-parts")
+    ordered = combined_table(combined).repartitionByRange("run_dir", "line_no").sortWithinPartitions("run_dir", "line_no")
+    cells = ordered.observe(seen, F.count(F.lit(1)).alias("rows")).drop("run_dir", "line_no")
+    cells.write.options(**CSV_DIALECT | {"header": "false"}).csv(parts)
+    if not seen.get["rows"]:
         raise ValueError("no combined rows to write")
-    seen = Observation("combined")
-    ordered = table.coalesce(1).sortWithinPartitions("run_dir", "line_no").observe(seen, F.count(F.lit(1)).alias("rows"))
-    ordered.drop("run_dir", "line_no").write.mode("errorifexists").options(**CSV_DIALECT).csv(path)
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(combined.columns)
+    join_files(spark, header.getvalue(), parts, path)
     return int(seen.get["rows"])
+
+
+def join_files(spark: SparkSession, header: str, parts: str, path: str) -> None:
+    """Join the part files of the folder ``parts`` to the only file of the folder ``path``."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            storage, source = fs.FileSystem.from_uri(parts)
+            join_parts(storage, header, source, fs.FileSystem.from_uri(path)[1], "part-00000.csv")
+            yield batch
+
+    spark.range(0, 1, 1, 1).mapInArrow(join, "id long").collect()
+
+
+def join_parts(storage: fs.FileSystem, header: str, source: str, folder: str, name: str) -> None:
+    """Copy finished part files, in their order and below ``header``, to one file, which appears when it is whole."""
+    files = [f for f in storage.get_file_info(fs.FileSelector(source)) if f.base_name.startswith("part-")]
+    storage.create_dir(folder)
+    attempt = f"{folder}/_{uuid.uuid4().hex}"
+    with storage.open_output_stream(attempt) as out:
+        out.write(header.encode())
+        for file in sorted(files, key=lambda f: int(f.base_name.split("-")[1])):
+            with storage.open_input_stream(file.path) as piece:
+                while chunk := piece.read(COPIED_BYTES):
+                    out.write(chunk)
+    storage.move(attempt, f"{folder}/{name}")
+
+
+def write_results_root(measured: DataFrame, path: str) -> None:
+    """One ``<run>/results.csv`` for each run under ``path``, as the combine job reads them.
+
+    Many tasks format the rows of a run; one task for each run joins their files.
+    """
+    spark, parts = measured.sparkSession, fresh_dir(measured.sparkSession, "result-parts")
+    cells = result_cells(measured, "run_name").hint("rebalance", "run_name")
+    cells.write.partitionBy("run_name").options(**CSV_DIALECT | {"header": "false"}).csv(parts)
+    header = ",".join(name for name, _ in RESULT_FILE_COLUMNS) + "\n"
+
+    def folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            storage, source = fs.FileSystem.from_uri(parts)
+            names = [f.base_name for f in storage.get_file_info(fs.FileSelector(source)) if f.base_name.startswith("run_name=")]
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string())], ["folder"])
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            storage, source = fs.FileSystem.from_uri(parts)
+            for folder in batch.column("folder").to_pylist():
+                run = unquote(folder.partition("=")[2])
+                join_parts(storage, header, f"{source}/{folder}", f"{fs.FileSystem.from_uri(path)[1]}/{run}", "results.csv")
+            yield batch
+
+    spark.range(0, 1, 1, 1).mapInArrow(folders, "folder string").repartition(shuffle_partitions(spark), "folder").mapInArrow(join, "folder string").collect()

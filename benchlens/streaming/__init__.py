@@ -6,4 +6,5 @@ late by days in event time, so requests are closed by completeness (every
 event-time watermark. Closed requests are folded with the batch operators,
 so streaming and batch results agree by construction. Sinks are written per
 micro-batch id, which makes a replayed batch overwrite rather than duplicate.
+Between micro-batches, open requests and past readings lie in stored tables.
 """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,69 +11,132 @@ from benchlens.operators import completeness as comp
 from benchlens.operators import stream as st
 from benchlens.operators import telemetry as tm
 from benchlens.operators import workload as wl
-from benchlens.plans.measurement import MEASURED_COLUMNS
+from benchlens.plans.measurement import MEASURED_COLUMNS, result_rows
 from benchlens.sinks import writers as wr
-from benchlens.streaming.requests import closed_request_rows, read_stream, run_until_caught_up
+from benchlens.streaming.requests import RequestLog, part_of, read_stream, run_until_caught_up, together
+from benchlens.streaming.telemetry import ReadingLog, changed_spans
+
+RUN_SCHEMA = "run_name string, vmrss_kb bigint, nodes array<struct<node_idx: int, node: string>>"
+COUNT_SCHEMA = "run_name string, recorded bigint, finished bigint, warmups bigint"
 
 
-def stream_measure_runs(spark: SparkSession, stream_source: str, plans: DataFrame, readings: DataFrame,
-                        status: DataFrame, out: str, checkpoint: str, max_files: int | None = None) -> None:
-    """Closed requests become 25-column result rows appended per micro-batch and run.
+class MeasuredRuns:
+    """Result rows under ``out``: ``measured`` (Parquet) and ``results`` (CSV) have a folder for each run.
 
-    ``plans`` is the run plans table (static, one row per run); ``readings`` and ``status`` are the
-    node and memory logs, read afresh at every micro-batch. Malformed requests
-    are quarantined with their raw rows instead of measured. Each batch writes
-    under ``batch_id=<id>`` so a replayed batch overwrites its own output.
+    Inside a run's folder, rows lie by the micro-batch that closed their request.
+    What arrives later (node readings, a new node of the run, a higher memory
+    peak) replaces exactly the parts whose rows it changes.
     """
-    closed = closed_request_rows(read_stream(spark, stream_source, max_files))
-
-    def write_batch(rows: DataFrame, batch_id: int) -> None:
-        rows = rows.persist()
-        folded = st._fold(st.decode_lines(rows))
-        metrics = st.request_metrics_from_fold(folded)
-        tagged = wl.tag_measurements(metrics, plans)
-        usage = tm.node_usage(tm.request_spans(folded), tm.decode_node_samples(readings))
-        nodes = tm.pack_request_nodes(tagged, tm.run_nodes(readings), usage)
-        peaks = tm.peak_memory(tm.decode_memory_samples(status))
-        memory = tm.attach_peak_memory(tagged, peaks).select("request_id", "peak_memory_mb")
-        measured = tagged.join(metrics.drop("run_name"), "request_id").join(nodes, "request_id").join(memory, "request_id")
-        measured.select(*MEASURED_COLUMNS).write.mode("overwrite").parquet(f"{out}/measured/batch_id={batch_id}")
-        wr.write_results_mode(measured, f"{out}/results/batch_id={batch_id}", "overwrite")
-        bad = metrics.where(F.col("malformed_chunks") > 0).select("request_id")
-        rows.join(bad, "request_id", "left_semi").write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
-        rows.unpersist()
-
-    run_until_caught_up(closed, write_batch, checkpoint)
 
+    def __init__(self, spark: SparkSession, plans: DataFrame, out: str):
+        self.spark, self.plans, self.out = spark, plans, out
+        self.log, self.readings = RequestLog(spark, f"{out}/requests"), ReadingLog(spark, f"{out}/readings")
+
+    def _runs(self, batch_id: int) -> DataFrame:
+        """Memory peak and nodes of every run so far; a row for each run."""
+        if batch_id < 0:
+            return self.spark.createDataFrame([], RUN_SCHEMA)
+        return self.spark.read.schema(RUN_SCHEMA).parquet(f"{self.out}/runs/batch_id={batch_id}")
+
+    def _changed_runs(self, readings: DataFrame, status: DataFrame, batch_id: int) -> DataFrame:
+        """Bring the runs' facts up to date and return the runs whose facts changed."""
+        before = self._runs(batch_id - 1)
+        peaks = tm.decode_memory_samples(status).groupBy("run_name").agg(F.max("vmrss_kb").alias("vmrss_kb"))
+        nodes = readings.groupBy("run_name").agg(F.collect_set(F.struct("node_idx", "node")).alias("nodes"))
+        facts = before.unionByName(peaks, True).unionByName(nodes, True).groupBy("run_name").agg(
+            F.max("vmrss_kb").alias("vmrss_kb"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("nodes")))).alias("nodes")
+        )
+        facts.write.mode("overwrite").parquet(f"{self.out}/runs/batch_id={batch_id}")
+        return self._runs(batch_id).exceptAll(before).select("run_name")
+
+    def _measure(self, requests: DataFrame, batch_id: int) -> DataFrame:
+        """Result rows of tagged requests from all readings and snapshots so far."""
+        runs = self._runs(batch_id)
+        nodes = runs.select("run_name", F.explode("nodes").alias("n")).select("run_name", "n.node", "n.node_idx")
+        usage = self.readings.usage(requests.where("start_ts is not null and end_ts is not null").select("run_name", "request_id", "start_ts", "end_ts"))
+        return result_rows(requests, tm.pack_request_nodes(requests, nodes, usage), tm.peak_memory(runs))
+
+    def _tagged(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Planned requests with their metrics and markers, and the ids of malformed ones."""
+        metrics = st.request_metrics_from_fold(st._fold(st.decode_lines(rows)), keep=("start_ts", "end_ts")).drop("text")
+        tagged = wl.tag_measurements(metrics, self.plans, keep=tuple(c for c in metrics.columns if c not in ("run_name", "request_id")))
+        return tagged, metrics.where("malformed_chunks > 0").select("request_id")
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        closed = self.log.add(part_of(batch, "lines"), batch_id)
+        new_readings = self.readings.add(part_of(batch, "readings"), batch_id)
+        tagged, malformed = self._tagged(closed)
+        tagged.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_name", "batch_id").parquet(f"{self.out}/tagged")
+        closed.join(malformed, "request_id", "left_semi").write.mode("overwrite").parquet(f"{self.out}/quarantine/batch_id={batch_id}")
+
+        stored = self.spark.read.schema(f"{tagged.select(*[c for c in tagged.columns if c != 'run_name']).schema.toDDL()}, run_name string, batch_id bigint").parquet(f"{self.out}/tagged")
+        parts = stored.select("run_name", "batch_id")
+        late = changed_spans(self.log, new_readings, batch_id).select("run_name", "batch_id")
+        runs = self._changed_runs(new_readings, part_of(batch, "memory"), batch_id)
+        changed = [tuple(r) for r in parts.join(runs, "run_name", "left_semi").union(late).distinct().collect()]
+        if changed:
+            names, batches = (sorted(set(x)) for x in zip(*changed))
+            pairs = F.broadcast(self.spark.createDataFrame(changed, "run_name string, batch_id bigint"))
+            requests = stored.where(F.col("run_name").isin(names) & F.col("batch_id").isin(batches)).join(pairs, ["run_name", "batch_id"], "left_semi")
+            staged = f"{self.out}/changed/{batch_id}"
+            self._measure(requests, batch_id).select(*MEASURED_COLUMNS, "batch_id").write.mode("overwrite").parquet(staged)
+            rows = self.spark.read.parquet(staged)
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_name", "batch_id").parquet(f"{self.out}/measured")
+            wr.write_result_parts(rows, f"{self.out}/results")
+
+    def write_unfinished(self) -> None:
+        """Result rows of requests that are still open, as far as their rows have arrived."""
+        tagged, _ = self._tagged(self.log.open_rows())
+        last = self.spark.read.schema(f"{RUN_SCHEMA}, batch_id bigint").parquet(f"{self.out}/runs").agg(F.max("batch_id")).first()[0]
+        self._measure(tagged, -1 if last is None else last).select(*MEASURED_COLUMNS).write.mode("overwrite").parquet(f"{self.out}/unfinished")
+
+
+def stream_measure_runs(spark: SparkSession, stream_source: str, readings_source: str, status_source: str, plans: DataFrame,
+                        out: str, checkpoint: str, max_files: int | None = None) -> None:
+    """Add result rows to the folder of their run as requests close, until all three sources are read.
+
+    ``plans`` is the run plans table (static, one row per run). Malformed requests
+    are quarantined with their raw rows instead of measured. Requests that never
+    close are written to ``out/unfinished`` when the sources are read.
+    """
+    runs = MeasuredRuns(spark, plans, out)
+    sources = {"lines": stream_source, "readings": readings_source, "memory": status_source}
+    run_until_caught_up(together(**{name: read_stream(spark, path, max_files) for name, path in sources.items()}), runs.write_batch, checkpoint)
+    runs.write_unfinished()
+
+
+def read_measured(spark: SparkSession, out: str) -> DataFrame:
+    """Result rows of all requests that the stream has measured."""
+    return spark.read.parquet(f"{out}/measured").select(*MEASURED_COLUMNS).union(spark.read.parquet(f"{out}/unfinished"))
 
-def stream_run_completeness(spark: SparkSession, stream_source: str, plans: DataFrame, out: str, checkpoint: str,
-                            max_files: int | None = None) -> None:
-    """Per-request arrival state as token rows arrive, plus current per-run counts.
 
-    The stateful aggregate keeps one small row per request (its run and
-    whether its end marker arrived). Every micro-batch appends the requests
-    that changed and writes the counts of the runs they belong to.
+def completeness_writer(spark: SparkSession, plans: DataFrame, out: str) -> Callable[[DataFrame, int], None]:
+    """Keeps recorded and finished requests per run in ``out/counts``, a version for each micro-batch.
+
+    Takes the first sight of each request and of each end marker, so counts are
+    added up without reading earlier requests again.
     """
+
+    def write_batch(facts: DataFrame, batch_id: int) -> None:
+        counts = comp.run_counts(facts, plans)
+        if batch_id:
+            counts = counts.unionByName(spark.read.schema(COUNT_SCHEMA).parquet(f"{out}/counts/batch_id={batch_id - 1}"))
+        counts.groupBy("run_name").agg(*[F.sum(c).alias(c) for c in ("recorded", "finished", "warmups")]).write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
+
+    return write_batch
+
+
+def stream_run_completeness(spark: SparkSession, stream_source: str, plans: DataFrame, out: str, checkpoint: str,
+                            max_files: int | None = None) -> None:
+    """Current counts per run as token rows arrive; Spark's state holds request ids only."""
     lines = read_stream(spark, stream_source, max_files)
-    per_request = lines.groupBy("request_id").agg(
-        F.min("run_name").alias("stream_run"), F.max(F.col("kind") == "end").alias("has_end")
-    )
-
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{out}/requests/batch_id={batch_id}")
-        seen = spark.read.parquet(f"{out}/requests")
-        current = recorded_from_log(seen)
-        touched_runs = changed.select(F.substring_index("request_id", "/", 1).alias("run_name")).distinct()
-        counts = comp.run_completeness(plans.join(touched_runs, "run_name", "left_semi"), current)
-        counts.write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
-
-    query = (
-        per_request.writeStream.outputMode("update").foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-
-
-def recorded_from_log(log: DataFrame) -> DataFrame:
-    """Latest arrival state per request from the appended request log."""
-    return log.groupBy("request_id").agg(F.min("stream_run").alias("stream_run"), F.max("has_end").alias("has_end"))
+    seen = F.when(F.col("kind") == "end", F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    facts = lines.select("request_id", F.explode(seen).alias("is_end")).dropDuplicates(["request_id", "is_end"])
+    run_until_caught_up(facts, completeness_writer(spark, plans, out), checkpoint)
+
+
+def read_completeness(spark: SparkSession, plans: DataFrame, out: str) -> DataFrame:
+    """Completeness of every planned run by the latest counts."""
+    counts = spark.read.schema(f"{COUNT_SCHEMA}, batch_id bigint").parquet(f"{out}/counts")
+    latest = counts.groupBy("run_name").agg(*[F.max(c).alias(c) for c in ("recorded", "finished", "warmups")])
+    return comp.completeness_of(plans, latest)

@@ -1,6 +1,7 @@
 """Refreshing a stored combined table in place."""
 
 import glob
+import pathlib
 import tempfile
 
 import pytest
@@ -56,3 +57,20 @@ def test_error_keeps_old_table(spark):
     with pytest.raises(ValueError):
         refresh_combined(spark, *tables(spark, {"junk": ["a", "1"]}), table)
     assert rows(read_combined_table(spark, table)) == before
+
+
+@pytest.mark.parametrize("finished", [0, 1])
+def test_refresh_after_an_attempt_that_died_in_its_manifest(spark, finished):
+    """The first refresh, or a later one, left a manifest folder without its marker of success."""
+    table = tempfile.mkdtemp(prefix="refresh-") + "/table"
+    old = {f"b{MID}long": ["trial,ttft_ms", "1,20"]}
+    if finished:
+        refresh_combined(spark, *tables(spark, old), table)
+    half = pathlib.Path(f"{table}/manifest/v={finished + 1}")
+    (half / "_temporary").mkdir(parents=True)
+    spark.createDataFrame([("ghost", 1, "1:1", "trial")], "run_dir string, version int, fingerprint string, columns string").write.parquet(f"{half}/part")
+    next(half.glob("part/part-*.parquet")).rename(half / "part-00000.parquet")
+    new = {f"a{MID}short": ["trial,ttft_ms", "1,10"], f"b{MID}long": ["trial,ttft_ms", "1,21"]}
+    listing, files = tables(spark, new)
+    for _ in range(2):
+        assert rows(refresh_combined(spark, listing, files, table)) == rows(combine_runs(listing, files, False, True).rows)

@@ -2,11 +2,19 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from benchlens.operators import stream as st
+from benchlens.operators import telemetry as tm
 from benchlens.plans import measurement, streams, workload
+from benchlens.streaming import measure as sm
 from benchlens.streaming import requests as sr
+from benchlens.streaming import telemetry as stl
+
+
+def same(got, expected):
+    return sorted(map(repr, got.select(*expected.columns).collect())) == sorted(map(repr, expected.collect()))
 
 
 def split_source(spark, sf001, parts):
@@ -22,28 +30,110 @@ def split_source(spark, sf001, parts):
     return folder
 
 
+def stop_after(query, batches):
+    """Let a running query finish some micro-batches, then stop it in the middle of its sources."""
+    while query.lastProgress is None or query.lastProgress["batchId"] < batches - 1:
+        query.awaitTermination(1)
+    query.stop()
+
+
 def test_request_metrics_stream_with_restart(spark, sf001):
-    source = split_source(spark, sf001, 4)
-    glob = f"{source}/part*"
+    glob = f"{split_source(spark, sf001, 4)}/part*"
     out = tempfile.mkdtemp(prefix="stream-out-")
-    # First run stops after two files; the restart continues from the checkpoint.
-    first = sr.closed_request_rows(sr.read_stream(spark, glob, max_files=1))
-
-    def write_batch(rows, batch_id):
-        sr.metrics_of_closed(rows).write.mode("overwrite").parquet(f"{out}/sink/batch_id={batch_id}")
-
-    q = first.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out}/ckpt").trigger(processingTime="0 seconds").start()
-    while q.lastProgress is None or q.lastProgress["batchId"] < 1:
-        q.awaitTermination(1)
-    q.stop()
-    sr.stream_request_metrics(spark, glob, f"{out}/sink", f"{out}/ckpt", max_files=1)
-    got = sr.read_sink(spark, f"{out}/sink", st.REQUEST_METRIC_COLUMNS + ["complete"])
+    # The first run stops after two files; the restart continues from the checkpoint.
+    first = sr.read_stream(spark, glob, max_files=1).writeStream.foreachBatch(sr.metrics_writer(spark, out))
+    stop_after(first.option("checkpointLocation", f"{out}/ckpt").trigger(processingTime="0 seconds").start(), 2)
+    sr.stream_request_metrics(spark, glob, out, f"{out}/ckpt", max_files=1)
+    got = sr.read_request_metrics(spark, out)
     expected = st.request_metrics(spark.read.parquet(f"{sf001}/token_stream.parquet"))
-    assert got.count() == expected.count() == got.select("request_id").distinct().count()
-    assert sorted(map(repr, got.drop("complete").collect())) == sorted(map(repr, expected.collect()))
+    assert got.count() == got.select("request_id").distinct().count()
+    assert same(got, expected)
     assert got.where("NOT complete").count() == 0
 
 
+LINES = "run_name string, request_id string, seq long, ts timestamp, kind string, line string"
+READINGS = "run_name string, node string, node_idx int, ts timestamp, source string, line string, rx string, tx string"
+STATUS = "run_name string, ts timestamp, status_text string"
+
+
+@pytest.fixture(scope="module")
+def logs(spark):
+    """Three small made-up logs as folders of files: (token rows, node readings, memory snapshots) per file."""
+    folder = tempfile.mkdtemp(prefix="stream-logs-")
+
+    def at(second):
+        return f"2026-01-01 23:59:{50 + second:02d}" if second < 10 else f"2026-01-02 00:00:{second - 10:02d}"
+
+    def request(name, first, last, drop=()):
+        text = 'data: {"choices": [{"delta": {"content": "%s"}}]}'
+        rows = [("run", name, 0, at(first), "start", None), *(("run", name, i, at(first + i), "line", text % i) for i in range(1, last - first)), ("run", name, last - first, at(last), "end", None)]
+        return [r for r in rows if r[2] not in drop]
+
+    def readings(node, seconds):
+        return [("run", node, int(node[1:]), at(s), "remote", f"{10 * s % 37}.5 {1000 * s} {2000 * s}", None, None) for s in seconds]
+
+    def memory(second, kb):
+        return [("run", at(second), f"Name:\tserver\nVmRSS:\t{kb} kB\n")]
+
+    r1, r2 = request("run/1/1/1", 0, 14), request("run/1/2/1", 5, 9)
+    files = [
+        # The first request closes at once, before most of its readings; the second misses rows; the third never ends.
+        (r1 + r2[:2] + request("run/1/3/1", 3, 12, drop=(9,)), readings("w1", [0, 1]), memory(0, 1024)),
+        # Late rows, copies of a closed request, a reading of a node not seen before.
+        (r2[2:] + r1[:4], readings("w1", [13, 14, 30]) + readings("w2", [6]), memory(9, 4096)),
+        # Readings alone; the fourth request has both markers but lost a row.
+        (request("run/1/4/1", 20, 25, drop=(2,)), readings("w1", [5, 7, 8, 21, 22, 23]) + readings("w2", [2, 9]), memory(20, 2048)),
+    ]
+    for i, tables in enumerate(files):
+        for name, rows, schema in zip(("token_stream", "node_readings", "memory_status"), tables, (LINES, READINGS, STATUS)):
+            times = [F.col(c).cast("timestamp") if c == "ts" else F.col(c) for c in (f.split()[0] for f in schema.split(", "))]
+            spark.createDataFrame(rows, schema.replace("timestamp", "string")).select(*times).coalesce(1).write.parquet(f"{folder}/{name}.parquet/file={i}")
+    return folder
+
+
+def logged(spark, logs, name):
+    return spark.read.parquet(f"{logs}/{name}.parquet").drop("file")
+
+
+def test_unfinished_requests_appear_as_incomplete(spark, logs):
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    sr.stream_request_metrics(spark, f"{logs}/token_stream.parquet", out, f"{out}/ckpt", max_files=1)
+    got = sr.read_request_metrics(spark, out)
+    assert same(got, st.request_metrics(logged(spark, logs, "token_stream")))
+    assert {r["request_id"]: r["complete"] for r in got.collect()} == {"run/1/1/1": True, "run/1/2/1": True, "run/1/3/1": False, "run/1/4/1": True}
+
+
+def test_node_usage_counts_readings_that_come_after_a_request_has_closed(spark, logs):
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    sources = [f"{logs}/{name}.parquet" for name in ("token_stream", "node_readings")]
+    streams_read = sr.together(lines=sr.read_stream(spark, sources[0], 1), readings=sr.read_stream(spark, sources[1], 1))
+    first = streams_read.writeStream.foreachBatch(stl.node_usage_writer(spark, out)).option("checkpointLocation", f"{out}/ckpt")
+    stop_after(first.trigger(processingTime="0 seconds").start(), 1)
+    stl.stream_node_usage(spark, *sources, out, f"{out}/ckpt", max_files=1)
+    spans = tm.request_spans(st.fold_responses(logged(spark, logs, "token_stream")))
+    expected = tm.node_usage(spans, tm.decode_node_samples(logged(spark, logs, "node_readings")))
+    assert expected.count() == 5
+    assert same(stl.read_node_usage(spark, out), expected)
+
+
+def test_measured_runs_are_completed_by_late_readings_and_snapshots(spark, logs):
+    """One plan covers the made-up run on two nodes' worth of readings but a single node, so that peaks count."""
+    plans = spark.createDataFrame(
+        [("run", "m.gguf", 1, 1, 1, 64, "FALSE", "short", 1, 4)],
+        "run_name string, model string, n int, t int, trials int, max_tokens int, turbo string, prompt_length string, concurrency int, prompts int",
+    )
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    sources = [f"{logs}/{name}.parquet" for name in ("token_stream", "node_readings", "memory_status")]
+    sm.stream_measure_runs(spark, *sources, plans, out, f"{out}/ckpt", max_files=1)
+    tables = type("Logs", (), {name: logged(spark, logs, name) for name in ("token_stream", "node_readings", "memory_status")})
+    expected = measurement.measure(tables, plans)
+    assert expected.count() == 4
+    assert {r["peak_memory_mb"] for r in sm.read_measured(spark, out).collect()} == {4.0}
+    assert same(sm.read_measured(spark, out), expected)
+    on_disk = spark.read.option("header", True).csv(f"{out}/results/run_name=run")
+    assert sorted(r["prompt_id"] for r in on_disk.collect()) == ["1", "2"]
+
+
 def test_tables_of_several_files_stream_whole(spark, sf001):
     """Every streaming job equals its batch twin when each log is a folder of part files."""
     root = tempfile.mkdtemp(prefix="stream-tables-")
@@ -55,6 +145,4 @@ def test_tables_of_several_files_stream_whole(spark, sf001):
         (streams.stream_run_completeness, workload.run_completeness), (streams.stream_measure_runs, measurement.measure_runs),
     ]
     for streamed, batch in twins:
-        expected = batch(spark, root)
-        got = streamed(spark, root).select(*expected.columns)
-        assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect())), streamed.__name__
+        assert same(streamed(spark, root), batch(spark, root)), streamed.__name__
