@@ -1,4 +1,4 @@
-"""Results of two sides, such as two engines or two campaigns, compared per identical configuration."""
+"""Configurations compared: two engines or two campaigns side by side, and the ones that no other beats."""
 
 from __future__ import annotations
 
@@ -44,3 +44,36 @@ def compare_campaigns(old: DataFrame, new: DataFrame) -> DataFrame:
     kinds = {"n": "long", "concurrency": "long"}
     sides = [df.select(F.lit(side).alias("side"), *[F.col(c).cast(kinds.get(c, "string")).alias(c) for c in keys], *metrics.values()) for side, df in (("old", old), ("new", new))]
     return compare_sides(sides[0].unionByName(sides[1]), keys, ["old", "new"], metrics)
+
+
+#: Means that differ by less than this share of their size are equal.
+EQUAL_MEANS = 1e-9
+
+
+def best_configurations(measured: DataFrame) -> DataFrame:
+    """Per model and prompt length, the configurations that no other beats.
+
+    ``measured`` has a row for each request with ``t``, the threads of its run. One
+    configuration beats another if it is no worse in cores (``n * t``), mean time to
+    first token, mean time per token and requests served at once, and better
+    in at least one. Requests without tokens or latencies are left out, as failed
+    ones would look fast. There are only as many configurations as a campaign tries.
+    """
+    counted = measured.where("ttft_ms != 0 and tokens_predicted != 0 and predicted_per_token_ms != 0")
+    tried = counted.groupBy("model", "prompt_length", "engine", "n", "t", "concurrency").agg(
+        F.count(F.lit(1)).alias("requests"), F.avg("ttft_ms").alias("ttft_ms"), F.avg("predicted_per_token_ms").alias("tpot_ms")
+    ).withColumn("cores", F.col("n").cast("long") * F.col("t"))
+    a, b = tried.alias("a"), tried.alias("b")
+
+    def less(metric: str, left: str, right: str):
+        x, y = F.col(f"{left}.{metric}"), F.col(f"{right}.{metric}")
+        return (y - x) >= EQUAL_MEANS * F.greatest(F.abs(x), F.abs(y)) if metric.endswith("_ms") else x < y
+
+    lower, higher = ["cores", "ttft_ms", "tpot_ms"], "concurrency"
+    same = (F.col("a.model") == F.col("b.model")) & (F.col("a.prompt_length") == F.col("b.prompt_length"))
+    no_worse, better = ~less(higher, "b", "a"), less(higher, "a", "b")
+    for metric in lower:
+        no_worse, better = no_worse & ~less(metric, "a", "b"), better | less(metric, "b", "a")
+    return a.join(b, same & no_worse & better, "left_anti").select(
+        "model", "prompt_length", "engine", "n", "t", "concurrency", "cores", "requests", "ttft_ms", "tpot_ms"
+    )

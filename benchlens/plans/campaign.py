@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from benchlens.operators import combine as cb
 from benchlens.operators import compare as cp
 from benchlens.operators import reports as rp
+from benchlens.operators import request_memory as rm
 from benchlens.operators import serving as sv
 from benchlens.operators import stream as st
+from benchlens.operators import workload as wl
 from benchlens.plans.combining import combine_folder, combined, results_suffixed, stored
 from benchlens.plans.measurement import measured_rows
+from benchlens.plans.workload import workload_plans
 from benchlens.session import fresh_dir, reliable_checkpoint
 from benchlens.sinks import writers as wr
 from benchlens.sources import files
@@ -60,3 +63,23 @@ def serving_throughput(spark: SparkSession, root: str) -> DataFrame:
 def inter_token_latency(spark: SparkSession, root: str) -> DataFrame:
     """Pauses between successive tokens of each run."""
     return sv.inter_token_latency(st.decode_stream_lines(Tables(spark, root).token_stream))
+
+
+def measured_requests(spark: SparkSession, root: str, plans: DataFrame, *columns: str) -> DataFrame:
+    """Planned, well-formed requests with their tags and the given columns of their fold or metrics."""
+    metrics = st.request_metrics_from_fold(st.fold_responses(Tables(spark, root).token_stream), keep=("start_ts", "end_ts"))
+    return wl.tag_measurements(metrics, plans, keep=columns)
+
+
+def best_configurations(spark: SparkSession, root: str) -> DataFrame:
+    """Shortlist for deployment: the measured configurations that no other beats."""
+    plans = workload_plans(spark, root)
+    requests = measured_requests(spark, root, plans, "ttft_ms", "tokens_predicted", "predicted_per_token_ms")
+    return cp.best_configurations(requests.join(plans.select("run_name", "t"), "run_name"))
+
+
+def request_memory(spark: SparkSession, root: str) -> DataFrame:
+    """Memory at the start of each single-node request and its peak while the request runs."""
+    requests = measured_requests(spark, root, workload_plans(spark, root), "start_ts", "end_ts")
+    timed = reliable_checkpoint(requests.where("n = 1 and start_ts is not null and end_ts is not null").select("run_name", "request_id", "start_ts", "end_ts"))
+    return rm.request_memory(timed, reliable_checkpoint(rm.memory_snapshots(Tables(spark, root).memory_status)))

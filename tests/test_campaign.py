@@ -1,10 +1,12 @@
 """Comparisons of two sides, and reports that start from files."""
 
 import json
+import random
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from benchlens.operators import compare
+from benchlens.operators import compare, request_memory
 from benchlens.operators import reports as rp
 from benchlens.plans import campaign, measurement
 from benchlens.sources import files
@@ -90,3 +92,34 @@ def test_a_combined_file_is_read_by_column_name(spark, tmp_path):
     rows = {(r["engine"], r["trial"], r["model"], r["truncated"], r["ttft_ms"], r["wall_ms"]) for r in files.read_combined_file(spark, str(tmp_path)).collect()}
     assert rows == {(' a "b",\nc ', 2, None, True, None, None), ("v", None, "M", None, 7, None)}
     assert files.read_combined_file(spark, str(tmp_path)).columns == rp.RESULT_COLUMNS
+
+
+def test_configurations_that_no_other_beats(spark):
+    rows = [
+        ("m", "short", "vanilla", 1, 4, 1, 10, 5, 2.0), ("m", "short", "vanilla", 1, 4, 1, 30, 5, 4.0),  # means 20 and 3
+        ("m", "short", "vanilla", 1, 8, 1, 20, 5, 3.0),  # more cores for the same
+        ("m", "short", "turboquant", 2, 2, 1, 20, 5, 3.0 + 1e-13),  # equally good
+        ("m", "short", "vanilla", 1, 8, 2, 90, 5, 9.0),  # slower, but serves two
+        ("m", "short", "vanilla", 1, 1, 1, 0, 5, 1.0), ("m", "short", "vanilla", 1, 1, 1, 1, 0, 1.0), ("m", "short", "vanilla", 1, 1, 1, 1, 1, None),  # failed
+        ("m", "long", "vanilla", 9, 9, 1, 900, 5, 90.0),
+    ]
+    measured = spark.createDataFrame(rows, "model string, prompt_length string, engine string, n int, t int, concurrency int, ttft_ms long, tokens_predicted long, predicted_per_token_ms double")
+    got = {tuple(r)[1:8] for r in compare.best_configurations(measured).collect()}
+    assert got == {("short", "vanilla", 1, 4, 1, 4, 2), ("short", "turboquant", 2, 2, 1, 4, 1), ("short", "vanilla", 1, 8, 2, 8, 1), ("long", "vanilla", 9, 9, 1, 81, 1)}
+
+
+def test_memory_of_requests_equals_a_plain_search(spark):
+    draw, start = random.Random(6), datetime(2026, 1, 1, tzinfo=timezone.utc)
+    seen = [(run, draw.randrange(20_000), draw.randrange(100)) for run in "aab" for _ in range(40)]
+    seen += [("a", seen[0][1], 500), seen[1]]
+    asked = [(run, f"{run}/{i}", s := draw.randrange(22_000), s + draw.choice([0, 5, 700, 9000])) for run in "abc" for i in range(25)] + [("a", "a/first", 0, 0), ("a", "a/tie", seen[0][1], seen[0][1])]
+    at = lambda s: start + timedelta(seconds=s)
+    snapshots = spark.createDataFrame([(r, at(s), f"VmRSS:\t{kb} kB") for r, s, kb in seen] + [("a", at(1), "no memory here")], "run_name string, ts timestamp, status_text string")
+    requests = spark.createDataFrame([(r, i, at(a), at(b)) for r, i, a, b in asked], "run_name string, request_id string, start_ts timestamp, end_ts timestamp")
+    expected = set()
+    for run, name, a, b in asked:
+        own = [(s, kb) for r, s, kb in seen if r == run]
+        first = max(((s, kb) for s, kb in own if s <= a), default=(0, None))[1]
+        peak = max([kb for s, kb in own if a <= s <= b] + ([] if first is None else [first]), default=None)
+        expected.add((run, name, first, peak, None if None in (first, peak) else peak - first, None if peak is None else peak == max(kb for _, kb in own)))
+    assert {tuple(r) for r in request_memory.request_memory(requests, request_memory.memory_snapshots(snapshots)).collect()} == expected

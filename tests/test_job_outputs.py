@@ -29,4 +29,4 @@ def test_combine_job_counts_rows_and_lists_skipped_folders(spark, sf001, tmp_pat
     paths = combining.run_combine_job(spark, sf001, str(tmp_path / "j"))
     assert paths["rows_written"] == combining.combine_runs_standard(spark, sf001).count()
     skipped = spark.read.parquet(paths["skipped"])
-    assert sorted(map(tuple, skipped.collect())) == sorted(map(tuple, combining.audit_runs(spark, sf001, False).collect()))
+    assert sorted(map(tuple, skipped.collect())) == sorted(map(tuple, combining.audit_runs(spark, sf001).where("NOT allow_suffix").drop("allow_suffix").collect()))
