@@ -37,7 +37,7 @@ PRIOR = 100
 #: The hash that stands for the end of a text.
 END = np.uint64(0x1D872B41)
 #: Distinct hashes that a task gathers before it passes them on.
-GATHERED = 2_000_000
+GATHERED = 1_000_000
 #: Training tokens per bucket of word pairs.
 BUCKET_TOKENS = 3_000_000
 #: Stands for the word before a text's first.

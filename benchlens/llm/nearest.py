@@ -95,8 +95,9 @@ def nearest_in_stripe(rows: pa.Table, queries: pa.Table, centre: np.ndarray, k:
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: up to ``k`` nearest rows of ``vectors`` for each row of ``queries``.
 
-    Both have ``vec_id`` (distinct) and ``embedding``; ``score`` is the exact
-    Euclidean distance. A row is no neighbour of itself. Vectors that are null,
+    Both have ``vec_id`` and ``embedding``; ``score`` is the exact Euclidean
+    distance. A row is no neighbour of itself, and of rows with one id the one with
+    the smallest vector counts. Vectors that are null,
     zero, hold null or non-finite components, or differ in length from most
     others take no part.
     """
@@ -106,7 +107,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
         finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         return df.where("vec_id is not null").select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>").alias("embedding")).where(
             finite & F.exists("embedding", lambda x: x != 0)
-        )
+        ).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
     rows, asked = sound(vectors), sound(queries)
     sizes = rows.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").collect()
