@@ -78,6 +78,24 @@ def test_memory_files(spark, tmp_path):
     assert rows == [("r1", 5, 100.0), ("r1", 5, 100.0), ("r2", 9, 2.5)]
 
 
+def test_response_files(spark, tmp_path):
+    """Made-up texts, some of which look like the file's own layout."""
+    made_up = [{"trial": 1, "prompt_id": i, "concurrency": 2, "prompt": p, "response": r} for i, (p, r) in enumerate([(" a\n  {\n", "]"), ("ü\u2028", ""), ("ü\u2028", ""), ("[", "  },")] * 60)]
+    texts = {"r 1": json.dumps(made_up, indent=2), "r2": json.dumps(made_up[:2], indent=2, ensure_ascii=False), "none": "[]", "cut": json.dumps(made_up[:9], indent=2)[:-40], "empty": "", "object": "{}"}
+    for name, text in texts.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "responses.json").write_text(text)
+    (tmp_path / "bare").mkdir()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = sorted(map(tuple, files.read_response_files(spark, str(tmp_path)).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [(run, i, *e.values()) for run, rows in (("r 1", made_up), ("r2", made_up[:2])) for i, e in enumerate(rows)]
+    assert {r["run_name"] for r in files.unreadable_response_files(spark, str(tmp_path)).collect()} == {"cut", "empty", "object"}
+
+
 def test_catalogues_keep_their_order_and_must_be_valid(spark, tmp_path):
     (tmp_path / "a b.json").write_text(json.dumps({"short": ["x", " y\n"], "Long": ["ü", "ü"], "medium": []}))
     rows = sorted(map(tuple, files.read_catalog_files(spark, str(tmp_path)).collect()))

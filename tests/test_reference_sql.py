@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from benchlens.plans import combining, measurement, workload
+from benchlens.plans import campaign, campaign_sql, combining, measurement, workload
 from benchlens.plans import combining_sql as csql
 from benchlens.plans import measurement_sql as sql
 from benchlens.plans import workload_sql as wsql
@@ -38,8 +38,12 @@ CASES = [
     (workload.run_completeness, wsql.RUN_COMPLETENESS_SQL, ["run_name"]),
     (workload.warmup_requests, wsql.WARMUP_REQUESTS_SQL, ["run_name"]),
     (combining.discover_runs, csql.DISCOVER_RUNS_SQL, ["run_name"]),
-    (combining.parse_run_names, csql.PARSE_RUN_NAMES_SQL, ["run_name"]),
-    (combining.audit_runs, csql.AUDIT_RUNS_SQL, ["run_name"]),
+    (combining.parse_run_names, csql.PARSE_RUN_NAMES_SQL, ["allow_suffix", "run_name"]),
+    (combining.audit_runs, csql.AUDIT_RUNS_SQL, ["allow_suffix", "run_name"]),
+    (campaign.serving_throughput, campaign_sql.SERVING_THROUGHPUT_SQL, ["run_name"]),
+    (campaign.inter_token_latency, campaign_sql.INTER_TOKEN_LATENCY_SQL, ["run_name"]),
+    (campaign.best_configurations, campaign_sql.BEST_CONFIGURATIONS_SQL, ["model", "prompt_length", "engine", "n", "t", "concurrency"]),
+    (campaign.request_memory, campaign_sql.REQUEST_MEMORY_SQL, ["request_id"]),
 ]
 
 
