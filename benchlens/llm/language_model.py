@@ -143,9 +143,9 @@ def expand(data: bytes, size: int, kind: type) -> np.ndarray:
 
 
 def packed_pairs(texts: DataFrame, model: Automaton, asked: bool) -> DataFrame:
-    """Word pairs that are no arcs, packed by bucket; ``asked`` ones name their text by its hash.
+    """Word pairs that are no arcs, packed by bucket; ``asked`` ones name their text by its place in the block.
 
-    A block holds the pairs that a task packs at once.
+    A block holds the pairs that a task packs at once. The hashes of its texts go with its first row.
     Pairs with a frequent second word are dealt by pair. Others are dealt by
     their second word, so that its bucket knows its count, too.
     """
@@ -154,7 +154,8 @@ def packed_pairs(texts: DataFrame, model: Automaton, asked: bool) -> DataFrame:
 
     def pack(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         first, words, place, owners = (np.concatenate(x) for x in zip(*held))
-        block = int(np.bitwise_xor.reduce(np.unique(owners)))
+        texts, owners = np.unique(owners, return_inverse=True)
+        block, texts = int(np.bitwise_xor.reduce(texts)), texts.tobytes()
         for frequent in (True, False):
             own = (place >= 0) == frequent
             keys, second, n = first[own], words[own], np.zeros(0, dtype=np.uint32)
@@ -166,16 +167,15 @@ def packed_pairs(texts: DataFrame, model: Automaton, asked: bool) -> DataFrame:
             bucket = (mix(keys if frequent else second) % buckets).astype(np.int64)
             order = np.lexsort([keys if frequent else second, bucket])
             names, starts = np.unique(bucket[order], return_index=True)
-            columns = [keys, second[:0] if frequent else second, owner, n.astype(np.uint32)]
+            columns = [keys, second[:0] if frequent else second, owner.astype(np.uint32), n.astype(np.uint32)]
             columns = [np.split(c[order], starts[1:]) if len(c) else [c] * len(names) for c in columns]
-            texts_of = [np.unique(x, return_inverse=True) for x in columns[2]]
-            columns[2] = [which.astype(np.uint32) for _, which in texts_of]
             if len(names):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(names), pa.array([block] * len(names)), pa.array([asked] * len(names)), pa.array([frequent] * len(names)), pa.array([len(x) for x in columns[0]]),
-                     *[pa.array(list(map(squeeze, c)), pa.binary()) for c in columns], pa.array([t.tobytes() for t, _ in texts_of], pa.binary())],
+                     *[pa.array(list(map(squeeze, c)), pa.binary()) for c in columns], pa.array([texts, *[b""] * (len(names) - 1)], pa.binary())],
                     ["bucket", "block", "asked", "frequent", "size", "keys", "words", "owners", "n", "texts"],
                 )
+                texts = b""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -226,7 +226,7 @@ def pair_gains(texts: DataFrame, model: Automaton, pairs: DataFrame) -> DataFram
                     keys = mix(keys + second * np.uint64(3))
                 place = locate(known, keys)
                 found = place >= 0
-                if not found.any():
+                if not found.any() and not any(wanted.column("texts").to_pylist()):
                     continue
                 if kind:
                     uses = shared.value.counts[(keys[found] >> FIRST_BITS).astype(np.int64)]
@@ -236,21 +236,24 @@ def pair_gains(texts: DataFrame, model: Automaton, pairs: DataFrame) -> DataFram
                 gain = np.log10(1 + n[place[found]] * shared.value.tokens / (PRIOR * (uses - DISCOUNT)))
                 row = np.repeat(np.arange(wanted.num_rows), wanted.column("size").to_numpy())[found]
                 starts, owners = np.searchsorted(row, np.arange(wanted.num_rows + 1)), unpack(wanted, "owners", np.uint32)[found]
-                texts, gains = [], []
-                for start, stop, keys_of in zip(starts, starts[1:], wanted.column("texts").to_pylist()):
+                sizes, places, gains = [], [], []
+                for start, stop in zip(starts, starts[1:]):
                     own, which = np.unique(owners[start:stop], return_inverse=True)
-                    texts.append(np.frombuffer(keys_of, dtype=np.int64)[own].tobytes())
-                    gains.append(np.bincount(which, gain[start:stop]).tobytes())
-                yield pa.RecordBatch.from_arrays([wanted.column("block").combine_chunks(), pa.array(texts, pa.binary()), pa.array(gains, pa.binary())], ["block", "texts", "gains"])
+                    sizes.append(len(own))
+                    places.append(squeeze(own))
+                    gains.append(np.bincount(which, gain[start:stop]).astype(np.float32).tobytes())
+                columns = [*(wanted.column(c).combine_chunks() for c in ("block", "texts")), pa.array(sizes, pa.int64()), pa.array(places, pa.binary()), pa.array(gains, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["block", "texts", "size", "owners", "gains"])
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in runs(batches, "block"):
-            texts, gains = (np.frombuffer(b"".join(table.column(c).to_pylist()), dtype=kind) for c, kind in (("texts", np.int64), ("gains", np.float64)))
-            owners, which = np.unique(texts, return_inverse=True)
-            yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(np.bincount(which, gains, minlength=len(owners)))], ["text_key", "gain"])
+            texts = np.frombuffer(max(table.column("texts").to_pylist(), key=len), dtype=np.int64)
+            gains = np.frombuffer(b"".join(table.column("gains").to_pylist()), dtype=np.float32)
+            sums = np.bincount(unpack(table, "owners", np.uint32), gains, minlength=len(texts))
+            yield pa.RecordBatch.from_arrays([pa.array(texts), pa.array(sums)], ["text_key", "gain"])
 
     met = pairs.union(packed_pairs(texts, model, True)).repartition("bucket").sortWithinPartitions("bucket")
-    answers = met.mapInArrow(run, "block long, texts binary, gains binary").repartition("block").sortWithinPartitions("block")
+    answers = met.mapInArrow(run, "block long, texts binary, size long, owners binary, gains binary").repartition("block").sortWithinPartitions("block")
     return answers.mapInArrow(total, "text_key long, gain double").groupBy("text_key").agg(F.sum("gain").alias("gain"))
 
 
