@@ -59,8 +59,8 @@ def test_responses_come_back_exactly(spark, tmp_path):
     assert {tuple(r) for r in wr.read_response_folders(spark, str(tmp_path / "out")).collect()} == set(rows)
 
 
-def test_measure_job_writes_every_output(spark, data_dir, tmp_path):
-    out = measurement.run_measure_job(spark, f"{data_dir}/sf0.001", str(tmp_path / "out"))
+def test_measure_job_writes_every_output(spark, sf001, tmp_path):
+    out = measurement.run_measure_job(spark, sf001, str(tmp_path / "out"))
     measured = spark.read.parquet(out["measured"])
     key = ["run_name", "trial", "prompt_id", "concurrency", "ttft_ms", "wall_ms"]
     written = wr.read_results_folders(spark, out["results"]).select(*key)
@@ -70,5 +70,6 @@ def test_measure_job_writes_every_output(spark, data_dir, tmp_path):
     texts = {(r["request_id"], r["response"]) for r in wr.read_response_folders(spark, out["responses"]).collect()}
     assert texts == {(r["request_id"], r["text"]) for r in measured.collect()}
     excluded = {r["request_id"] for r in spark.read.parquet(out["excluded"]).collect()}
-    assert excluded and not excluded & {name for name, _ in texts}
+    malformed = {r["request_id"] for r in measurement.request_metrics(spark, sf001).where("malformed_chunks > 0").collect()}
+    assert malformed and excluded == malformed and not excluded & {name for name, _ in texts}
     assert datetime.fromtimestamp(wr.read_memory_folders(spark, out["memory"]).first()["timestamp_ms"] / 1000, timezone.utc).year > 2000
