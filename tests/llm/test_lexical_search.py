@@ -55,6 +55,15 @@ def test_ranking_equals_scoring_every_document(spark, monkeypatch, texts, small)
     assert len(rows) == len(set(rows)) and set(rows) == ranking(docs, items, 7)
 
 
+def test_long_terms_of_two_letters_stay_apart(spark):
+    """Terms whose letters alternate by the parity of their place's binary digits, which polynomial hashes confuse; made up for the test."""
+    one, other = ("".join(letters[i.bit_count() % 2] for i in range(2048)) for letters in ("ab", "ba"))
+    docs, items = [(1, one), (2, f"{other} x"), (3, "x y z")], [(0, one), (1, f"{other} y")]
+    tables = [spark.createDataFrame(rows, f"{key} long, text string") for key, rows in (("doc_id", docs), ("item_id", items))]
+    found = lexical_search.search(lexical_search.build_index(tables[0]), tables[1])
+    assert {tuple(r) for r in found.collect()} == ranking(docs, items, 20)
+
+
 def test_empty_tables(spark, texts):
     docs, items = (spark.createDataFrame(t, f"{name} long, text string") for t, name in zip(texts, ("doc_id", "item_id")))
     assert lexical_search.search(lexical_search.build_index(docs.limit(0)), items).count() == 0
