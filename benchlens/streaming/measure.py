@@ -12,6 +12,7 @@ from benchlens.operators import stream as st
 from benchlens.operators import telemetry as tm
 from benchlens.operators import workload as wl
 from benchlens.plans.measurement import MEASURED_COLUMNS, result_rows
+from benchlens.session import reliable_checkpoint
 from benchlens.sinks import writers as wr
 from benchlens.streaming.requests import RequestLog, part_of, read_stream, run_until_caught_up, together
 from benchlens.streaming.telemetry import ReadingLog, changed_spans
@@ -21,11 +22,12 @@ COUNT_SCHEMA = "run_name string, recorded bigint, finished bigint, warmups bigin
 
 
 class MeasuredRuns:
-    """Result rows under ``out``: ``measured`` (Parquet) and ``results`` (CSV) have a folder for each run.
+    """Result rows under ``out``: ``results`` (CSV) has a folder for each run, ``measured`` (Parquet) one for each micro-batch.
 
     Inside a run's folder, rows lie by the micro-batch that closed their request.
     What arrives later (node readings, a new node of the run, a higher memory
-    peak) replaces exactly the parts whose rows it changes.
+    peak) replaces exactly the parts whose rows it changes. In ``measured``, the
+    latest micro-batch that holds a part (``run_name``, ``part``) counts.
     """
 
     def __init__(self, spark: SparkSession, plans: DataFrame, out: str):
@@ -58,7 +60,7 @@ class MeasuredRuns:
 
     def _tagged(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Planned requests with their metrics and markers, and the ids of malformed ones."""
-        metrics = st.request_metrics_from_fold(st._fold(st.decode_lines(rows)), keep=("start_ts", "end_ts")).drop("text")
+        metrics = reliable_checkpoint(st.request_metrics_from_fold(st._fold(st.decode_lines(rows)), keep=("start_ts", "end_ts")).drop("text"))
         tagged = wl.tag_measurements(metrics, self.plans, keep=tuple(c for c in metrics.columns if c not in ("run_name", "request_id")))
         return tagged, metrics.where("malformed_chunks > 0").select("request_id")
 
@@ -66,23 +68,18 @@ class MeasuredRuns:
         closed = self.log.add(part_of(batch, "lines"), batch_id)
         new_readings = self.readings.add(part_of(batch, "readings"), batch_id)
         tagged, malformed = self._tagged(closed)
-        tagged.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_name", "batch_id").parquet(f"{self.out}/tagged")
+        tagged.write.mode("overwrite").parquet(f"{self.out}/tagged/batch_id={batch_id}")
         closed.join(malformed, "request_id", "left_semi").write.mode("overwrite").parquet(f"{self.out}/quarantine/batch_id={batch_id}")
 
-        stored = self.spark.read.schema(f"{tagged.select(*[c for c in tagged.columns if c != 'run_name']).schema.toDDL()}, run_name string, batch_id bigint").parquet(f"{self.out}/tagged")
+        stored = self.spark.read.schema(f"{tagged.schema.toDDL()}, batch_id bigint").parquet(f"{self.out}/tagged")
         parts = stored.select("run_name", "batch_id")
         late = changed_spans(self.log, new_readings, batch_id).select("run_name", "batch_id")
         runs = self._changed_runs(new_readings, part_of(batch, "memory"), batch_id)
-        changed = [tuple(r) for r in parts.join(runs, "run_name", "left_semi").union(late).distinct().collect()]
-        if changed:
-            names, batches = (sorted(set(x)) for x in zip(*changed))
-            pairs = F.broadcast(self.spark.createDataFrame(changed, "run_name string, batch_id bigint"))
-            requests = stored.where(F.col("run_name").isin(names) & F.col("batch_id").isin(batches)).join(pairs, ["run_name", "batch_id"], "left_semi")
-            staged = f"{self.out}/changed/{batch_id}"
-            self._measure(requests, batch_id).select(*MEASURED_COLUMNS, "batch_id").write.mode("overwrite").parquet(staged)
-            rows = self.spark.read.parquet(staged)
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_name", "batch_id").parquet(f"{self.out}/measured")
-            wr.write_result_parts(rows, f"{self.out}/results")
+        changed = reliable_checkpoint(parts.join(runs, "run_name", "left_semi").union(late).distinct())
+        requests = reliable_checkpoint(stored.join(changed, ["run_name", "batch_id"], "left_semi"))
+        measured = f"{self.out}/measured/batch_id={batch_id}"
+        self._measure(requests, batch_id).select(*MEASURED_COLUMNS, F.col("batch_id").alias("part")).write.mode("overwrite").parquet(measured)
+        wr.write_result_parts(self.spark.read.parquet(measured).withColumnRenamed("part", "batch_id"), f"{self.out}/results")
 
     def write_unfinished(self) -> None:
         """Result rows of requests that are still open, as far as their rows have arrived."""
@@ -107,7 +104,9 @@ def stream_measure_runs(spark: SparkSession, stream_source: str, readings_source
 
 def read_measured(spark: SparkSession, out: str) -> DataFrame:
     """Result rows of all requests that the stream has measured."""
-    return spark.read.parquet(f"{out}/measured").select(*MEASURED_COLUMNS).union(spark.read.parquet(f"{out}/unfinished"))
+    written = spark.read.parquet(f"{out}/measured")
+    latest = written.groupBy("run_name", "part").agg(F.max("batch_id").alias("batch_id"))
+    return written.join(latest, ["run_name", "part", "batch_id"]).select(*MEASURED_COLUMNS).union(spark.read.parquet(f"{out}/unfinished"))
 
 
 def completeness_writer(spark: SparkSession, plans: DataFrame, out: str) -> Callable[[DataFrame, int], None]:

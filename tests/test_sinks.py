@@ -18,6 +18,17 @@ def rows(df):
     return sorted(map(repr, df.collect()))
 
 
+def test_folders_of_small_runs_are_written_by_several_tasks(spark):
+    """A folder costs more time than its few rows, and one large run is shared out as well. Made-up series."""
+    series = spark.range(4000).selectExpr("if(id < 2000, 'large', concat('run', id % 50)) AS run_name", "id AS timestamp_ms", "id AS vmrss_kb")
+    path = fresh("memory")
+    wr.write_memory_samples(series, path)
+    files = [f.rsplit("/", 2)[1:] for f in wr.read_memory_folders(spark, path).inputFiles()]
+    assert len({name.split("-")[1] for _, name in files}) > 4
+    assert len([name for run, name in files if run == "run_name=large"]) > 2
+    assert rows(wr.read_memory_folders(spark, path)) == rows(series)
+
+
 def test_results_round_trip(spark, sf001):
     measured = measurement.measure(Tables(spark, sf001), measurement.workload_plans(spark, sf001))
     measured = measured.drop("request_id")

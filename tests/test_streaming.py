@@ -134,6 +134,24 @@ def test_measured_runs_are_completed_by_late_readings_and_snapshots(spark, logs)
     assert sorted(r["prompt_id"] for r in on_disk.collect()) == ["1", "2"]
 
 
+def test_rows_of_many_runs_are_stored_in_few_files(spark):
+    """Only the results have a folder for each run: opening one takes longer than writing a run's rows. Made-up runs."""
+    names, out = [f"run{i}" for i in range(60)], tempfile.mkdtemp(prefix="stream-out-")
+    plans = spark.createDataFrame(
+        [(name, "m.gguf", 1, 1, 1, 64, "FALSE", "short", 1, 4) for name in names],
+        "run_name string, model string, n int, t int, trials int, max_tokens int, turbo string, prompt_length string, concurrency int, prompts int",
+    )
+    rows = [(name, f"{name}/1/1/1", seq, kind) for name in names for seq, kind in enumerate(("start", "end"))]
+    lines = spark.createDataFrame(rows, "run_name string, request_id string, seq long, kind string")
+    lines.selectExpr("run_name", "request_id", "seq", "timestamp '2026-01-01' AS ts", "kind", "'' AS line").coalesce(1).write.parquet(f"{out}/lines")
+    for name, schema in (("readings", READINGS), ("status", STATUS)):
+        spark.createDataFrame([], schema).write.parquet(f"{out}/{name}")
+    sm.stream_measure_runs(spark, f"{out}/lines", f"{out}/readings", f"{out}/status", plans, f"{out}/measure", f"{out}/ckpt")
+    assert sorted(r["run_name"] for r in sm.read_measured(spark, f"{out}/measure").collect()) == sorted(names)
+    for stored in ("tagged", "measured"):
+        assert len(spark.read.parquet(f"{out}/measure/{stored}").inputFiles()) < 20
+
+
 def test_tables_of_several_files_stream_whole(spark, sf001):
     """Every streaming job equals its batch twin when each log is a folder of part files."""
     root = tempfile.mkdtemp(prefix="stream-tables-")
