@@ -98,3 +98,10 @@ def test_throughput_timeline_against_plain_python(spark):
         n, tokens = expected.get(minute, (0, 0))
         expected[minute] = (n + 1, tokens + 3)
     assert got == {(m, n, t) for m, (n, t) in expected.items()}
+
+
+def test_more_rows_are_folded_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(st, "TASK_ROWS", 50)
+    rows = spark.range(1000).selectExpr("concat('r', id % 100) AS request_id", "id AS seq")
+    assert st.distinct_stream_rows(rows).rdd.getNumPartitions() == 20
+    assert st.distinct_stream_rows(rows.union(rows)).count() == 1000
