@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from benchlens.operators import completeness
 from benchlens.operators import stream as st
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -105,3 +106,12 @@ def test_more_rows_are_folded_by_more_tasks(spark, monkeypatch):
     rows = spark.range(1000).selectExpr("concat('r', id % 100) AS request_id", "id AS seq")
     assert st.distinct_stream_rows(rows).rdd.getNumPartitions() == 20
     assert st.distinct_stream_rows(rows.union(rows)).count() == 1000
+
+
+def test_recorded_requests_are_summed_up_without_sorting_their_rows(spark, capsys):
+    rows = spark.createDataFrame([("b", "r1", "start"), ("a", "r1", "end"), ("b", "r2", "line")], "run_name string, request_id string, kind string")
+    found = completeness.recorded_requests(rows)
+    assert {tuple(r) for r in found.collect()} == {("r1", "a", True), ("r2", "b", False)}
+    found.explain()
+    scanned = capsys.readouterr().out.split("HashAggregate")[-1]
+    assert "Scan" in scanned and "Sort" not in scanned
