@@ -14,7 +14,7 @@ that can't reach their ``k``-th best score so far.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -133,19 +133,20 @@ class Stratum:
 
 
 def strata_of(batch: pa.RecordBatch, items: Items) -> Iterator[Stratum]:
-    """Cut documents in the order of their normaliser into strata, with the terms of the items only."""
+    """Cut documents into strata, with the terms of the items only.
+
+    A task may read several files into one batch, so the normaliser can fall again within it: a stratum ends wherever it changes.
+    """
     m, ids = batch.column("m").to_numpy(), batch.column("id").to_numpy()
     terms, tfs = (batch.column(c).flatten().to_numpy() for c in ("terms", "tfs"))
     places = np.minimum(np.searchsorted(items.vocabulary, terms), len(items.vocabulary) - 1)
     known = items.vocabulary[places] == terms
     docs = np.repeat(np.arange(len(m)), batch.column("terms").value_lengths().to_numpy())[known]
     places, tfs = places[known], tfs[known]
-    start = 0
-    while start < len(m):
-        stop = int(np.searchsorted(m, m[start], side="right"))
+    edges = [0, *(np.flatnonzero(m[1:] != m[:-1]) + 1).tolist(), len(m)]
+    for start, stop in pairwise(edges):
         own = slice(*np.searchsorted(docs, [start, stop]))
         yield Stratum(int(m[start]), ids[start:stop], docs[own] - start, places[own], tfs[own], items)
-        start = stop
 
 
 def best_of(strata: Iterator[pa.RecordBatch], items: Items, k: int) -> Iterator[pa.RecordBatch]:

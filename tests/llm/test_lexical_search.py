@@ -55,6 +55,15 @@ def test_ranking_equals_scoring_every_document(spark, monkeypatch, texts, small)
     assert len(rows) == len(set(rows)) and set(rows) == ranking(docs, items, 7)
 
 
+def test_one_task_may_read_several_files_of_the_index(spark, texts):
+    docs, items = texts
+    index = lexical_search.build_index(spark.createDataFrame([(*d, "x", 1, 2) for d in docs], DOCS))
+    files = [index.strata.where(f"id % 3 = {i}").coalesce(1).sortWithinPartitions("m", "id") for i in range(3)]
+    together = files[0].union(files[1]).union(files[2]).coalesce(1)
+    found = lexical_search.search(index._replace(strata=together), spark.createDataFrame(items, "item_id long, text string"), k=7)
+    assert {tuple(r) for r in found.collect()} == ranking(docs, items, 7)
+
+
 def test_long_terms_of_two_letters_stay_apart(spark):
     """Terms whose letters alternate by the parity of their place's binary digits, which polynomial hashes confuse; made up for the test."""
     one, other = ("".join(letters[i.bit_count() % 2] for i in range(2048)) for letters in ("ab", "ba"))
