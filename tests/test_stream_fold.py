@@ -3,6 +3,9 @@
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
+from benchlens.functions import chunks
 from benchlens.operators import completeness
 from benchlens.operators import stream as st
 
@@ -108,6 +111,21 @@ def test_more_rows_are_folded_by_more_tasks(spark, monkeypatch):
     assert st.distinct_stream_rows(rows.union(rows)).count() == 1000
 
 
+def test_copies_are_dropped_in_passing(spark, capsys):
+    """Rows are not put together anew from aggregates; rows without ``seq`` count as copies of each other."""
+    rows = spark.createDataFrame([("r", i, "x") for i in (2, 1, 2, None, None)] + [("s", 2, "x"), (None, 2, "x")], "request_id string, seq long, line string")
+    found = st.distinct_stream_rows(rows)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, rows.distinct().collect()))
+    found.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+
+
+def test_white_space_around_a_payload_is_removed(spark):
+    lines = ["data: {} ", "data:\t {}\n", "data: \x0b[DONE]\r ", "data:", "data: \n ", None]
+    rest = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string").select("i", chunks.after_prefix(F.col("line")).alias("rest"))
+    assert [r[1] for r in sorted(rest.select("i", chunks.data_payload(F.col("rest"))).collect())] == [x and x[5:].strip() for x in lines]
+
+
 def test_recorded_requests_are_summed_up_without_sorting_their_rows(spark, capsys):
     rows = spark.createDataFrame([("b", "r1", "start"), ("a", "r1", "end"), ("b", "r2", "line")], "run_name string, request_id string, kind string")
     found = completeness.recorded_requests(rows)
