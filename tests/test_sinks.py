@@ -1,5 +1,6 @@
 """Writers round-trip through their readers."""
 
+import os
 import tempfile
 
 import pytest
@@ -38,6 +39,19 @@ def test_results_round_trip(spark, sf001):
     assert rows(back.select(*measured.columns)) == rows(measured)
 
 
+def test_folders_of_odd_names_hold_one_whole_file(spark):
+    """Any name comes back, and a small run costs one file. Made-up series and names."""
+    names = ["plain", "a/b=c d", "100% {x}", "Ünder__n2", "+", None, ""]
+    series = spark.createDataFrame([(name, i, None if i else 5) for name in names for i in range(3)], "run_name string, timestamp_ms long, vmrss_kb long").repartition(4)
+    path = fresh("names")
+    wr.write_memory_samples(series, path)
+    assert all(len(files) == len([f for f in files if f.startswith("part-")]) for _, folders, files in os.walk(path) if not folders)
+    assert rows(wr.read_memory_folders(spark, path)) == rows(series.replace("", None, "run_name"))
+    with pytest.raises(FileExistsError):
+        wr.write_memory_samples(series, path)
+    wr.write_memory_samples(series.limit(0), fresh("none"))
+
+
 def test_memory_round_trip(spark, sf001):
     from benchlens.operators import telemetry as tm
 
@@ -72,6 +86,4 @@ def test_combined_empty_fails_without_writing(spark):
     path = fresh("empty")
     with pytest.raises(ValueError):
         wr.write_combined(cb.Combined(rows=empty, columns=["a"]), path)
-    import os
-
     assert not os.path.exists(path)
