@@ -54,6 +54,17 @@ def test_span_join_is_not_cartesian(spark, sf001):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_more_readings_are_spread_over_more_tasks(spark, monkeypatch):
+    """Made-up log: two requests of a minute that share its readings, for each of 20 runs."""
+    runs = spark.range(20).selectExpr("concat('run', id) AS run_name")
+    spans = runs.crossJoin(spark.range(2)).selectExpr("run_name", "concat(run_name, '/', id) AS request_id", "timestamp_seconds(0) AS start_ts", "timestamp_seconds(59) AS end_ts")
+    samples = runs.crossJoin(spark.range(50)).selectExpr("run_name", "'w' AS node", "0 AS node_idx", "timestamp_seconds(id) AS ts", "1.0D AS cpu", "id AS rx", "id AS tx")
+    few = [sorted(map(repr, job(spans, samples).collect())) for job in (tm.samples_in_request, tm.node_usage)]
+    monkeypatch.setattr(tm, "TASK_READINGS", 50)
+    assert tm.samples_in_request(spans, samples).rdd.getNumPartitions() == 40
+    assert few == [sorted(map(repr, job(spans, samples).collect())) for job in (tm.samples_in_request, tm.node_usage)]
+
+
 def test_peak_memory(spark):
     status = spark.createDataFrame(
         [
