@@ -62,6 +62,8 @@ def test_more_readings_are_spread_over_more_tasks(spark, monkeypatch):
     few = [sorted(map(repr, job(spans, samples).collect())) for job in (tm.samples_in_request, tm.node_usage)]
     monkeypatch.setattr(tm, "TASK_READINGS", 50)
     assert tm.samples_in_request(spans, samples).rdd.getNumPartitions() == 40
+    plan = tm.node_usage(spans, samples)._jdf.queryExecution().executedPlan().toString()
+    assert "20), REPARTITION_BY_NUM" in plan
     assert few == [sorted(map(repr, job(spans, samples).collect())) for job in (tm.samples_in_request, tm.node_usage)]
 
 
