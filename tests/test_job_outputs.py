@@ -1,6 +1,8 @@
 """Jobs that leave files beside the rows they return."""
 
+from benchlens.operators import telemetry
 from benchlens.plans import combining, measurement, reporting, workload
+from benchlens.sinks import writers
 
 
 def test_quarantine_holds_all_raw_rows_of_faulty_requests(spark, sf001, tmp_path):
@@ -30,3 +32,11 @@ def test_combine_job_counts_rows_and_lists_skipped_folders(spark, sf001, tmp_pat
     assert paths["rows_written"] == combining.combine_runs_standard(spark, sf001).count()
     skipped = spark.read.parquet(paths["skipped"])
     assert sorted(map(tuple, skipped.collect())) == sorted(map(tuple, combining.audit_runs(spark, sf001).where("NOT allow_suffix").drop("allow_suffix").collect()))
+
+
+def test_memory_snapshots_are_decoded_once(spark, sf001, tmp_path, monkeypatch):
+    decoded, decode = [], telemetry.decode_memory_samples
+    monkeypatch.setattr(telemetry, "decode_memory_samples", lambda status: decoded.append(decode(status)) or decoded[-1])
+    paths = measurement.run_measure_job(spark, sf001, str(tmp_path / "m"))
+    assert len(decoded) == 1
+    assert writers.read_memory_folders(spark, paths["memory"]).count() == decoded[0].count() > 0
