@@ -111,6 +111,13 @@ def test_more_rows_are_folded_by_more_tasks(spark, monkeypatch):
     assert st.distinct_stream_rows(rows.union(rows)).count() == 1000
 
 
+def test_few_rows_are_dealt_by_their_number_too(spark, monkeypatch):
+    monkeypatch.setattr(st, "TASK_ROWS", 200)
+    rows = spark.range(1000).selectExpr("concat('r', id % 100) AS request_id", "id AS seq")
+    assert st.distinct_stream_rows(rows).rdd.getNumPartitions() == 5
+    assert st.distinct_stream_rows(rows.limit(0)).count() == 0
+
+
 def test_copies_are_dropped_in_passing(spark, capsys):
     """Rows are not put together anew from aggregates; rows without ``seq`` count as copies of each other."""
     rows = spark.createDataFrame([("r", i, "x") for i in (2, 1, 2, None, None)] + [("s", 2, "x"), (None, 2, "x")], "request_id string, seq long, line string")
