@@ -97,9 +97,9 @@ def run_combine_job(spark: SparkSession, root: str, out_path: str, allow_suffix:
     return write_outputs(spark, root, comb, out_path, allow_suffix)
 
 
-def combine_folder(spark: SparkSession, path: str, allow_suffix: bool = True, backfill_memory: bool = True) -> cb.Combined:
-    """Combine the results files of a folder of runs, read straight from disk."""
-    return cb.combine_runs(files.run_listing(spark, path), files.result_files(spark, path), allow_suffix, backfill_memory)
+def combine_folder(spark: SparkSession, path: str, allow_suffix: bool = True, backfill_memory: bool = True, listing: DataFrame | None = None) -> cb.Combined:
+    """Combine the results files of a folder of runs, read straight from disk; a caller that has listed the folder passes ``listing``."""
+    return cb.combine_runs(files.run_listing(spark, path) if listing is None else listing, files.result_files(spark, path), allow_suffix, backfill_memory)
 
 
 def write_combined(spark: SparkSession, root: str) -> DataFrame:
